@@ -35,17 +35,33 @@ def upsert(target: DataFrame, source: DataFrame, keys=FACT_KEY) -> DataFrame:
     return kept.unionByName(source.select(*target.columns))
 
 
+# A rating is a smallint; packing it into the low 16 bits below the delivery
+# number gives one long whose maximum is the latest delivery's highest rating.
+_RATING_BITS = 16
+_RATING_OFFSET = 1 << (_RATING_BITS - 1)
+
+
+def _pack(delivery, rating):
+    return (delivery.cast("long") * (1 << _RATING_BITS)) + (rating.cast("long") + _RATING_OFFSET)
+
+
+def _unpack_rating(code):
+    return (F.pmod(code, F.lit(1 << _RATING_BITS)) - _RATING_OFFSET).cast("smallint")
+
+
 def apply_rating_deliveries(fact: DataFrame, staged: DataFrame, value: str = "rating") -> DataFrame:
     """The fact after applying staged deliveries in ascending order.
 
     ``staged`` holds valid lines with ``delivery, user_id, book_id, rating``;
     delivery numbers must be positive.  Equal to deduplicating each delivery
     to its highest rating per pair and upserting the deliveries one by one.
+    The (delivery, rating) pair is packed into one long so that the merge is
+    a plain ``max`` hash aggregation with map-side partial aggregation.
     """
-    entries = (fact.select(F.lit(STORED).alias("delivery"), *FACT_KEY, value)
-               .unionByName(staged.select("delivery", *FACT_KEY, value)))
-    latest = entries.groupBy(*FACT_KEY).agg(F.max(F.struct("delivery", value)).alias("_latest"))
-    return latest.select(*FACT_KEY, F.col(f"_latest.{value}").alias(value))
+    entries = (fact.select(_pack(F.lit(STORED), F.col(value)).alias("_code"), *FACT_KEY)
+               .unionByName(staged.select(_pack(F.col("delivery"), F.col(value)).alias("_code"), *FACT_KEY)))
+    latest = entries.groupBy(*FACT_KEY).agg(F.max("_code").alias("_code"))
+    return latest.select(*FACT_KEY, _unpack_rating(F.col("_code")).alias(value))
 
 
 def rating_history(fact: DataFrame, staged: DataFrame) -> DataFrame:
