@@ -19,7 +19,17 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, DoubleType, IntegerType, LongType, ShortType, StringType
+from pyspark.sql.types import (
+    DataType,
+    DecimalType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    ShortType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from shelfwise.functions.text import missing_to_null
 from shelfwise.schemas import CATALOG_FILE_COLUMNS, OPTIONAL_CATALOG_COLUMNS, RATINGS_FILE_COLUMNS
@@ -50,30 +60,74 @@ def _parse(text: Column, name: str, dtype: DataType) -> Column:
     return text.cast(dtype)
 
 
+def _child_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Data folders directly under ``path`` (names starting with ``_`` or ``.`` are skipped)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root) or not fs.getFileStatus(root).isDirectory():
+        return []
+    return sorted(st.getPath().toString() for st in fs.listStatus(root)
+                  if st.isDirectory() and not st.getPath().getName().startswith(("_", ".")))
+
+
+def _inputs(spark: SparkSession, path: str | list[str]) -> list[str]:
+    """Each given path, or its sub-folders (such as ``delivery=N``) when it has any."""
+    paths = [path] if isinstance(path, str) else list(path)
+    out = []
+    for p in paths:
+        out.extend(_child_dirs(spark, p) or [p])
+    return out
+
+
+def _read_text_fields(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
+    """All fields of the CSV files at ``path`` as text, named by their header.
+
+    The header of the first file names the columns; Spark then checks every
+    other file's header against it (``enforceSchema`` off), so a file with
+    another column order fails the read instead of loading swapped values.
+    """
+    def reader():
+        return (spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
+                .option("mode", "FAILFAST").option("ignoreLeadingWhiteSpace", False)
+                .option("ignoreTrailingWhiteSpace", False))
+
+    names = reader().option("inferSchema", False).csv(path).columns
+    schema = StructType([StructField(n, StringType(), True) for n in names])
+    return reader().schema(schema).option("enforceSchema", False).csv(path)
+
+
 def read_csv_typed(spark: SparkSession, path: str | list[str], columns, optional=(), multi_line: bool = False,
                    keep_path: bool = False) -> DataFrame:
     """Read headed CSV files into ``columns`` (name, type pairs), matching by header name.
 
-    Columns in ``optional`` may be absent and load as NULL; any other absent
-    column raises ``CsvSchemaError``.  Extra columns are dropped.  With
-    ``keep_path`` a ``_file`` column holds each line's file path.
+    Each input path (and each sub-folder of it, such as ``delivery=N``) is
+    read by its own header, so inputs may order their columns differently;
+    files inside one folder must share a header.  Columns in ``optional`` may
+    be absent and load as NULL; any other absent column raises
+    ``CsvSchemaError``.  Extra columns are dropped.  With ``keep_path`` a
+    ``_file`` column holds each line's file path.
     """
-    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
-           .option("mode", "FAILFAST").option("inferSchema", False)
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
-    present = set(raw.columns)
-    missing = [n for n, _ in columns if n not in present and n not in optional]
-    if missing:
-        raise CsvSchemaError(f"CSV files at {path} lack required columns: {', '.join(missing)}")
-    out = []
-    for name, dtype in columns:
-        if name in present:
-            out.append(_parse(missing_to_null(F.col(f"`{name}`")), name, dtype).alias(name))
-        else:
-            out.append(F.lit(None).cast(dtype).alias(name))
-    if keep_path:
-        out.append(F.col("_metadata.file_path").alias("_file"))
-    return raw.select(*out)
+    parts = []
+    for source in _inputs(spark, path):
+        raw = _read_text_fields(spark, source, multi_line)
+        present = set(raw.columns)
+        missing = [n for n, _ in columns if n not in present and n not in optional]
+        if missing:
+            raise CsvSchemaError(f"CSV files at {source} lack required columns: {', '.join(missing)}")
+        out = []
+        for name, dtype in columns:
+            if name in present:
+                out.append(_parse(missing_to_null(F.col(f"`{name}`")), name, dtype).alias(name))
+            else:
+                out.append(F.lit(None).cast(dtype).alias(name))
+        if keep_path:
+            out.append(F.col("_metadata.file_path").alias("_file"))
+        parts.append(raw.select(*out))
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result
 
 
 CATALOG_CSV_COLUMNS = CATALOG_FILE_COLUMNS + (("delivery", IntegerType()), ("line_no", LongType()))
@@ -98,12 +152,14 @@ def read_ratings_csv(spark: SparkSession, path: str | list[str],
                         F.when(delivery != "", delivery.cast("int")).alias("delivery"))
 
 
-def read_csv_sample(spark: SparkSession, path: str, n: int = 10, columns=None, optional=(),
+def read_csv_sample(spark: SparkSession, path: str, n: int = 10, columns=None, optional=None,
                     multi_line: bool = True) -> DataFrame:
     """The first ``n`` lines of one CSV file, typed by ``columns``.
 
     A multi-line read keeps each file in one partition in file order, so the
     limit takes the file's first lines.
     """
-    columns = columns or CATALOG_FILE_COLUMNS
-    return read_csv_typed(spark, path, columns, optional=optional, multi_line=multi_line).limit(n)
+    if columns is None:
+        columns = CATALOG_FILE_COLUMNS
+        optional = OPTIONAL_CATALOG_COLUMNS if optional is None else optional
+    return read_csv_typed(spark, path, columns, optional=optional or (), multi_line=multi_line).limit(n)
