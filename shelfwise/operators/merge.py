@@ -49,7 +49,8 @@ def _unpack_rating(code):
     return (F.pmod(code, F.lit(1 << _RATING_BITS)) - _RATING_OFFSET).cast("smallint")
 
 
-def apply_rating_deliveries(fact: DataFrame, staged: DataFrame, value: str = "rating") -> DataFrame:
+def apply_rating_deliveries(fact: DataFrame, staged: DataFrame, value: str = "rating",
+                            staged_flag: str | None = None) -> DataFrame:
     """The fact after applying staged deliveries in ascending order.
 
     ``staged`` holds valid lines with ``delivery, user_id, book_id, rating``;
@@ -57,11 +58,18 @@ def apply_rating_deliveries(fact: DataFrame, staged: DataFrame, value: str = "ra
     to its highest rating per pair and upserting the deliveries one by one.
     The (delivery, rating) pair is packed into one long so that the merge is
     a plain ``max`` hash aggregation with map-side partial aggregation.
+    With ``staged_flag``, a boolean column of that name marks the pairs the
+    staged lines touched.
     """
-    entries = (fact.select(_pack(F.lit(STORED), F.col(value)).alias("_code"), *FACT_KEY)
-               .unionByName(staged.select(_pack(F.col("delivery"), F.col(value)).alias("_code"), *FACT_KEY)))
-    latest = entries.groupBy(*FACT_KEY).agg(F.max("_code").alias("_code"))
-    return latest.select(*FACT_KEY, _unpack_rating(F.col("_code")).alias(value))
+    entries = (fact.select(_pack(F.lit(STORED), F.col(value)).alias("_code"), *FACT_KEY,
+                           F.lit(False).alias("_staged"))
+               .unionByName(staged.select(_pack(F.col("delivery"), F.col(value)).alias("_code"), *FACT_KEY,
+                                          F.lit(True).alias("_staged"))))
+    latest = entries.groupBy(*FACT_KEY).agg(F.max("_code").alias("_code"), F.max("_staged").alias("_staged"))
+    out = [*FACT_KEY, _unpack_rating(F.col("_code")).alias(value)]
+    if staged_flag:
+        out.append(F.col("_staged").alias(staged_flag))
+    return latest.select(*out)
 
 
 def rating_history(fact: DataFrame, staged: DataFrame) -> DataFrame:

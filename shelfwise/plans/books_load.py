@@ -75,13 +75,14 @@ def load_books(warehouse: Warehouse, lines: DataFrame, raise_on_reject: bool = T
         violations = {r["rule"]: int(r["violations"]) for r in book_violations(staged).collect()}
         current = warehouse.current("books")
         if any(violations.values()):
-            report.append((delivery, staged_lines, False, 0, 0, warehouse.commits("books")[-1]["rows"]))
+            report.append((delivery, staged_lines, False, 0, 0, warehouse.current_rows("books")))
             rejected = DeliveryRejected(delivery, violations)
             break
         new, matched = _key_counts(staged, current)
         merged = upsert_columns(current, staged.select(*DIM_BOOK_COLUMNS))
-        warehouse.publish("books", merged, [delivery], book_violations)
-        report.append((delivery, staged_lines, True, new, matched, warehouse.commits("books")[-1]["rows"]))
+        seen = warehouse.publish("books", merged, [delivery], key=("book_id",), not_null=("book_id",))
+        report.append((delivery, staged_lines, True, new, matched, seen["rows"]))
+    warehouse.refresh_views()
     result = BooksLoad(dimension=warehouse.current("books"),
                        report=spark.createDataFrame(report, REPORT_COLUMNS), rejected=rejected)
     if rejected is not None and raise_on_reject:
@@ -107,4 +108,6 @@ def load_books_sample(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
                                   checks={"book_id_is_new": F.col("_exists").isNull()},
                                   unique=("book_id",), unique_name="unique_book_id"), "books")
     appended = current.unionByName(trial)
-    return warehouse.publish("books", appended, [], book_violations)
+    warehouse.publish("books", appended, [], key=("book_id",), not_null=("book_id",))
+    warehouse.refresh_views()
+    return warehouse.current("books")

@@ -23,10 +23,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from shelfwise.operators.cleaning import NULL_REASON, RANGE_REASON, drop_reason, stage_rating_lines
-from shelfwise.operators.constraints import fact_violations
+from shelfwise.operators.cleaning import (
+    NULL_REASON,
+    RANGE_REASON,
+    RATING_COLUMNS,
+    RATING_MAX,
+    RATING_MIN,
+    drop_reason,
+    stage_rating_lines,
+)
 from shelfwise.operators.merge import apply_rating_deliveries
 from shelfwise.schemas import FACT_KEY
+
+FACT_COLUMNS = RATING_COLUMNS
 from shelfwise.sources.warehouse import Warehouse
 
 REPORT_COLUMNS = ("delivery int, rows_read long, dropped_nulls long, dropped_out_of_range long, "
@@ -75,15 +84,17 @@ def load_ratings(warehouse: Warehouse, lines: DataFrame, hook: StepHook | None =
         staged = warehouse.stage("ratings_stg", stage_rating_lines(observed))
         if hook:
             hook("staged", delivery)
-        pairs = staged.select(*FACT_KEY).distinct().count()
-        merged = apply_rating_deliveries(warehouse.current("fact_rating"), staged)
-        published = warehouse.publish("fact_rating", merged, [delivery], fact_violations)
+        merged = apply_rating_deliveries(warehouse.current("fact_rating"), staged, staged_flag="_in_delivery")
+        seen = warehouse.publish(
+            "fact_rating", merged, [delivery], key=FACT_KEY, not_null=FACT_COLUMNS,
+            checks={"rating_between_1_and_5": F.col("rating").between(RATING_MIN, RATING_MAX)},
+            metrics={"pairs_merged": F.count_if(F.col("_in_delivery"))})
         if hook:
             hook("published", delivery)
-        seen = counters.get
-        staged_rows = seen["rows_read"] - seen["dropped_nulls"] - seen["dropped_out_of_range"]
-        report.append((delivery, seen["rows_read"], seen["dropped_nulls"], seen["dropped_out_of_range"],
-                       staged_rows, pairs, warehouse.commits("fact_rating")[-1]["rows"]))
-        del published
+        read = counters.get
+        staged_rows = read["rows_read"] - read["dropped_nulls"] - read["dropped_out_of_range"]
+        report.append((delivery, read["rows_read"], read["dropped_nulls"], read["dropped_out_of_range"],
+                       staged_rows, seen["pairs_merged"], seen["rows"]))
+    warehouse.refresh_views()
     return RatingsLoad(fact=warehouse.current("fact_rating"),
                        report=spark.createDataFrame(report, REPORT_COLUMNS))

@@ -21,14 +21,13 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
-from shelfwise.operators.constraints import enforce
+from shelfwise.operators.constraints import ConstraintViolation
 from shelfwise.schemas import DIM_BOOKS, FACT_RATINGS, STAGED_CATALOG
 
 COMMIT_SCHEMA = StructType([
@@ -58,6 +57,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.namespace = namespace
         self.seeds = dict(seeds or {})
+        self._log: dict[str, list[dict]] = {}
 
     # -- paths ---------------------------------------------------------------
     def staging_path(self, table: str) -> str:
@@ -77,15 +77,30 @@ class Warehouse:
         fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return bool(fs.exists(hadoop_path))
 
-    def commits(self, table: str) -> list[dict]:
-        """Committed snapshots of a table, oldest first (one small row per commit)."""
-        if not self._exists(self._commit_dir(table)):
-            return []
-        try:
-            rows = self.spark.read.schema(COMMIT_SCHEMA).json(self._commit_dir(table)).collect()
-        except AnalysisException:
-            return []
-        return sorted((r.asDict() for r in rows), key=lambda r: r["version"])
+    def commits(self, table: str, refresh: bool = False) -> list[dict]:
+        """Committed snapshots of a table, oldest first (one small row per commit).
+
+        The log is read once and then kept up to date by this object's own
+        commits; the warehouse assumes one writer at a time.
+        """
+        if table in self._log and not refresh:
+            return self._log[table]
+        log = []
+        if self._exists(self._commit_dir(table)):
+            try:
+                rows = self.spark.read.schema(COMMIT_SCHEMA).json(self._commit_dir(table)).collect()
+                log = sorted((r.asDict() for r in rows), key=lambda r: r["version"])
+            except AnalysisException:
+                log = []
+        self._log[table] = log
+        return log
+
+    def current_rows(self, table: str) -> int:
+        """Rows of the current snapshot (counted once for a seed whose size is not recorded)."""
+        head = self.commits(table)[-1]
+        if head["rows"] is None:
+            head["rows"] = self.current(table).count()
+        return int(head["rows"])
 
     def current(self, table: str) -> DataFrame:
         log = self.commits(table)
@@ -99,6 +114,7 @@ class Warehouse:
     def _append_commit(self, table: str, entry: dict) -> None:
         line = self.spark.createDataFrame([entry], COMMIT_SCHEMA)
         line.coalesce(1).write.mode("append").json(self._commit_dir(table))
+        self.commits(table).append(dict(entry))
 
     # -- creation ------------------------------------------------------------
     def create(self) -> DataFrame:
@@ -121,8 +137,7 @@ class Warehouse:
                     spark.createDataFrame([], schema).write.parquet(path)
                     n = 0
                 else:
-                    path = seed
-                    n = spark.read.schema(schema).parquet(seed).count()
+                    path, n = seed, None
                 self._append_commit(name, {"version": 0, "path": path, "deliveries": [], "rows": n})
             self._refresh_view(name)
             rows.append((name, "view", self.commits(name)[-1]["path"], self.commits(name)[-1]["version"]))
@@ -142,26 +157,59 @@ class Warehouse:
         out.write.mode("overwrite").parquet(self.staging_path(table))
         return self.spark.read.schema(df.schema).parquet(self.staging_path(table))
 
-    def publish(self, table: str, df: DataFrame, deliveries: list[int],
-                check: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Write ``df`` as the next snapshot, check it, then commit it; return it read back.
-
-        When the check finds violations, ``ConstraintViolation`` is raised and
-        nothing is committed: the previous snapshot stays current.
+    def publish(self, table: str, df: DataFrame, deliveries: list[int], key: tuple[str, ...],
+                not_null: tuple[str, ...] = (), checks: dict[str, Column] | None = None,
+                metrics: dict[str, Column] | None = None) -> dict[str, int]:
+        """Write ``df`` as the next snapshot, checking it during the write, then commit it.
+
+        The rows are grouped by ``key`` on the way out (when ``df`` is already
+        partitioned by the key, as a merge's output is, this adds no shuffle)
+        and the write observes, in the same pass: rows with a NULL in
+        ``not_null`` columns, rows failing each ``checks`` predicate, key values
+        on more than one row, and any extra ``metrics`` (aggregates over the
+        grouped rows; columns of ``df`` outside the table are carried as their
+        maximum per key for them).  Only when every violation count is zero is the
+        snapshot committed; otherwise ``ConstraintViolation`` is raised and
+        the previous snapshot stays current.  Returns the observed counts.
         """
+        checks = checks or {}
+        columns = PUBLISHED_TABLES[table].fieldNames()
+        others = [c for c in columns if c not in key]
+        extra = [c for c in df.columns if c not in columns]
+        grouped = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"),
+                                       *[F.first(c).alias(c) for c in others],
+                                       *[F.max(c).alias(c) for c in extra])
+        key_present = F.lit(True)
+        for c in key:
+            key_present = key_present & F.col(c).isNotNull()
+        observed = [F.sum("_rows").alias("rows")]
+        for c in not_null:
+            observed.append(F.coalesce(F.sum(F.when(F.col(c).isNull(), F.col("_rows"))), F.lit(0))
+                            .alias(f"{c}_not_null"))
+        for name, pred in checks.items():
+            observed.append(F.count_if(~pred).alias(name))
+        unique_name = "unique_" + "_".join(key)
+        observed.append(F.count_if(key_present & (F.col("_rows") > 1)).alias(unique_name))
+        for name, expr in (metrics or {}).items():
+            observed.append(expr.alias(name))
         version = (self.commits(table) or [{"version": -1}])[-1]["version"] + 1
         path = self._new_snapshot_path(table, version)
-        observation = Observation(f"publish_{table}_{version}")
-        (df.select(*PUBLISHED_TABLES[table].fieldNames())
-         .observe(observation, F.count(F.lit(1)).alias("rows"))
+        observation = Observation(f"publish_{table}_{version}_{uuid.uuid4().hex[:6]}")
+        (grouped.observe(observation, *observed).select(*columns)
          .write.mode("errorifexists").parquet(path))
-        written = self.spark.read.schema(PUBLISHED_TABLES[table]).parquet(path)
-        enforce(check(written), table)
-        rows = int(observation.get["rows"])
+        seen = {k: int(v or 0) for k, v in observation.get.items()}
+        rules = [f"{c}_not_null" for c in not_null] + list(checks) + [unique_name]
+        violations = {r: seen[r] for r in rules}
+        if any(violations.values()):
+            raise ConstraintViolation(table, violations)
         self._append_commit(table, {"version": version, "path": path,
-                                    "deliveries": sorted(int(d) for d in deliveries), "rows": rows})
-        self._refresh_view(table)
-        return written
+                                    "deliveries": sorted(int(d) for d in deliveries), "rows": seen["rows"]})
+        return seen
+
+    def refresh_views(self) -> None:
+        for table in PUBLISHED_TABLES:
+            if self.commits(table):
+                self._refresh_view(table)
 
     def describe(self) -> str:
         return json.dumps({t: self.commits(t) for t in PUBLISHED_TABLES}, indent=2)

@@ -78,8 +78,8 @@ def test_failed_check_leaves_previous_fact(spark, work_dir, sf0001):
     # a snapshot with a repeated pair must be refused
     broken = wh.current("fact_rating").unionByName(wh.current("fact_rating").limit(1))
     with pytest.raises(ConstraintViolation):
-        wh.publish("fact_rating", broken, [99], lambda df: __import__(
-            "shelfwise.operators.constraints", fromlist=["fact_violations"]).fact_violations(df))
+        wh.publish("fact_rating", broken, [99], key=("user_id", "book_id"),
+                   not_null=("user_id", "book_id", "rating"))
     assert _sorted(wh.current("fact_rating")) == before
     assert wh.published_deliveries("fact_rating") == []
 
