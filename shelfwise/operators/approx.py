@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.cleaning import is_valid_rating_line
 
-# Relative standard errors of the sketches.  The global count uses 2^16
-# registers (about 0.4% standard error); the per-book counts use 2^12
-# registers (about 1.6%), small enough to keep one sketch per book cheap.
-GLOBAL_DISTINCT_RSD = 0.005
+# Relative standard errors of the sketches.  The global count uses 2^15
+# registers (about 0.6% standard error, so a 2% bound is 3.5 standard
+# errors); the per-book counts use 2^12 registers (about 1.6%), small enough
+# to keep one sketch per book cheap.
+GLOBAL_DISTINCT_RSD = 0.0075
 PER_GROUP_DISTINCT_RSD = 0.02
 
 BOOK_MEAN_QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)

@@ -139,17 +139,19 @@ def read_catalog_csv(spark: SparkSession, path: str | list[str], with_origin: bo
     return read_csv_typed(spark, path, columns, optional=OPTIONAL_CATALOG_COLUMNS, multi_line=True)
 
 
-def read_ratings_csv(spark: SparkSession, path: str | list[str],
-                     delivery_pattern: str = r"(?:delivery=)?(\d+)(?:\.csv)?/?[^/]*$") -> DataFrame:
-    """Rating lines from CSV files, with ``delivery`` taken from each file's path.
+def read_ratings_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Rating lines from CSV files, with ``delivery`` taken from where each file lies.
 
-    ``delivery_pattern`` captures the delivery number from the path; the
-    default accepts ``.../delivery=3/part-0.csv`` and ``.../3.csv``.
+    The delivery number is read from the file's folder when it is named
+    ``delivery=N``, otherwise from the leading digits of the file name
+    (``3.csv``).  Both are short anchored matches on per-file metadata.
     """
     lines = read_csv_typed(spark, path, RATINGS_FILE_COLUMNS, keep_path=True)
-    delivery = F.regexp_extract(F.col("_file"), delivery_pattern, 1)
-    return lines.select(*[n for n, _ in RATINGS_FILE_COLUMNS],
-                        F.when(delivery != "", delivery.cast("int")).alias("delivery"))
+    folder = F.element_at(F.split(F.col("_file"), "/"), -2)
+    from_folder = F.regexp_extract(folder, r"^delivery=(\d+)$", 1)
+    from_name = F.regexp_extract(F.element_at(F.split(F.col("_file"), "/"), -1), r"^(\d+)", 1)
+    delivery = F.when(from_folder != "", from_folder).when(from_name != "", from_name)
+    return lines.select(*[n for n, _ in RATINGS_FILE_COLUMNS], delivery.cast("int").alias("delivery"))
 
 
 def read_csv_sample(spark: SparkSession, path: str, n: int = 10, columns=None, optional=None,

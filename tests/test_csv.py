@@ -56,6 +56,11 @@ def test_bad_rating_fails_the_read(spark, work_dir, bad):
         read_ratings_csv(spark, work_dir).collect()
 
 
+def test_delivery_from_file_name(spark, work_dir):
+    _write(work_dir, "7.csv", "user_id,book_id,rating\n1,2,3\n")
+    assert [tuple(r) for r in read_ratings_csv(spark, os.path.join(work_dir, "7.csv")).collect()] == [(1, 2, 3, 7)]
+
+
 def test_ratings_delivery_from_path_and_extra_column(spark, work_dir):
     _write(os.path.join(work_dir, "delivery=2"), "a.csv", "rating,book_id,user_id,src\n5,10,1,x\n,11,2,y\n")
     _write(os.path.join(work_dir, "delivery=3"), "b.csv", "book_id,user_id,rating\n10,1,2\n")
@@ -81,4 +86,4 @@ def test_files_in_one_folder_with_other_orders_fail(spark, work_dir):
     _write(work_dir, "a.csv", "rating,book_id,user_id\n5,10,1\n")
     _write(work_dir, "b.csv", "book_id,user_id,rating\n10,1,2\n")
     with pytest.raises((PySparkException, Py4JJavaError)):
-        read_ratings_csv(spark, work_dir, delivery_pattern=r"(\d+)").collect()
+        read_ratings_csv(spark, work_dir).collect()
