@@ -50,7 +50,7 @@ def _unpack_rating(code):
 
 
 def apply_rating_deliveries(fact: DataFrame, staged: DataFrame, value: str = "rating",
-                            staged_flag: str | None = None) -> DataFrame:
+                            track: list[int] | None = None) -> DataFrame:
     """The fact after applying staged deliveries in ascending order.
 
     ``staged`` holds valid lines with ``delivery, user_id, book_id, rating``;
@@ -58,17 +58,22 @@ def apply_rating_deliveries(fact: DataFrame, staged: DataFrame, value: str = "ra
     to its highest rating per pair and upserting the deliveries one by one.
     The (delivery, rating) pair is packed into one long so that the merge is
     a plain ``max`` hash aggregation with map-side partial aggregation.
-    With ``staged_flag``, a boolean column of that name marks the pairs the
-    staged lines touched.
+
+    With ``track``, extra columns describe each pair's history for reports:
+    ``_first`` is the first delivery holding the pair (0 for the stored fact)
+    and ``_in_<d>`` tells whether delivery ``d`` touched it.
     """
-    entries = (fact.select(_pack(F.lit(STORED), F.col(value)).alias("_code"), *FACT_KEY,
-                           F.lit(False).alias("_staged"))
-               .unionByName(staged.select(_pack(F.col("delivery"), F.col(value)).alias("_code"), *FACT_KEY,
-                                          F.lit(True).alias("_staged"))))
-    latest = entries.groupBy(*FACT_KEY).agg(F.max("_code").alias("_code"), F.max("_staged").alias("_staged"))
+    entries = (fact.select(F.lit(STORED).alias("_delivery"), *FACT_KEY, F.col(value).alias("_value"))
+               .unionByName(staged.select(F.col("delivery").alias("_delivery"), *FACT_KEY,
+                                          F.col(value).alias("_value"))))
+    aggs = [F.max(_pack(F.col("_delivery"), F.col("_value"))).alias("_code")]
+    if track:
+        aggs.append(F.min("_delivery").alias("_first"))
+        aggs += [F.max(F.col("_delivery") == d).alias(f"_in_{d}") for d in track]
+    latest = entries.groupBy(*FACT_KEY).agg(*aggs)
     out = [*FACT_KEY, _unpack_rating(F.col("_code")).alias(value)]
-    if staged_flag:
-        out.append(F.col("_staged").alias(staged_flag))
+    if track:
+        out += ["_first"] + [f"_in_{d}" for d in track]
     return latest.select(*out)
 
 

@@ -70,7 +70,7 @@ def load_books(warehouse: Warehouse, lines: DataFrame, raise_on_reject: bool = T
     for delivery in [d for d in present if d not in done]:
         counter = Observation(f"books_delivery_{delivery}")
         staged = warehouse.stage("books_stg", stage_catalog_lines(lines.where(F.col("delivery") == delivery)),
-                                 counter)
+                                 delivery, counter)
         staged_lines = int(counter.get["staged_rows"])
         violations = {r["rule"]: int(r["violations"]) for r in book_violations(staged).collect()}
         current = warehouse.current("books")

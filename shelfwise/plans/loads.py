@@ -34,9 +34,13 @@ def create_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_ratings_full(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The fact after loading every ratings delivery, as published."""
+    """The fact after loading every ratings delivery, as published.
+
+    All pending deliveries are merged into one new snapshot (each is still
+    staged, counted and recorded on its own), so the fact is rewritten once.
+    """
     warehouse = new_warehouse(spark, tables_dir, "ratings-load")
-    return load_ratings(warehouse, rating_deliveries(spark, tables_dir)).fact
+    return load_ratings(warehouse, rating_deliveries(spark, tables_dir), deliveries_per_commit=None).fact
 
 
 def load_books_full(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,12 +2,18 @@
 
 For every delivery not yet published, in ascending order:
 
-1. empty the staging table and write the delivery's valid lines into it,
+1. empty the delivery's staging folder and write its valid lines into it,
    counting lines read and dropped while the write runs (no extra scan);
 2. merge the staged lines into the current fact: each pair takes the
    delivery's highest rating, replacing a stored rating even when lower;
-3. write the result as a new snapshot, check NOT NULL, rating 1..5 and the
-   unique key on it, and commit it with the delivery number.
+3. write the result as a new snapshot, checking NOT NULL, rating 1..5 and
+   the unique key during the same write, and commit it with the delivery
+   numbers it holds.
+
+Several deliveries can share one snapshot (``deliveries_per_commit``): the
+merge is one aggregation whatever the number of deliveries, and the
+per-delivery counts (pairs merged, fact size after) are observed during the
+same write.
 
 A stop at any point leaves the last committed snapshot current and the
 commit log naming the deliveries it holds; running the load again on the
@@ -68,33 +74,58 @@ def pending_deliveries(lines: DataFrame, published: list[int]) -> list[int]:
     return pending
 
 
-def load_ratings(warehouse: Warehouse, lines: DataFrame, hook: StepHook | None = None) -> RatingsLoad:
-    """Load every pending ratings delivery in ``lines`` into the warehouse's fact."""
+def _chunks(items: list[int], size: int | None) -> list[list[int]]:
+    if not size:
+        return [items] if items else []
+    return [items[i:i + size] for i in range(0, len(items), size)]
+
+
+def load_ratings(warehouse: Warehouse, lines: DataFrame, hook: StepHook | None = None,
+                 deliveries_per_commit: int | None = 1) -> RatingsLoad:
+    """Load every pending ratings delivery in ``lines`` into the warehouse's fact.
+
+    ``deliveries_per_commit`` sets how many deliveries one published snapshot
+    holds: 1 publishes after every delivery; None merges every pending
+    delivery into a single new snapshot, which rewrites the fact once
+    instead of once per delivery when catching up on a backlog.  The result
+    is the same either way.
+    """
     spark = warehouse.spark
     warehouse.create()
     report = []
-    for delivery in pending_deliveries(lines, warehouse.published_deliveries("fact_rating")):
-        counters = Observation(f"ratings_delivery_{delivery}")
-        reason = drop_reason()
-        observed = lines.where(F.col("delivery") == delivery).observe(
-            counters,
-            F.count(F.lit(1)).alias("rows_read"),
-            F.count_if(reason == NULL_REASON).alias("dropped_nulls"),
-            F.count_if(reason == RANGE_REASON).alias("dropped_out_of_range"))
-        staged = warehouse.stage("ratings_stg", stage_rating_lines(observed))
-        if hook:
-            hook("staged", delivery)
-        merged = apply_rating_deliveries(warehouse.current("fact_rating"), staged, staged_flag="_in_delivery")
+    pending = pending_deliveries(lines, warehouse.published_deliveries("fact_rating"))
+    for chunk in _chunks(pending, deliveries_per_commit):
+        counters, staged_parts = {}, []
+        for delivery in chunk:
+            counters[delivery] = Observation(f"ratings_delivery_{delivery}_{id(counters)}")
+            reason = drop_reason()
+            observed = lines.where(F.col("delivery") == delivery).observe(
+                counters[delivery],
+                F.count(F.lit(1)).alias("rows_read"),
+                F.count_if(reason == NULL_REASON).alias("dropped_nulls"),
+                F.count_if(reason == RANGE_REASON).alias("dropped_out_of_range"))
+            staged_parts.append(warehouse.stage("ratings_stg", stage_rating_lines(observed), delivery))
+            if hook:
+                hook("staged", delivery)
+        staged = staged_parts[0]
+        for part in staged_parts[1:]:
+            staged = staged.unionByName(part)
+        merged = apply_rating_deliveries(warehouse.current("fact_rating"), staged, track=chunk)
+        metrics = {}
+        for delivery in chunk:
+            metrics[f"pairs_merged_{delivery}"] = F.count_if(F.col(f"_in_{delivery}"))
+            metrics[f"rows_after_{delivery}"] = F.count_if(F.col("_first") <= delivery)
         seen = warehouse.publish(
-            "fact_rating", merged, [delivery], key=FACT_KEY, not_null=FACT_COLUMNS,
+            "fact_rating", merged, chunk, key=FACT_KEY, not_null=FACT_COLUMNS,
             checks={"rating_between_1_and_5": F.col("rating").between(RATING_MIN, RATING_MAX)},
-            metrics={"pairs_merged": F.count_if(F.col("_in_delivery"))})
-        if hook:
-            hook("published", delivery)
-        read = counters.get
-        staged_rows = read["rows_read"] - read["dropped_nulls"] - read["dropped_out_of_range"]
-        report.append((delivery, read["rows_read"], read["dropped_nulls"], read["dropped_out_of_range"],
-                       staged_rows, seen["pairs_merged"], seen["rows"]))
+            metrics=metrics)
+        for delivery in chunk:
+            if hook:
+                hook("published", delivery)
+            read = counters[delivery].get
+            staged_rows = read["rows_read"] - read["dropped_nulls"] - read["dropped_out_of_range"]
+            report.append((delivery, read["rows_read"], read["dropped_nulls"], read["dropped_out_of_range"],
+                           staged_rows, seen[f"pairs_merged_{delivery}"], seen[f"rows_after_{delivery}"]))
     warehouse.refresh_views()
     return RatingsLoad(fact=warehouse.current("fact_rating"),
                        report=spark.createDataFrame(report, REPORT_COLUMNS))

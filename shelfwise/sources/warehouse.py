@@ -9,7 +9,7 @@ snapshot includes, which is what a restarted load continues from.
 
 Layout under ``root``::
 
-    staging/<table>/             emptied and rewritten for each delivery
+    staging/<table>/delivery=<N>/  emptied and rewritten for each delivery
     snapshots/<table>/v<N>-<id>/ one folder per published snapshot
     commits/<table>/             JSON lines: version, path, deliveries, rows
 
@@ -127,7 +127,7 @@ class Warehouse:
         for name, schema in STAGING_TABLES.items():
             ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
             spark.sql(f"CREATE TABLE IF NOT EXISTS {self.namespace}.{name} ({ddl}) USING parquet "
-                      f"LOCATION '{self.staging_path(name)}'")
+                      f"PARTITIONED BY (delivery) LOCATION '{self.staging_path(name)}'")
         rows = []
         for name, schema in PUBLISHED_TABLES.items():
             if not self.commits(name):
@@ -151,11 +151,18 @@ class Warehouse:
                        f"SELECT * FROM parquet.`{path}`")
 
     # -- staging and publishing ----------------------------------------------
-    def stage(self, table: str, df: DataFrame, observation: Observation | None = None) -> DataFrame:
-        """Empty a staging table and write ``df`` into it; return the staged rows read back."""
-        out = df.observe(observation, F.count(F.lit(1)).alias("staged_rows")) if observation else df
-        out.write.mode("overwrite").parquet(self.staging_path(table))
-        return self.spark.read.schema(df.schema).parquet(self.staging_path(table))
+    def stage(self, table: str, df: DataFrame, delivery: int, observation: Observation | None = None) -> DataFrame:
+        """Empty one delivery's staging folder, write ``df`` into it and return the staged rows.
+
+        Each delivery has its own folder (``delivery=N``) under the staging
+        table, so several staged deliveries can be merged in one publish.
+        """
+        path = f"{self.staging_path(table)}/delivery={int(delivery)}"
+        body = df.drop("delivery")
+        out = body.observe(observation, F.count(F.lit(1)).alias("staged_rows")) if observation else body
+        out.write.mode("overwrite").parquet(path)
+        staged = self.spark.read.schema(body.schema).parquet(path)
+        return staged.select(F.lit(int(delivery)).cast("int").alias("delivery"), *body.columns)
 
     def publish(self, table: str, df: DataFrame, deliveries: list[int], key: tuple[str, ...],
                 not_null: tuple[str, ...] = (), checks: dict[str, Column] | None = None,
@@ -207,9 +214,13 @@ class Warehouse:
         return seen
 
     def refresh_views(self) -> None:
+        """Point the catalog views at the current snapshots and list staged partitions."""
         for table in PUBLISHED_TABLES:
             if self.commits(table):
                 self._refresh_view(table)
+        for table in STAGING_TABLES:
+            if self._exists(self.staging_path(table)):
+                self.spark.sql(f"MSCK REPAIR TABLE {self.namespace}.{table}")
 
     def describe(self) -> str:
         return json.dumps({t: self.commits(t) for t in PUBLISHED_TABLES}, indent=2)

@@ -94,3 +94,27 @@ def test_sample_load_twice_fails_and_writes_nothing(spark, work_dir, sf0001):
     with pytest.raises(ConstraintViolation):
         load_books_sample(wh, lines)
     assert wh.current("books").count() == size
+
+
+@pytest.mark.parametrize("per_commit", [None, 2])
+def test_fewer_snapshots_same_fact_and_report(spark, work_dir, sf0001, uninterrupted, per_commit):
+    wh = _warehouse(spark, work_dir, sf0001, f"dwh_law_commit_{per_commit}")
+    result = load_ratings(wh, rating_deliveries(spark, sf0001), deliveries_per_commit=per_commit)
+    assert _sorted(result.fact) == uninterrupted[0]
+    assert rows_of(result.report) == uninterrupted[1]
+    snapshots = [c for c in wh.commits("fact_rating") if c["deliveries"]]
+    assert len(snapshots) == (1 if per_commit is None else 2)
+
+
+def test_stop_inside_a_shared_snapshot_publishes_nothing(spark, work_dir, sf0001, uninterrupted):
+    wh = _warehouse(spark, work_dir, sf0001, "dwh_law_shared_stop")
+    lines = rating_deliveries(spark, sf0001)
+
+    def hook(step, delivery):
+        if (step, delivery) == ("staged", 3):
+            raise _Stop()
+
+    with pytest.raises(_Stop):
+        load_ratings(wh, lines, hook=hook, deliveries_per_commit=None)
+    assert wh.published_deliveries("fact_rating") == []
+    assert _sorted(load_ratings(wh, lines, deliveries_per_commit=None).fact) == uninterrupted[0]
