@@ -70,11 +70,14 @@ class Warehouse:
         return f"{self.root}/snapshots/{table}/v{version:06d}-{uuid.uuid4().hex[:8]}"
 
     # -- commit log ----------------------------------------------------------
-    def _exists(self, path: str) -> bool:
-        """Whether a path exists on the warehouse's file system (local, HDFS or object store)."""
+    def _fs_path(self, path: str):
+        """The Hadoop file system and path object for ``path`` (local, HDFS or object store)."""
         jvm = self.spark.sparkContext._jvm
         hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+    def _exists(self, path: str) -> bool:
+        fs, hadoop_path = self._fs_path(path)
         return bool(fs.exists(hadoop_path))
 
     def commits(self, table: str, refresh: bool = False) -> list[dict]:
@@ -112,9 +115,20 @@ class Warehouse:
         return sorted({d for c in self.commits(table) for d in (c["deliveries"] or [])})
 
     def _append_commit(self, table: str, entry: dict) -> None:
-        line = self.spark.createDataFrame([entry], COMMIT_SCHEMA)
-        line.coalesce(1).write.mode("append").json(self._commit_dir(table))
-        self.commits(table).append(dict(entry))
+        """Write one commit file, ``v<N>.json``; creating it fails if version N already exists.
+
+        The file is created without overwrite, so two writers cannot both
+        commit the same version, and a reader sees either no file or the
+        whole line.
+        """
+        log = self.commits(table)
+        fs, path = self._fs_path(f"{self._commit_dir(table)}/v{entry['version']:08d}.json")
+        stream = fs.create(path, False)
+        try:
+            stream.write(bytearray((json.dumps(entry) + "\n").encode("utf-8")))
+        finally:
+            stream.close()
+        log.append(dict(entry))
 
     # -- creation ------------------------------------------------------------
     def create(self) -> DataFrame:
