@@ -79,3 +79,24 @@ def source_id_changes(books: DataFrame, staged_accepted: DataFrame) -> DataFrame
     return (with_prev.where((F.col("delivery") > STORED) & changed)
             .select(F.col("delivery").cast("int").alias("delivery"), "book_id", "old_source_book_id",
                     F.col("source_book_id").alias("new_source_book_id")))
+
+
+def rating_drift_by_delivery(fact: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per delivery: stored ratings it raised, lowered, and the mean change of those it changed.
+
+    Built on ``rating_changes_by_delivery``; ``mean_change`` is exact and
+    rounded half away from zero to two places.  Deliveries that changed
+    nothing are absent.
+    """
+    from shelfwise.functions.exact import half_up_div, scaled_to_decimal
+
+    changes = rating_changes_by_delivery(fact, lines)
+    delta = F.col("new_rating").cast("long") - F.col("old_rating").cast("long")
+    return (changes.groupBy("delivery").agg(
+        F.count_if(delta > 0).alias("raised"),
+        F.count_if(delta < 0).alias("lowered"),
+        F.sum(delta).alias("_sum"),
+        F.count(F.lit(1)).alias("_n"))
+        .select("delivery", "raised", "lowered",
+                scaled_to_decimal(half_up_div(F.col("_sum") * 100, F.col("_n")), 2, 4).alias("mean_change"))
+        .orderBy("delivery"))

@@ -300,3 +300,18 @@ FROM fact_ratings f JOIN dim_books b ON b.source_book_id = f.book_id
 WHERE b.authors IS NOT NULL
 GROUP BY main_author
 """
+
+
+def user_star_counts(fact: DataFrame) -> DataFrame:
+    """Per user: ratings given and how many of them carry each star value."""
+    stars = [F.count_if(F.col("rating") == s).alias(f"stars_{s}") for s in range(1, 6)]
+    return fact.groupBy("user_id").agg(F.count(F.lit(1)).alias("ratings_given"), *stars)
+
+
+USER_STAR_COUNTS_SQL = """
+SELECT user_id, COUNT(*) AS ratings_given,
+       COUNT(*) FILTER (WHERE rating = 1) AS stars_1, COUNT(*) FILTER (WHERE rating = 2) AS stars_2,
+       COUNT(*) FILTER (WHERE rating = 3) AS stars_3, COUNT(*) FILTER (WHERE rating = 4) AS stars_4,
+       COUNT(*) FILTER (WHERE rating = 5) AS stars_5
+FROM fact_ratings GROUP BY user_id
+"""

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfwise.operators.cleaning import stage_catalog_lines
-from shelfwise.operators.constraints import book_violations, constraint_violations, enforce
+from shelfwise.operators.constraints import constraint_violations, enforce
 from shelfwise.operators.merge import upsert_columns
 from shelfwise.schemas import DIM_BOOK_COLUMNS
 from shelfwise.sources.warehouse import Warehouse
@@ -51,13 +51,17 @@ class BooksLoad:
     rejected: DeliveryRejected | None
 
 
-def _key_counts(staged: DataFrame, current: DataFrame) -> tuple[int, int]:
-    """Distinct staged book ids that are new to, and already in, the dimension."""
+def _delivery_keys(staged: DataFrame, current: DataFrame) -> dict[str, int]:
+    """One pass over a staged delivery's keys: NULL and repeated ids, new and known books."""
     known = current.select("book_id").distinct().withColumn("_known", F.lit(True))
-    ids = staged.select("book_id").distinct().join(known, "book_id", "left")
-    row = ids.agg(F.count_if(F.col("_known").isNull()).alias("new"),
-                  F.count_if(F.col("_known").isNotNull()).alias("matched")).first()
-    return int(row["new"]), int(row["matched"])
+    per_key = staged.groupBy("book_id").agg(F.count(F.lit(1)).alias("_lines")).join(known, "book_id", "left")
+    present = F.col("book_id").isNotNull()
+    row = per_key.agg(
+        F.coalesce(F.sum(F.when(~present, F.col("_lines"))), F.lit(0)).alias("book_id_not_null"),
+        F.count_if(present & (F.col("_lines") > 1)).alias("unique_book_id"),
+        F.count_if(present & F.col("_known").isNull()).alias("new"),
+        F.count_if(present & F.col("_known").isNotNull()).alias("matched")).first()
+    return {k: int(row[k]) for k in ("book_id_not_null", "unique_book_id", "new", "matched")}
 
 
 def load_books(warehouse: Warehouse, lines: DataFrame, raise_on_reject: bool = True) -> BooksLoad:
@@ -72,13 +76,14 @@ def load_books(warehouse: Warehouse, lines: DataFrame, raise_on_reject: bool = T
         staged = warehouse.stage("books_stg", stage_catalog_lines(lines.where(F.col("delivery") == delivery)),
                                  delivery, counter)
         staged_lines = int(counter.get["staged_rows"])
-        violations = {r["rule"]: int(r["violations"]) for r in book_violations(staged).collect()}
         current = warehouse.current("books")
+        keys = _delivery_keys(staged, current)
+        violations = {rule: keys[rule] for rule in ("book_id_not_null", "unique_book_id")}
         if any(violations.values()):
             report.append((delivery, staged_lines, False, 0, 0, warehouse.current_rows("books")))
             rejected = DeliveryRejected(delivery, violations)
             break
-        new, matched = _key_counts(staged, current)
+        new, matched = keys["new"], keys["matched"]
         merged = upsert_columns(current, staged.select(*DIM_BOOK_COLUMNS))
         seen = warehouse.publish("books", merged, [delivery], key=("book_id",), not_null=("book_id",))
         report.append((delivery, staged_lines, True, new, matched, seen["rows"]))

@@ -277,3 +277,18 @@ SELECT COUNT(*) AS fact_rows,
          AS orphan_rows
 FROM f
 """
+
+
+def rating_drift_by_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery: how many stored ratings it raised and lowered, and the mean change."""
+    return audit.rating_drift_by_delivery(fact_ratings(spark, tables_dir), rating_deliveries(spark, tables_dir))
+
+
+RATING_DRIFT_BY_DELIVERY_SQL = f"""
+WITH c AS ({RATING_CHANGES_BY_DELIVERY_SQL})
+SELECT delivery, COUNT(*) FILTER (WHERE new_rating > old_rating) AS raised,
+       COUNT(*) FILTER (WHERE new_rating < old_rating) AS lowered,
+       CAST(CAST(sign(SUM(new_rating - old_rating)) * ((2 * abs(SUM(new_rating - old_rating)) * 100 + COUNT(*))
+            // (2 * COUNT(*))) AS DECIMAL(20,0)) * 0.01 AS DECIMAL(4,2)) AS mean_change
+FROM c GROUP BY delivery ORDER BY delivery
+"""

@@ -99,6 +99,11 @@ def author_ratings_from_facts(spark: SparkSession, tables_dir: str) -> DataFrame
     return ratings.author_ratings_from_facts(fact_ratings(spark, tables_dir), dim_books(spark, tables_dir))
 
 
+def user_star_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user: ratings given and the count for each star, to spot users who only give one value."""
+    return ratings.user_star_counts(fact_ratings(spark, tables_dir))
+
+
 # -- quality checks ----------------------------------------------------------
 
 def missing_titles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ CASES = [
     (jobs.ratings_load_report, jobs.RATINGS_LOAD_REPORT_SQL),
     (jobs.rating_changes_by_delivery, jobs.RATING_CHANGES_BY_DELIVERY_SQL),
     (jobs.post_load_quality_report, jobs.POST_LOAD_QUALITY_REPORT_SQL),
+    (jobs.rating_drift_by_delivery, jobs.RATING_DRIFT_BY_DELIVERY_SQL),
 ]
 
 

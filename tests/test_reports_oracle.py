@@ -31,6 +31,7 @@ CASES = [
     (reports.orphan_ratings_by_book, ratings.ORPHAN_RATINGS_BY_BOOK_SQL, False),
     (reports.unrated_books, ratings.UNRATED_BOOKS_SQL, False),
     (reports.author_ratings_from_facts, ratings.AUTHOR_RATINGS_FROM_FACTS_SQL, False),
+    (reports.user_star_counts, ratings.USER_STAR_COUNTS_SQL, False),
     (reports.missing_titles, quality.MISSING_TITLES_SQL, False),
     (reports.missing_authors, quality.MISSING_AUTHORS_SQL, False),
     (reports.duplicate_books, quality.DUPLICATE_BOOKS_SQL, False),
