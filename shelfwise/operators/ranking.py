@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.session import checkpoint_root
+
 _ROW_BITS = 33
 
 
@@ -26,10 +28,7 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_numbe
     ``order`` should be a total order (end with a unique key) so that the
     ranks are repeatable.
     """
-    spark = df.sparkSession
-    from shelfwise.session import checkpoint_root
-
-    checkpoint_root(spark)
+    checkpoint_root(df.sparkSession)
     positioned = (df.orderBy(*order)
                   .withColumn("_part", F.spark_partition_id())
                   .withColumn("_pos", F.monotonically_increasing_id()
@@ -42,5 +41,5 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_numbe
         .alias("_offset"))
     ranked = positioned.join(offsets, "_part", "inner")
     return ranked.select(
-        *[c for c in df.columns],
+        *df.columns,
         (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_pos") + 1).cast("int").alias(name))

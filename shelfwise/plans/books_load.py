@@ -112,7 +112,6 @@ def load_books_sample(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     enforce(constraint_violations(checked, not_null=("book_id",),
                                   checks={"book_id_is_new": F.col("_exists").isNull()},
                                   unique=("book_id",), unique_name="unique_book_id"), "books")
-    appended = current.unionByName(trial)
-    warehouse.publish("books", appended, [], key=("book_id",), not_null=("book_id",))
+    warehouse.append("books", trial.drop("source_book_id"), key=("book_id",), not_null=("book_id",))
     warehouse.refresh_views()
     return warehouse.current("books")

@@ -86,7 +86,8 @@ def stage_catalog_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
 _TOKENS_SQL = ", ".join("'" + t + "'" for t in MISSING_VALUE_TOKENS)
 
 
-def _staged_catalog_select(where: str = "TRUE") -> str:
+def staged_catalog_select(where: str = "TRUE") -> str:
+    """SQL selecting catalogue delivery lines in the staged shape (reference queries only)."""
     cols = []
     for c in DIM_BOOK_COLUMNS:
         if c == "source_book_id":
@@ -100,15 +101,15 @@ def _staged_catalog_select(where: str = "TRUE") -> str:
     return "SELECT delivery, line_no, " + ", ".join(cols) + f" FROM book_deliveries WHERE {where}"
 
 
-STAGE_CATALOG_DELIVERY_SQL = _staged_catalog_select()
+STAGE_CATALOG_DELIVERY_SQL = staged_catalog_select()
 
 
 def catalog_delivery_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivery keys that block a catalogue load: NULL or repeated ``book_id``."""
-    return cleaning_conflicts(book_deliveries(spark, tables_dir))
+    return delivery_conflicts(book_deliveries(spark, tables_dir))
 
 
-def cleaning_conflicts(lines: DataFrame) -> DataFrame:
+def delivery_conflicts(lines: DataFrame) -> DataFrame:
     """Per (delivery, book_id) with a NULL id or two or more lines: ``lines`` and ``distinct_ids``."""
     return (lines.groupBy("delivery", "book_id")
             .agg(F.count(F.lit(1)).alias("lines"), F.countDistinct("id").alias("distinct_ids"))
@@ -149,7 +150,7 @@ def _upsert_book_source_ids_sql() -> str:
         else:
             picks.append(f"CASE WHEN t.book_id IS NOT NULL THEN t.{c} ELSE s.{c} END AS {c}")
     return f"""
-WITH src AS ({_staged_catalog_select(f'delivery = {UPSERT_DELIVERY}')}),
+WITH src AS ({staged_catalog_select(f'delivery = {UPSERT_DELIVERY}')}),
 bad AS (SELECT COUNT(*) AS n FROM (SELECT book_id FROM src GROUP BY book_id
         HAVING book_id IS NULL OR COUNT(*) > 1))
 SELECT {', '.join(picks)}

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators import audit
 from shelfwise.operators.cleaning import stage_catalog_lines
 from shelfwise.plans.books_load import load_books, load_books_sample as run_sample_load
+from shelfwise.plans.deliveries import staged_catalog_select
 from shelfwise.plans.ratings_load import load_ratings
 from shelfwise.session import new_work_dir
 from shelfwise.sources.tables import book_deliveries, dim_books, rating_deliveries, table_path
@@ -95,20 +96,7 @@ SELECT user_id, book_id, CAST(arg_max(rating, delivery) AS SMALLINT) AS rating
 FROM e GROUP BY user_id, book_id
 """
 
-_TOKENS = "'NA', 'N/A', 'null', 'nan', 'NULL', '#N/A', 'None', 'n/a', ''"
-
-_STAGED_LINES = f"""
-SELECT delivery, line_no, id AS source_book_id, book_id, goodreads_book_id, best_book_id, work_id, books_count,
-       CASE WHEN isbn IN ({_TOKENS}) THEN NULL ELSE isbn END AS isbn,
-       CASE WHEN isbn13 IN ({_TOKENS}) THEN NULL ELSE isbn13 END AS isbn13,
-       CASE WHEN authors IN ({_TOKENS}) THEN NULL ELSE authors END AS authors,
-       original_publication_year,
-       CASE WHEN original_title IN ({_TOKENS}) THEN NULL ELSE original_title END AS original_title,
-       CASE WHEN title IN ({_TOKENS}) THEN NULL ELSE title END AS title,
-       CASE WHEN language_code IN ({_TOKENS}) THEN NULL ELSE language_code END AS language_code,
-       CAST(average_rating AS DECIMAL(3,2)) AS average_rating,
-       ratings_count, work_ratings_count, work_text_reviews_count
-FROM book_deliveries"""
+_STAGED_LINES = staged_catalog_select()
 
 _ACCEPTED = f"""
 bad AS (SELECT MIN(delivery) AS d FROM (SELECT delivery, book_id FROM book_deliveries

@@ -227,6 +227,16 @@ class Warehouse:
                                     "deliveries": sorted(int(d) for d in deliveries), "rows": seen["rows"]})
         return seen
 
+    def append(self, table: str, rows: DataFrame, key: tuple[str, ...], not_null: tuple[str, ...] = (),
+               deliveries: list[int] | None = None) -> dict[str, int]:
+        """Publish the current snapshot plus ``rows``, matching columns by name.
+
+        Columns absent from ``rows`` load as NULL.  The new snapshot is checked
+        like any other, so an append that repeats a key is refused.
+        """
+        combined = self.current(table).unionByName(rows, allowMissingColumns=True)
+        return self.publish(table, combined, deliveries or [], key=key, not_null=not_null)
+
     def refresh_views(self) -> None:
         """Point the catalog views at the current snapshots and list staged partitions."""
         for table in PUBLISHED_TABLES:
