@@ -32,6 +32,7 @@ from pyspark.sql.types import (
 )
 
 from shelfwise.functions.text import missing_to_null
+from shelfwise.sources.files import child_dirs
 from shelfwise.schemas import CATALOG_FILE_COLUMNS, OPTIONAL_CATALOG_COLUMNS, RATINGS_FILE_COLUMNS
 
 _INTEGRAL = (LongType, IntegerType, ShortType)
@@ -60,23 +61,12 @@ def _parse(text: Column, name: str, dtype: DataType) -> Column:
     return text.cast(dtype)
 
 
-def _child_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Data folders directly under ``path`` (names starting with ``_`` or ``.`` are skipped)."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root) or not fs.getFileStatus(root).isDirectory():
-        return []
-    return sorted(st.getPath().toString() for st in fs.listStatus(root)
-                  if st.isDirectory() and not st.getPath().getName().startswith(("_", ".")))
-
-
 def _inputs(spark: SparkSession, path: str | list[str]) -> list[str]:
     """Each given path, or its sub-folders (such as ``delivery=N``) when it has any."""
     paths = [path] if isinstance(path, str) else list(path)
     out = []
     for p in paths:
-        out.extend(_child_dirs(spark, p) or [p])
+        out.extend(child_dirs(spark, p) or [p])
     return out
 
 

@@ -9,7 +9,7 @@ snapshot includes, which is what a restarted load continues from.
 
 Layout under ``root``::
 
-    staging/<table>/delivery=<N>/  emptied and rewritten for each delivery
+    staging/<table>/delivery=<N>/run-<id>/  one folder per staging of a delivery
     snapshots/<table>/v<N>-<id>/ one folder per published snapshot
     commits/<table>/             JSON lines: version, path, deliveries, rows
 
@@ -28,6 +28,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, Stru
 from pyspark.sql.utils import AnalysisException
 
 from shelfwise.operators.constraints import ConstraintViolation
+from shelfwise.sources.files import create_new_file, exists
 from shelfwise.schemas import DIM_BOOKS, FACT_RATINGS, STAGED_CATALOG
 
 COMMIT_SCHEMA = StructType([
@@ -70,15 +71,8 @@ class Warehouse:
         return f"{self.root}/snapshots/{table}/v{version:06d}-{uuid.uuid4().hex[:8]}"
 
     # -- commit log ----------------------------------------------------------
-    def _fs_path(self, path: str):
-        """The Hadoop file system and path object for ``path`` (local, HDFS or object store)."""
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        return hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
-
     def _exists(self, path: str) -> bool:
-        fs, hadoop_path = self._fs_path(path)
-        return bool(fs.exists(hadoop_path))
+        return exists(self.spark, path)
 
     def commits(self, table: str, refresh: bool = False) -> list[dict]:
         """Committed snapshots of a table, oldest first (one small row per commit).
@@ -115,19 +109,16 @@ class Warehouse:
         return sorted({d for c in self.commits(table) for d in (c["deliveries"] or [])})
 
     def _append_commit(self, table: str, entry: dict) -> None:
-        """Write one commit file, ``v<N>.json``; creating it fails if version N already exists.
+        """Write one commit file, ``v<N>.json``; it fails if version N was already committed.
 
         The file is created without overwrite, so two writers cannot both
         commit the same version, and a reader sees either no file or the
         whole line.
         """
         log = self.commits(table)
-        fs, path = self._fs_path(f"{self._commit_dir(table)}/v{entry['version']:08d}.json")
-        stream = fs.create(path, False)
-        try:
-            stream.write(bytearray((json.dumps(entry) + "\n").encode("utf-8")))
-        finally:
-            stream.close()
+        path = f"{self._commit_dir(table)}/v{entry['version']:08d}.json"
+        if not create_new_file(self.spark, path, json.dumps(entry) + "\n"):
+            raise RuntimeError(f"{table}: version {entry['version']} was committed by another writer")
         log.append(dict(entry))
 
     # -- creation ------------------------------------------------------------
@@ -166,15 +157,20 @@ class Warehouse:
 
     # -- staging and publishing ----------------------------------------------
     def stage(self, table: str, df: DataFrame, delivery: int, observation: Observation | None = None) -> DataFrame:
-        """Empty one delivery's staging folder, write ``df`` into it and return the staged rows.
+        """Give one delivery an empty staging partition, write ``df`` into it, return the staged rows.
 
-        Each delivery has its own folder (``delivery=N``) under the staging
-        table, so several staged deliveries can be merged in one publish.
+        Each call writes a new folder (``delivery=N/run-<id>``) and points the
+        staging table's partition for that delivery at it, so the partition
+        is emptied without deleting what an earlier run staged.
         """
-        path = f"{self.staging_path(table)}/delivery={int(delivery)}"
+        path = f"{self.staging_path(table)}/delivery={int(delivery)}/run-{uuid.uuid4().hex[:12]}"
         body = df.drop("delivery")
         out = body.observe(observation, F.count(F.lit(1)).alias("staged_rows")) if observation else body
-        out.write.mode("overwrite").parquet(path)
+        out.write.mode("errorifexists").parquet(path)
+        name = f"{self.namespace}.{table}"
+        self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION (delivery={int(delivery)}) "
+                       f"LOCATION '{path}'")
+        self.spark.sql(f"ALTER TABLE {name} PARTITION (delivery={int(delivery)}) SET LOCATION '{path}'")
         staged = self.spark.read.schema(body.schema).parquet(path)
         return staged.select(F.lit(int(delivery)).cast("int").alias("delivery"), *body.columns)
 
@@ -238,13 +234,10 @@ class Warehouse:
         return self.publish(table, combined, deliveries or [], key=key, not_null=not_null)
 
     def refresh_views(self) -> None:
-        """Point the catalog views at the current snapshots and list staged partitions."""
+        """Point the catalog views at the current snapshots."""
         for table in PUBLISHED_TABLES:
             if self.commits(table):
                 self._refresh_view(table)
-        for table in STAGING_TABLES:
-            if self._exists(self.staging_path(table)):
-                self.spark.sql(f"MSCK REPAIR TABLE {self.namespace}.{table}")
 
     def describe(self) -> str:
         return json.dumps({t: self.commits(t) for t in PUBLISHED_TABLES}, indent=2)

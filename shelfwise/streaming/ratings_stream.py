@@ -13,14 +13,19 @@ Three streaming jobs share one source (files landing in a folder):
   any order and an older delivery may arrive after a newer one, and the merge
   needs no state store as large as the fact.
 
-Every sink writes a micro-batch to a folder named by its batch id with
-``overwrite``, and progress is checkpointed, so a restarted query neither
-loses nor double-counts lines: a batch replayed after a failure rewrites the
-same folder.
+Every sink writes a micro-batch to a new folder
+(``data/batch_id=N/attempt=<id>``) and then creates the marker
+``_committed/N`` naming that attempt; a marker is never overwritten.  Progress
+is checkpointed, so after a restart Spark replays only batches it had not
+finished; a replayed batch whose marker already exists is skipped, and
+readers take only committed attempts.  So a restarted query neither loses
+nor double-counts lines, and nothing is deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,6 +34,7 @@ from shelfwise.functions.exact import half_up_div, scaled_to_decimal
 from shelfwise.operators.cleaning import NULL_REASON, RANGE_REASON, drop_reason, is_valid_rating_line
 from shelfwise.operators.merge import STORED, _pack, _unpack_rating
 from shelfwise.schemas import FACT_KEY, RATING_DELIVERIES
+from shelfwise.sources.files import create_new_file, exists
 
 
 def rating_line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -41,10 +47,23 @@ def rating_line_stream(spark: SparkSession, landing_dir: str, max_files_per_trig
 
 def _batch_writer(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        spark = batch.sparkSession
+        marker = f"{out_dir}/_committed/{batch_id:012d}"
+        if exists(spark, marker):
+            return
+        attempt = "a" + uuid.uuid4().hex[:12]
+        batch.write.mode("errorifexists").parquet(f"{out_dir}/data/batch_id={batch_id}/attempt={attempt}")
+        create_new_file(spark, marker, attempt)
     return write
 
 
+def committed_batches(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Rows of every committed micro-batch, with its ``batch_id``."""
+    attempts = [r[0].strip() for r in spark.read.text(f"{out_dir}/_committed").collect()]
+    rows = spark.read.parquet(f"{out_dir}/data")
+    return rows.where(F.col("attempt").isin(attempts)).drop("attempt")
+
+
 def _start(df: DataFrame, out_dir: str, checkpoint_dir: str, output_mode: str, available_now: bool,
            processing_time: str | None) -> StreamingQuery:
     writer = (df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint_dir)
@@ -58,7 +77,7 @@ def _start(df: DataFrame, out_dir: str, checkpoint_dir: str, output_mode: str, a
 
 def _latest_per_key(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
     """The newest row per key across the batch folders (updates are running totals)."""
-    rows = spark.read.parquet(out_dir)
+    rows = committed_batches(spark, out_dir)
     newest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return rows.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1).drop("_rank", "batch_id")
 
@@ -127,6 +146,6 @@ def start_fact_upserts(lines: DataFrame, out_dir: str, checkpoint_dir: str, avai
 def read_streamed_fact(spark: SparkSession, base_fact: DataFrame, out_dir: str) -> DataFrame:
     """The stored fact with every streamed batch applied: largest code per pair wins."""
     stored = base_fact.select(*FACT_KEY, _pack(F.lit(STORED), F.col("rating")).alias("code"))
-    streamed = spark.read.parquet(out_dir).select(*FACT_KEY, "code")
+    streamed = committed_batches(spark, out_dir).select(*FACT_KEY, "code")
     merged = stored.unionByName(streamed).groupBy(*FACT_KEY).agg(F.max("code").alias("code"))
     return merged.select(*FACT_KEY, _unpack_rating(F.col("code")).alias("rating"))
