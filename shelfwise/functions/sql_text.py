@@ -1,6 +1,6 @@
-"""SQL text for the DuckDB reference queries that the tests compare against.
+"""SQL text for the DuckDB check queries that the tests compare the jobs against.
 
-The reference queries use the same exact rounding as the Spark operators,
+The check queries use the same exact rounding as the Spark operators,
 written with integer division over HUGEINT so that no float enters.
 """
 

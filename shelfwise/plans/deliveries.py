@@ -87,7 +87,7 @@ _TOKENS_SQL = ", ".join("'" + t + "'" for t in MISSING_VALUE_TOKENS)
 
 
 def staged_catalog_select(where: str = "TRUE") -> str:
-    """SQL selecting catalogue delivery lines in the staged shape (reference queries only)."""
+    """SQL selecting catalogue delivery lines in the staged shape (used by the DuckDB check queries)."""
     cols = []
     for c in DIM_BOOK_COLUMNS:
         if c == "source_book_id":

@@ -83,7 +83,7 @@ def source_id_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.source_id_changes(dim_books(spark, tables_dir), staged)
 
 
-# -- reference SQL for the loads ---------------------------------------------
+# -- DuckDB check SQL for the loads -------------------------------------------
 
 _VALID = "user_id IS NOT NULL AND book_id IS NOT NULL AND rating BETWEEN 1 AND 5"
 

@@ -144,7 +144,7 @@ def referential_match(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def referential_match_public_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The referential check joined on the public ``book_id``, as the original report wrote it."""
+    """The referential check with fact ``book_id`` joined to the public ``book_id`` instead of the source id."""
     return quality.referential_match(fact_ratings(spark, tables_dir), dim_books(spark, tables_dir),
                                      "book_id")
 
@@ -167,7 +167,7 @@ def top_books_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_books_check_public_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The top-books check joined on the public ``book_id``, as the original report wrote it."""
+    """The top-books check with fact ``book_id`` joined to the public ``book_id`` instead of the source id."""
     return quality.top_books_check(fact_ratings(spark, tables_dir), dim_books(spark, tables_dir),
                                    "book_id")
 

@@ -1,4 +1,4 @@
-"""Delivery jobs (staging, quarantine, merges, profiles, audits) against reference SQL."""
+"""Delivery jobs (staging, quarantine, merges, profiles, audits) against DuckDB check SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Load jobs against reference SQL on clean and odd tables."""
+"""Load jobs against DuckDB check SQL on clean and odd tables."""
 
 from __future__ import annotations
 

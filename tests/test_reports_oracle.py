@@ -1,4 +1,4 @@
-"""Report and check jobs against their DuckDB reference queries, on clean and odd tables."""
+"""Report and check jobs against their DuckDB check queries, on clean and odd tables."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from shelfwise.operators import catalog, constraints, dashboard, quality, rating
 from shelfwise.plans import reports
 from tests.oracle import compare, duck
 
-# (job, reference SQL, whether the row order is part of the result)
+# (job, check SQL, whether the row order is part of the result)
 CASES = [
     (reports.bayesian_top_books, catalog.BAYESIAN_TOP_BOOKS_SQL, True),
     (reports.top_authors, catalog.TOP_AUTHORS_SQL, True),
@@ -56,10 +56,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sf001(spark, sf001, job, sql, ordered):
+def test_job_matches_check_sql_sf001(spark, sf001, job, sql, ordered):
     compare(job(spark, sf001), duck(sf001), sql, ordered)
 
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_odd(spark, odd_dir, job, sql, ordered):
+def test_job_matches_check_sql_odd(spark, odd_dir, job, sql, ordered):
     compare(job(spark, odd_dir), duck(odd_dir), sql, ordered)
