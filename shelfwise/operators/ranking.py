@@ -6,7 +6,7 @@ sort; each row's position inside its sorted partition comes from
 ``monotonically_increasing_id`` (partition index in the upper bits, row
 position in the lower 33), and each partition's offset is the number of rows
 in the partitions before it.  The per-partition counts form a table with one
-row per partition, so joining it back is cheap.
+row per partition, so it is broadcast to the rows without a shuffle.
 
 The sorted rows are checkpointed first, so positions and counts come from the
 same materialised data even if a task is retried or an executor is lost.
@@ -39,7 +39,8 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_numbe
         "_part",
         (F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("_offset"))
-    ranked = positioned.join(offsets, "_part", "inner")
+    # One row per partition of the sorted data: a bound that does not grow with the rows.
+    ranked = positioned.join(F.broadcast(offsets), "_part", "inner")
     return ranked.select(
         *df.columns,
         (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_pos") + 1).cast("int").alias(name))

@@ -87,7 +87,7 @@ def load_books(warehouse: Warehouse, lines: DataFrame, raise_on_reject: bool = T
         merged = upsert_columns(current, staged.select(*DIM_BOOK_COLUMNS))
         seen = warehouse.publish("books", merged, [delivery], key=("book_id",), not_null=("book_id",))
         report.append((delivery, staged_lines, True, new, matched, seen["rows"]))
-    warehouse.refresh_views()
+    warehouse.refresh_catalog()
     result = BooksLoad(dimension=warehouse.current("books"),
                        report=spark.createDataFrame(report, REPORT_COLUMNS), rejected=rejected)
     if rejected is not None and raise_on_reject:
@@ -113,5 +113,5 @@ def load_books_sample(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
                                   checks={"book_id_is_new": F.col("_exists").isNull()},
                                   unique=("book_id",), unique_name="unique_book_id"), "books")
     warehouse.append("books", trial.drop("source_book_id"), key=("book_id",), not_null=("book_id",))
-    warehouse.refresh_views()
+    warehouse.refresh_catalog()
     return warehouse.current("books")

@@ -126,6 +126,6 @@ def load_ratings(warehouse: Warehouse, lines: DataFrame, hook: StepHook | None =
             staged_rows = read["rows_read"] - read["dropped_nulls"] - read["dropped_out_of_range"]
             report.append((delivery, read["rows_read"], read["dropped_nulls"], read["dropped_out_of_range"],
                            staged_rows, seen[f"pairs_merged_{delivery}"], seen[f"rows_after_{delivery}"]))
-    warehouse.refresh_views()
+    warehouse.refresh_catalog()
     return RatingsLoad(fact=warehouse.current("fact_rating"),
                        report=spark.createDataFrame(report, REPORT_COLUMNS))

@@ -13,8 +13,9 @@ Layout under ``root``::
     snapshots/<table>/v<N>-<id>/ one folder per published snapshot
     commits/<table>/             JSON lines: version, path, deliveries, rows
 
-The session catalog gets a namespace with the staging tables and a view per
-published table, so that the tables can also be queried with SQL.
+The session catalog gets a namespace with the staging tables and a table per
+published table, pointed at its current snapshot, so that the warehouse can
+also be queried with SQL.
 """
 
 from __future__ import annotations
@@ -125,7 +126,8 @@ class Warehouse:
     def create(self) -> DataFrame:
         """Create the namespace, staging tables and first snapshots if absent.
 
-        Returns one row per table: ``table``, ``kind``, ``location``, ``version``.
+        Returns one row per table: ``table``, ``kind`` (published or staging),
+        ``location`` and the current ``version``.
         """
         spark = self.spark
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace} LOCATION '{self.root}/catalog'")
@@ -144,16 +146,20 @@ class Warehouse:
                 else:
                     path, n = seed, None
                 self._append_commit(name, {"version": 0, "path": path, "deliveries": [], "rows": n})
-            self._refresh_view(name)
-            rows.append((name, "view", self.commits(name)[-1]["path"], self.commits(name)[-1]["version"]))
+            self._point_table(name)
+            rows.append((name, "published", self.commits(name)[-1]["path"], self.commits(name)[-1]["version"]))
         for name in STAGING_TABLES:
             rows.append((name, "staging", self.staging_path(name), None))
         return spark.createDataFrame(rows, "table string, kind string, location string, version int")
 
-    def _refresh_view(self, table: str) -> None:
+    def _point_table(self, table: str) -> None:
+        """Point the catalog table at the current snapshot (declared schema, no inference)."""
+        name = f"{self.namespace}.{table}"
         path = self.commits(table)[-1]["path"]
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.namespace}.{table} AS "
-                       f"SELECT * FROM parquet.`{path}`")
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in PUBLISHED_TABLES[table].fields)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet LOCATION '{path}'")
+        self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        self.spark.sql(f"REFRESH TABLE {name}")
 
     # -- staging and publishing ----------------------------------------------
     def stage(self, table: str, df: DataFrame, delivery: int, observation: Observation | None = None) -> DataFrame:
@@ -233,11 +239,11 @@ class Warehouse:
         combined = self.current(table).unionByName(rows, allowMissingColumns=True)
         return self.publish(table, combined, deliveries or [], key=key, not_null=not_null)
 
-    def refresh_views(self) -> None:
-        """Point the catalog views at the current snapshots."""
+    def refresh_catalog(self) -> None:
+        """Point the catalog tables at the current snapshots."""
         for table in PUBLISHED_TABLES:
             if self.commits(table):
-                self._refresh_view(table)
+                self._point_table(table)
 
     def describe(self) -> str:
         return json.dumps({t: self.commits(t) for t in PUBLISHED_TABLES}, indent=2)

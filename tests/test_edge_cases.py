@@ -97,6 +97,8 @@ def test_two_ratings_loads(spark, work_dir, books):
     both = _lines(spark, 1, LOAD_1).unionByName(_lines(spark, 2, LOAD_2))
     second = load_ratings(wh, both)
     assert sorted(_rows(second.fact)) == [(1, 1, 2), (2, 1, 4), (2, 2, 1), (3, 99, 2), (5, 3, 4)]
+    assert spark.table("dwh_edge_ratings.fact_rating").count() == 5
+    assert spark.table("dwh_edge_ratings.ratings_stg").where("delivery = 2").count() == 2
     again = load_ratings(wh, both)
     assert sorted(_rows(again.fact)) == sorted(_rows(second.fact))
     assert _rows(again.report) == []
