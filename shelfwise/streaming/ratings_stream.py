@@ -11,7 +11,9 @@ Three streaming jobs share one source (files landing in a folder):
   fact is the stored fact merged with every written batch by taking the
   largest code per pair.  ``max`` ignores arrival order, so lines may come in
   any order and an older delivery may arrive after a newer one, and the merge
-  needs no state store as large as the fact.
+  needs no state store as large as the fact.  ``compact_streamed_fact`` folds
+  the committed batches into a snapshot of per-pair codes, so that reads
+  merge one snapshot with the batches committed since.
 
 Every sink writes a micro-batch to a new folder
 (``data/batch_id=N/attempt=<id>``) and then creates the marker
@@ -24,6 +26,7 @@ nor double-counts lines, and nothing is deleted.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -143,9 +146,53 @@ def start_fact_upserts(lines: DataFrame, out_dir: str, checkpoint_dir: str, avai
     return writer.start()
 
 
+def _snapshots(spark: SparkSession, out_dir: str) -> list[tuple[int, str]]:
+    """Compacted snapshots as (last batch folded in, path), oldest first."""
+    if not exists(spark, f"{out_dir}/_snapshots"):
+        return []
+    rows = spark.read.text(f"{out_dir}/_snapshots").collect()
+    entries = [json.loads(r[0]) for r in rows]
+    return sorted((int(e["upto"]), e["path"]) for e in entries)
+
+
+def _stream_codes(spark: SparkSession, base_fact: DataFrame, out_dir: str) -> tuple[DataFrame, int]:
+    """Per-pair codes from the latest compacted snapshot (or the stored fact) and newer batches."""
+    snapshots = _snapshots(spark, out_dir)
+    if snapshots:
+        upto, path = snapshots[-1]
+        base = spark.read.parquet(path).select(*FACT_KEY, "code")
+    else:
+        upto = -1
+        base = base_fact.select(*FACT_KEY, _pack(F.lit(STORED), F.col("rating")).alias("code"))
+    newer = (committed_batches(spark, out_dir) if exists(spark, f"{out_dir}/_committed")
+             else spark.createDataFrame([], "user_id long, book_id long, code long, batch_id int"))
+    newer = newer.where(F.col("batch_id") > upto)
+    last = newer.agg(F.max("batch_id")).first()[0]
+    codes = (base.unionByName(newer.select(*FACT_KEY, "code"))
+             .groupBy(*FACT_KEY).agg(F.max("code").alias("code")))
+    return codes, (upto if last is None else int(last))
+
+
 def read_streamed_fact(spark: SparkSession, base_fact: DataFrame, out_dir: str) -> DataFrame:
-    """The stored fact with every streamed batch applied: largest code per pair wins."""
-    stored = base_fact.select(*FACT_KEY, _pack(F.lit(STORED), F.col("rating")).alias("code"))
-    streamed = committed_batches(spark, out_dir).select(*FACT_KEY, "code")
-    merged = stored.unionByName(streamed).groupBy(*FACT_KEY).agg(F.max("code").alias("code"))
-    return merged.select(*FACT_KEY, _unpack_rating(F.col("code")).alias("rating"))
+    """The stored fact with every streamed batch applied: largest code per pair wins.
+
+    Reads the latest compacted snapshot plus the batches committed after it.
+    """
+    codes, _ = _stream_codes(spark, base_fact, out_dir)
+    return codes.select(*FACT_KEY, _unpack_rating(F.col("code")).alias("rating"))
+
+
+def compact_streamed_fact(spark: SparkSession, base_fact: DataFrame, out_dir: str) -> int:
+    """Fold every committed batch into a new snapshot of per-pair codes; return the last batch folded.
+
+    The snapshot keeps each pair's packed (delivery, rating) code, not just
+    its rating, so a delivery that arrives later with a lower number still
+    loses to the one already folded in.  It is written to a new folder and
+    announced by a marker file; earlier snapshots and batches stay in place.
+    """
+    codes, upto = _stream_codes(spark, base_fact, out_dir)
+    path = f"{out_dir}/snapshots/upto={upto}-{uuid.uuid4().hex[:12]}"
+    codes.write.mode("errorifexists").parquet(path)
+    create_new_file(spark, f"{out_dir}/_snapshots/{upto:012d}-{uuid.uuid4().hex[:6]}.json",
+                    json.dumps({"upto": upto, "path": path}) + "\n")
+    return upto

@@ -34,3 +34,20 @@ def test_restart_continues_from_checkpoint(spark, work_dir):
     fact = sorted(rows_of(rs.read_streamed_fact(spark, fact_ratings(spark, tables), out_fact)))
     expected = sorted(rows_of(apply_rating_deliveries(fact_ratings(spark, tables), stage_rating_lines(lines))))
     assert fact == expected
+
+
+def test_compaction_keeps_the_result(spark, work_dir):
+    tables = os.path.join(data_root(), "sf0.001")
+    lines = rating_deliveries(spark, tables)
+    base = fact_ratings(spark, tables)
+    landing, out, ckpt = f"{work_dir}/landing", f"{work_dir}/out", f"{work_dir}/ck"
+    expected = sorted(rows_of(apply_rating_deliveries(base, stage_rating_lines(lines))))
+    # the newest delivery arrives and is compacted first; older ones arrive afterwards
+    lines.where(F.col("delivery") == 3).write.parquet(landing)
+    rs.start_fact_upserts(rs.rating_line_stream(spark, landing, 1), out, ckpt, available_now=True).awaitTermination()
+    first = rs.compact_streamed_fact(spark, base, out)
+    lines.where(F.col("delivery") != 3).write.mode("append").parquet(landing)
+    rs.start_fact_upserts(rs.rating_line_stream(spark, landing, 1), out, ckpt, available_now=True).awaitTermination()
+    assert sorted(rows_of(rs.read_streamed_fact(spark, base, out))) == expected
+    assert rs.compact_streamed_fact(spark, base, out) > first
+    assert sorted(rows_of(rs.read_streamed_fact(spark, base, out))) == expected
