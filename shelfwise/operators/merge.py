@@ -60,23 +60,49 @@ def apply_rating_deliveries(fact: DataFrame, staged: DataFrame, value: str = "ra
     a plain ``max`` hash aggregation with map-side partial aggregation.
 
     With ``track``, extra columns describe each pair's history for reports:
-    ``_first`` is the first delivery holding the pair (0 for the stored fact)
-    and ``_in_<d>`` tells whether delivery ``d`` touched it.
+    ``_stored`` tells whether the pair was in the fact, ``_first`` is the
+    first delivery holding the pair (0 for the stored fact) and ``_in_<d>``
+    tells whether delivery ``d`` touched it.
     """
     entries = (fact.select(F.lit(STORED).alias("_delivery"), *FACT_KEY, F.col(value).alias("_value"))
                .unionByName(staged.select(F.col("delivery").alias("_delivery"), *FACT_KEY,
                                           F.col(value).alias("_value"))))
     aggs = [F.max(_pack(F.col("_delivery"), F.col("_value"))).alias("_code")]
     if track:
+        aggs.append(F.max(F.col("_delivery") == STORED).alias("_stored"))
         aggs.append(F.min("_delivery").alias("_first"))
         aggs += [F.max(F.col("_delivery") == d).alias(f"_in_{d}") for d in track]
     latest = entries.groupBy(*FACT_KEY).agg(*aggs)
     out = [*FACT_KEY, _unpack_rating(F.col("_code")).alias(value)]
     if track:
-        out += ["_first"] + [f"_in_{d}" for d in track]
+        out += ["_stored", "_first"] + [f"_in_{d}" for d in track]
     return latest.select(*out)
 
 
+def merge_rating_deliveries(fact: DataFrame, staged: DataFrame, track: list[int] | None = None,
+                            value: str = "rating") -> DataFrame:
+    """The fact after applying staged deliveries, as a join of the fact with the deliveries' pairs.
+
+    Gives the same rows as ``apply_rating_deliveries``, but only the staged
+    lines are aggregated and shuffled: when ``fact`` is a table bucketed on
+    (user_id, book_id), Spark joins it bucket by bucket without moving it.
+    ``fact`` must hold one row per pair.  With ``track``, the columns
+    ``_stored`` (the pair was in the fact), ``_first`` (first delivery holding
+    it) and ``_in_<d>`` (delivery ``d`` touched it) come along for reports.
+    """
+    aggs = [F.max(_pack(F.col("delivery"), F.col(value))).alias("_code"), F.min("delivery").alias("_first")]
+    aggs += [F.max(F.col("delivery") == d).alias(f"_in_{d}") for d in (track or [])]
+    pairs = staged.groupBy(*FACT_KEY).agg(*aggs)
+    stored = fact.select(*FACT_KEY, F.col(value).alias("_stored_value"), F.lit(True).alias("_stored"))
+    joined = stored.join(pairs, list(FACT_KEY), "full_outer")
+    rating = F.when(F.col("_code").isNotNull(), _unpack_rating(F.col("_code"))).otherwise(F.col("_stored_value"))
+    out = [*FACT_KEY, rating.cast("smallint").alias(value)]
+    if track:
+        out += [F.coalesce(F.col("_stored"), F.lit(False)).alias("_stored"), "_first"]
+        out += [F.coalesce(F.col(f"_in_{d}"), F.lit(False)).alias(f"_in_{d}") for d in track]
+    return joined.select(*out)
+
+
 def rating_history(fact: DataFrame, staged: DataFrame) -> DataFrame:
     """Per (pair, delivery): the rating that delivery leaves for the pair (stored fact as delivery 0)."""
     per_delivery = staged.groupBy("delivery", *FACT_KEY).agg(F.max("rating").alias("rating"))

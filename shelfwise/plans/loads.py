@@ -23,10 +23,17 @@ from shelfwise.sources.warehouse import Warehouse
 
 
 def new_warehouse(spark: SparkSession, tables_dir: str, purpose: str) -> Warehouse:
-    """A warehouse in a new shared folder, seeded with the stored dimension and fact."""
+    """A warehouse in a new shared folder, seeded with the stored dimension and fact.
+
+    Fact snapshots are bucketed on (user_id, book_id) into as many buckets as
+    the session's shuffle partitions, so every load after the first merges
+    without shuffling the fact.
+    """
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return Warehouse(spark, new_work_dir(spark, purpose), namespace=f"dwh_{uuid.uuid4().hex[:10]}",
                      seeds={"books": table_path(tables_dir, "dim_books"),
-                            "fact_rating": table_path(tables_dir, "fact_ratings")})
+                            "fact_rating": table_path(tables_dir, "fact_ratings")},
+                     fact_buckets=buckets)
 
 
 def create_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,10 @@ For every delivery not yet published, in ascending order:
 1. empty the delivery's staging folder and write its valid lines into it,
    counting lines read and dropped while the write runs (no extra scan);
 2. merge the staged lines into the current fact: each pair takes the
-   delivery's highest rating, replacing a stored rating even when lower;
+   delivery's highest rating, replacing a stored rating even when lower.
+   When the current fact snapshot is bucketed on the pair, the merge joins
+   it with the deliveries' per-pair aggregate and only the staged lines are
+   shuffled; otherwise it is one hash aggregation over fact and lines;
 3. write the result as a new snapshot, checking NOT NULL, rating 1..5 and
    the unique key during the same write, and commit it with the delivery
    numbers it holds.
@@ -38,7 +41,7 @@ from shelfwise.operators.cleaning import (
     drop_reason,
     stage_rating_lines,
 )
-from shelfwise.operators.merge import apply_rating_deliveries
+from shelfwise.operators.merge import apply_rating_deliveries, merge_rating_deliveries
 from shelfwise.schemas import FACT_KEY
 
 FACT_COLUMNS = RATING_COLUMNS
@@ -110,11 +113,17 @@ def load_ratings(warehouse: Warehouse, lines: DataFrame, hook: StepHook | None =
         staged = staged_parts[0]
         for part in staged_parts[1:]:
             staged = staged.unionByName(part)
-        merged = apply_rating_deliveries(warehouse.current("fact_rating"), staged, track=chunk)
+        current = warehouse.current("fact_rating")
+        if warehouse.is_bucketed("fact_rating"):
+            # the fact stays in its buckets; only the staged lines are shuffled
+            merged = merge_rating_deliveries(current, staged, track=chunk)
+        else:
+            # one hash aggregation over fact and lines, no join
+            merged = apply_rating_deliveries(current, staged, track=chunk)
         metrics = {}
         for delivery in chunk:
             metrics[f"pairs_merged_{delivery}"] = F.count_if(F.col(f"_in_{delivery}"))
-            metrics[f"rows_after_{delivery}"] = F.count_if(F.col("_first") <= delivery)
+            metrics[f"rows_after_{delivery}"] = F.count_if(F.col("_stored") | (F.col("_first") <= delivery))
         seen = warehouse.publish(
             "fact_rating", merged, chunk, key=FACT_KEY, not_null=FACT_COLUMNS,
             checks={"rating_between_1_and_5": F.col("rating").between(RATING_MIN, RATING_MAX)},

@@ -37,6 +37,7 @@ COMMIT_SCHEMA = StructType([
     StructField("path", StringType()),
     StructField("deliveries", ArrayType(IntegerType())),
     StructField("rows", LongType()),
+    StructField("buckets", IntegerType()),
 ])
 
 STAGED_RATINGS = StructType([
@@ -47,6 +48,8 @@ STAGED_RATINGS = StructType([
 ])
 
 PUBLISHED_TABLES = {"books": DIM_BOOKS, "fact_rating": FACT_RATINGS}
+# Published tables whose snapshots may be written bucketed, and on which columns.
+BUCKET_KEYS = {"fact_rating": ("user_id", "book_id")}
 STAGING_TABLES = {"books_stg": STAGED_CATALOG, "ratings_stg": STAGED_RATINGS}
 
 
@@ -54,11 +57,16 @@ class Warehouse:
     """A warehouse rooted at a shared folder; ``seeds`` give each table's first snapshot."""
 
     def __init__(self, spark: SparkSession, root: str, namespace: str = "dwh",
-                 seeds: dict[str, str] | None = None):
+                 seeds: dict[str, str] | None = None, fact_buckets: int | None = None):
+        """``fact_buckets``: write fact snapshots bucketed by (user_id, book_id) into this many
+        buckets, so that the next merge reads the fact without shuffling it; None writes them
+        unbucketed.  Spark keeps a bucketed side in place only when it has at least as many
+        buckets as ``spark.sql.shuffle.partitions``."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.namespace = namespace
         self.seeds = dict(seeds or {})
+        self.buckets = {"fact_rating": fact_buckets} if fact_buckets else {}
         self._log: dict[str, list[dict]] = {}
 
     # -- paths ---------------------------------------------------------------
@@ -101,10 +109,30 @@ class Warehouse:
         return int(head["rows"])
 
     def current(self, table: str) -> DataFrame:
+        """The current snapshot; a bucketed one is read through a catalog table that declares its buckets."""
         log = self.commits(table)
         if not log:
             raise LookupError(f"table {table} has no published snapshot; call create() first")
-        return self.spark.read.schema(PUBLISHED_TABLES[table]).parquet(log[-1]["path"])
+        head = log[-1]
+        if head.get("buckets"):
+            name = self._snapshot_table(table, head["version"])
+            self._declare_bucketed(name, table, head["path"], head["buckets"])
+            return self.spark.table(name)
+        return self.spark.read.schema(PUBLISHED_TABLES[table]).parquet(head["path"])
+
+    def is_bucketed(self, table: str) -> bool:
+        """Whether the current snapshot of ``table`` is bucketed on its key."""
+        log = self.commits(table)
+        return bool(log and log[-1].get("buckets"))
+
+    def _snapshot_table(self, table: str, version: int) -> str:
+        return f"{self.namespace}.{table}_v{version:06d}"
+
+    def _declare_bucketed(self, name: str, table: str, path: str, buckets: int) -> None:
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in PUBLISHED_TABLES[table].fields)
+        keys = ", ".join(BUCKET_KEYS[table])
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet "
+                       f"CLUSTERED BY ({keys}) INTO {int(buckets)} BUCKETS LOCATION '{path}'")
 
     def published_deliveries(self, table: str) -> list[int]:
         return sorted({d for c in self.commits(table) for d in (c["deliveries"] or [])})
@@ -183,50 +211,69 @@ class Warehouse:
     def publish(self, table: str, df: DataFrame, deliveries: list[int], key: tuple[str, ...],
                 not_null: tuple[str, ...] = (), checks: dict[str, Column] | None = None,
                 metrics: dict[str, Column] | None = None) -> dict[str, int]:
-        """Write ``df`` as the next snapshot, checking it during the write, then commit it.
-
-        The rows are grouped by ``key`` on the way out (when ``df`` is already
-        partitioned by the key, as a merge's output is, this adds no shuffle)
-        and the write observes, in the same pass: rows with a NULL in
-        ``not_null`` columns, rows failing each ``checks`` predicate, key values
-        on more than one row, and any extra ``metrics`` (aggregates over the
-        grouped rows; columns of ``df`` outside the table are carried as their
-        maximum per key for them).  Only when every violation count is zero is the
-        snapshot committed; otherwise ``ConstraintViolation`` is raised and
-        the previous snapshot stays current.  Returns the observed counts.
+        """Write ``df`` as the next snapshot, check it, then commit it; return the observed counts.
+
+        The write observes, in the same pass: rows with a NULL in ``not_null``
+        columns, rows failing each ``checks`` predicate, and any extra
+        ``metrics`` (aggregates over the rows, which may use columns of ``df``
+        outside the table).  Key values on more than one row are counted too:
+        for a bucketed snapshot by grouping the written files on their bucket
+        keys (no shuffle), otherwise by grouping the rows on the way out.
+        Only when every violation count is zero is the snapshot committed;
+        otherwise ``ConstraintViolation`` is raised and the previous snapshot
+        stays current.
         """
         checks = checks or {}
         columns = PUBLISHED_TABLES[table].fieldNames()
-        others = [c for c in columns if c not in key]
-        extra = [c for c in df.columns if c not in columns]
-        grouped = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"),
-                                       *[F.first(c).alias(c) for c in others],
-                                       *[F.max(c).alias(c) for c in extra])
+        buckets = self.buckets.get(table)
+        unique_name = "unique_" + "_".join(key)
         key_present = F.lit(True)
         for c in key:
             key_present = key_present & F.col(c).isNotNull()
-        observed = [F.sum("_rows").alias("rows")]
+        version = (self.commits(table) or [{"version": -1}])[-1]["version"] + 1
+        path = self._new_snapshot_path(table, version)
+        observation = Observation(f"publish_{table}_{version}_{uuid.uuid4().hex[:6]}")
+
+        if buckets:
+            rows_col = F.lit(1)
+            source = df
+        else:
+            others = [c for c in columns if c not in key]
+            extra = [c for c in df.columns if c not in columns]
+            source = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"),
+                                          *[F.first(c).alias(c) for c in others],
+                                          *[F.max(c).alias(c) for c in extra])
+            rows_col = F.col("_rows")
+        observed = [F.sum(rows_col).alias("rows")]
         for c in not_null:
-            observed.append(F.coalesce(F.sum(F.when(F.col(c).isNull(), F.col("_rows"))), F.lit(0))
-                            .alias(f"{c}_not_null"))
+            observed.append(F.coalesce(F.sum(F.when(F.col(c).isNull(), rows_col)), F.lit(0)).alias(f"{c}_not_null"))
         for name, pred in checks.items():
             observed.append(F.count_if(~pred).alias(name))
-        unique_name = "unique_" + "_".join(key)
-        observed.append(F.count_if(key_present & (F.col("_rows") > 1)).alias(unique_name))
+        if not buckets:
+            observed.append(F.count_if(key_present & (F.col("_rows") > 1)).alias(unique_name))
         for name, expr in (metrics or {}).items():
             observed.append(expr.alias(name))
-        version = (self.commits(table) or [{"version": -1}])[-1]["version"] + 1
-        path = self._new_snapshot_path(table, version)
-        observation = Observation(f"publish_{table}_{version}_{uuid.uuid4().hex[:6]}")
-        (grouped.observe(observation, *observed).select(*columns)
-         .write.mode("errorifexists").parquet(path))
+
+        out = source.observe(observation, *observed).select(*columns)
+        if buckets:
+            name = self._snapshot_table(table, version)
+            (out.write.mode("errorifexists").bucketBy(int(buckets), *key).option("path", path)
+             .saveAsTable(name))
+            written = self.spark.table(name)
+            repeated = (written.where(key_present).groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+                        .where(F.col("_n") > 1).count())
+        else:
+            out.write.mode("errorifexists").parquet(path)
         seen = {k: int(v or 0) for k, v in observation.get.items()}
+        if buckets:
+            seen[unique_name] = int(repeated)
         rules = [f"{c}_not_null" for c in not_null] + list(checks) + [unique_name]
         violations = {r: seen[r] for r in rules}
         if any(violations.values()):
             raise ConstraintViolation(table, violations)
-        self._append_commit(table, {"version": version, "path": path,
-                                    "deliveries": sorted(int(d) for d in deliveries), "rows": seen["rows"]})
+        self._append_commit(table, {"version": version, "path": path, "rows": seen["rows"],
+                                    "deliveries": sorted(int(d) for d in deliveries),
+                                    "buckets": int(buckets) if buckets else None})
         return seen
 
     def append(self, table: str, rows: DataFrame, key: tuple[str, ...], not_null: tuple[str, ...] = (),

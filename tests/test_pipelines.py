@@ -118,3 +118,29 @@ def test_stop_inside_a_shared_snapshot_publishes_nothing(spark, work_dir, sf0001
         load_ratings(wh, lines, hook=hook, deliveries_per_commit=None)
     assert wh.published_deliveries("fact_rating") == []
     assert _sorted(load_ratings(wh, lines, deliveries_per_commit=None).fact) == uninterrupted[0]
+
+
+def test_bucketed_snapshots_same_fact_and_no_fact_shuffle(spark, work_dir, sf0001, uninterrupted):
+    import io
+    from contextlib import redirect_stdout
+
+    from shelfwise.operators.cleaning import stage_rating_lines
+    from shelfwise.operators.merge import merge_rating_deliveries
+
+    # Spark reuses a bucketed side when it has at least as many buckets as shuffle partitions.
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wh = Warehouse(spark, work_dir, namespace="dwh_law_bucketed", fact_buckets=buckets,
+                   seeds={"books": table_path(sf0001, "dim_books"),
+                          "fact_rating": table_path(sf0001, "fact_ratings")})
+    result = load_ratings(wh, rating_deliveries(spark, sf0001))
+    assert _sorted(result.fact) == uninterrupted[0]
+    assert rows_of(result.report) == uninterrupted[1]
+    assert wh.is_bucketed("fact_rating")
+    lines = stage_rating_lines(rating_deliveries(spark, sf0001).where("delivery = 3"))
+    buf = io.StringIO()
+    with redirect_stdout(buf):
+        merge_rating_deliveries(wh.current("fact_rating"), lines).explain()
+    plan = buf.getvalue()
+    scan = [line for line in plan.splitlines() if "FileScan" in line and "Bucketed: true" in line]
+    assert scan, plan
+    assert plan.count("Exchange hashpartitioning") == 1, plan
