@@ -131,6 +131,7 @@ class Warehouse:
     def _declare_bucketed(self, name: str, table: str, path: str, buckets: int) -> None:
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in PUBLISHED_TABLES[table].fields)
         keys = ", ".join(BUCKET_KEYS[table])
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace} LOCATION '{self.root}/catalog'")
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet "
                        f"CLUSTERED BY ({keys}) INTO {int(buckets)} BUCKETS LOCATION '{path}'")
 
@@ -291,6 +292,3 @@ class Warehouse:
         for table in PUBLISHED_TABLES:
             if self.commits(table):
                 self._point_table(table)
-
-    def describe(self) -> str:
-        return json.dumps({t: self.commits(t) for t in PUBLISHED_TABLES}, indent=2)
