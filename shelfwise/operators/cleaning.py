@@ -88,6 +88,11 @@ def add_missing_columns(df: DataFrame, optional: dict[str, DataType | str]) -> D
     return df.withColumns(missing) if missing else df
 
 
+def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Rename columns (old name to new name); names not present are ignored."""
+    return df.withColumnsRenamed({old: new for old, new in mapping.items() if old in df.columns})
+
+
 def project_columns(df: DataFrame, columns) -> DataFrame:
     """Keep the listed columns in order; a missing one is an error."""
     absent = [c for c in columns if c not in df.columns]
@@ -108,7 +113,7 @@ def stage_catalog_lines(lines: DataFrame, keep_origin: bool = True) -> DataFrame
     as NULL; ``average_rating`` becomes decimal(3,2), rounded half up.
     """
     df = add_missing_columns(lines, {"goodreads_book_id": "long"})
-    df = df.withColumnRenamed("id", "source_book_id")
+    df = rename_columns(df, {"id": "source_book_id"})
     df = normalize_text(df)
     df = df.withColumn("average_rating", F.col("average_rating").cast(RATING_DECIMAL))
     origin = [c for c in ("delivery", "line_no") if keep_origin and c in df.columns]

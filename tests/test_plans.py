@@ -45,8 +45,19 @@ def test_rating_filters_reach_the_scan(spark, sf001):
     assert "PushedFilters" in plan and "EqualTo(delivery,2)" in plan
 
 
-def test_fact_is_aggregated_before_the_dimension_join(spark, sf001):
-    plan = _plan(reports.most_rated_books(spark, sf001))
-    join_at = plan.index("Join")
-    partial_at = plan.rfind("HashAggregate", 0, len(plan))
-    assert "partial_count" in plan and join_at >= 0 and partial_at >= 0
+def _simple_plan(df) -> list[str]:
+    buf = io.StringIO()
+    with redirect_stdout(buf):
+        df.explain()
+    return buf.getvalue().splitlines()
+
+
+@pytest.mark.parametrize("job", [reports.most_rated_books, reports.bayesian_top_books_from_facts,
+                                 reports.catalog_vs_fact_drift, reports.author_ratings_from_facts])
+def test_fact_is_aggregated_below_the_dimension_join(spark, sf001, job):
+    lines = _simple_plan(job(spark, sf001))
+    join_at = next(i for i, line in enumerate(lines) if "Join" in line and "Exchange" not in line)
+    below = lines[join_at + 1:]
+    assert any("partial_count" in line for line in below), "\n".join(lines)
+    fact_scans = [line for line in below if "FileScan" in line and "fact_ratings" in line]
+    assert fact_scans and all("user_id" not in line.split("ReadSchema")[-1] for line in fact_scans)
