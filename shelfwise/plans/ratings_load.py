@@ -26,6 +26,7 @@ final fact equals an uninterrupted run.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -98,21 +99,22 @@ def load_ratings(warehouse: Warehouse, lines: DataFrame, hook: StepHook | None =
     report = []
     pending = pending_deliveries(lines, warehouse.published_deliveries("fact_rating"))
     for chunk in _chunks(pending, deliveries_per_commit):
-        counters, staged_parts = {}, []
-        for delivery in chunk:
-            counters[delivery] = Observation(f"ratings_delivery_{delivery}_{id(counters)}")
-            reason = drop_reason()
-            observed = lines.where(F.col("delivery") == delivery).observe(
-                counters[delivery],
-                F.count(F.lit(1)).alias("rows_read"),
-                F.count_if(reason == NULL_REASON).alias("dropped_nulls"),
-                F.count_if(reason == RANGE_REASON).alias("dropped_out_of_range"))
-            staged_parts.append(warehouse.stage("ratings_stg", stage_rating_lines(observed), delivery))
-            if hook:
+        reason = drop_reason()
+        counters = {}
+        for d in chunk:
+            here = F.col("delivery") == d
+            counters[f"rows_read_{d}"] = F.count_if(here)
+            counters[f"dropped_nulls_{d}"] = F.count_if(here & (reason == NULL_REASON))
+            counters[f"dropped_out_of_range_{d}"] = F.count_if(here & (reason == RANGE_REASON))
+        # one pass over the raw lines stages every delivery of the chunk and counts its drops
+        reading = Observation(f"ratings_read_{uuid.uuid4().hex[:8]}")
+        observed = lines.where(F.col("delivery").isin(chunk)).observe(
+            reading, *[e.alias(n) for n, e in counters.items()])
+        staged, _ = warehouse.stage_deliveries("ratings_stg", stage_rating_lines(observed), chunk)
+        read = {k: int(v or 0) for k, v in reading.get.items()}
+        if hook:
+            for delivery in chunk:
                 hook("staged", delivery)
-        staged = staged_parts[0]
-        for part in staged_parts[1:]:
-            staged = staged.unionByName(part)
         current = warehouse.current("fact_rating")
         if warehouse.is_bucketed("fact_rating"):
             # the fact stays in its buckets; only the staged lines are shuffled
@@ -131,10 +133,11 @@ def load_ratings(warehouse: Warehouse, lines: DataFrame, hook: StepHook | None =
         for delivery in chunk:
             if hook:
                 hook("published", delivery)
-            read = counters[delivery].get
-            staged_rows = read["rows_read"] - read["dropped_nulls"] - read["dropped_out_of_range"]
-            report.append((delivery, read["rows_read"], read["dropped_nulls"], read["dropped_out_of_range"],
-                           staged_rows, seen[f"pairs_merged_{delivery}"], seen[f"rows_after_{delivery}"]))
+            rows_read = read[f"rows_read_{delivery}"]
+            nulls = read[f"dropped_nulls_{delivery}"]
+            out_of_range = read[f"dropped_out_of_range_{delivery}"]
+            report.append((delivery, rows_read, nulls, out_of_range, rows_read - nulls - out_of_range,
+                           seen[f"pairs_merged_{delivery}"], seen[f"rows_after_{delivery}"]))
     warehouse.refresh_catalog()
     return RatingsLoad(fact=warehouse.current("fact_rating"),
                        report=spark.createDataFrame(report, REPORT_COLUMNS))

@@ -209,6 +209,35 @@ class Warehouse:
         staged = self.spark.read.schema(body.schema).parquet(path)
         return staged.select(F.lit(int(delivery)).cast("int").alias("delivery"), *body.columns)
 
+    def stage_deliveries(self, table: str, df: DataFrame, deliveries: list[int],
+                         metrics: dict[str, Column] | None = None) -> tuple[DataFrame, dict[str, int]]:
+        """Stage several deliveries in one pass; return the staged rows and the observed ``metrics``.
+
+        ``df`` holds the staged lines of all ``deliveries`` with a ``delivery``
+        column.  One write, partitioned by delivery, goes to a new run folder;
+        then each delivery's staging partition is pointed at its folder there
+        (an empty folder when the delivery staged nothing).  Earlier staged
+        data is left in place, never overwritten.
+        """
+        run = f"{self.staging_path(table)}/run-{uuid.uuid4().hex[:12]}"
+        observation = Observation(f"stage_{table}_{uuid.uuid4().hex[:8]}")
+        per_delivery = {f"_staged_{d}": F.count_if(F.col("delivery") == d) for d in deliveries}
+        observed = {**per_delivery, **(metrics or {})}
+        out = df.observe(observation, *[expr.alias(name) for name, expr in observed.items()]) if observed else df
+        out.write.mode("errorifexists").partitionBy("delivery").parquet(run)
+        seen = {k: int(v or 0) for k, v in observation.get.items()} if observed else {}
+        body = df.drop("delivery").schema
+        name = f"{self.namespace}.{table}"
+        for d in deliveries:
+            path = f"{run}/delivery={int(d)}"
+            if not seen.get(f"_staged_{d}"):
+                self.spark.createDataFrame([], body).write.mode("errorifexists").parquet(path)
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION (delivery={int(d)}) LOCATION '{path}'")
+            self.spark.sql(f"ALTER TABLE {name} PARTITION (delivery={int(d)}) SET LOCATION '{path}'")
+        with_delivery = StructType(list(body.fields) + [StructField("delivery", IntegerType())])
+        staged = self.spark.read.schema(with_delivery).parquet(run)
+        return staged.select("delivery", *body.fieldNames()), seen
+
     def publish(self, table: str, df: DataFrame, deliveries: list[int], key: tuple[str, ...],
                 not_null: tuple[str, ...] = (), checks: dict[str, Column] | None = None,
                 metrics: dict[str, Column] | None = None) -> dict[str, int]:
