@@ -60,11 +60,18 @@ def _batch_writer(out_dir: str):
     return write
 
 
-def committed_batches(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Rows of every committed micro-batch, with its ``batch_id``."""
-    attempts = [r[0].strip() for r in spark.read.text(f"{out_dir}/_committed").collect()]
+def committed_batches(spark: SparkSession, out_dir: str, after: int = -1) -> DataFrame:
+    """Rows of the committed micro-batches numbered above ``after``, with their ``batch_id``.
+
+    Markers are named by batch id, so only the markers of newer batches are
+    read; the data folders of other batches and attempts are pruned away.
+    """
+    markers = (spark.read.text(f"{out_dir}/_committed")
+               .select(F.col("_metadata.file_name").cast("long").alias("batch_id"), F.trim("value").alias("attempt"))
+               .where(F.col("batch_id") > after))
+    attempts = [r["attempt"] for r in markers.collect()]
     rows = spark.read.parquet(f"{out_dir}/data")
-    return rows.where(F.col("attempt").isin(attempts)).drop("attempt")
+    return rows.where((F.col("batch_id") > after) & F.col("attempt").isin(attempts)).drop("attempt")
 
 
 def _start(df: DataFrame, out_dir: str, checkpoint_dir: str, output_mode: str, available_now: bool,
@@ -164,9 +171,8 @@ def _stream_codes(spark: SparkSession, base_fact: DataFrame, out_dir: str) -> tu
     else:
         upto = -1
         base = base_fact.select(*FACT_KEY, _pack(F.lit(STORED), F.col("rating")).alias("code"))
-    newer = (committed_batches(spark, out_dir) if exists(spark, f"{out_dir}/_committed")
+    newer = (committed_batches(spark, out_dir, after=upto) if exists(spark, f"{out_dir}/_committed")
              else spark.createDataFrame([], "user_id long, book_id long, code long, batch_id int"))
-    newer = newer.where(F.col("batch_id") > upto)
     last = newer.agg(F.max("batch_id")).first()[0]
     codes = (base.unionByName(newer.select(*FACT_KEY, "code"))
              .groupBy(*FACT_KEY).agg(F.max("code").alias("code")))
