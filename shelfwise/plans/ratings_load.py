@@ -2,8 +2,9 @@
 
 For every delivery not yet published, in ascending order:
 
-1. empty the delivery's staging folder and write its valid lines into it,
-   counting lines read and dropped while the write runs (no extra scan);
+1. give the delivery an empty staging partition and write its valid lines
+   into it, counting lines read and dropped while the write runs (the
+   deliveries of one commit are staged in a single pass over the raw lines);
 2. merge the staged lines into the current fact: each pair takes the
    delivery's highest rating, replacing a stored rating even when lower.
    When the current fact snapshot is bucketed on the pair, the merge joins

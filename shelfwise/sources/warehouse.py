@@ -9,9 +9,14 @@ snapshot includes, which is what a restarted load continues from.
 
 Layout under ``root``::
 
-    staging/<table>/delivery=<N>/run-<id>/  one folder per staging of a delivery
-    snapshots/<table>/v<N>-<id>/ one folder per published snapshot
-    commits/<table>/             JSON lines: version, path, deliveries, rows
+    staging/<table>/delivery=<N>/run-<id>/   staging of one delivery (catalogue loads)
+    staging/<table>/run-<id>/delivery=<N>/   staging of several deliveries in one pass (ratings)
+    snapshots/<table>/v<N>-<id>/             one folder per published snapshot
+    commits/<table>/v<N>.json                one file per commit: version, path, deliveries,
+                                             rows and bucket count
+
+The staging tables are partitioned by delivery; staging a delivery points
+its partition at a new folder, so earlier staged data is never overwritten.
 
 The session catalog gets a namespace with the staging tables and a table per
 published table, pointed at its current snapshot, so that the warehouse can
