@@ -190,8 +190,10 @@ class Warehouse:
         """Point the catalog table at the current snapshot (declared schema, no inference)."""
         name = f"{self.namespace}.{table}"
         path = self.commits(table)[-1]["path"]
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in PUBLISHED_TABLES[table].fields)
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet LOCATION '{path}'")
+        if not self.spark.catalog.tableExists(name):
+            ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in PUBLISHED_TABLES[table].fields)
+            self.spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION '{path}'")
+            return
         self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
         self.spark.sql(f"REFRESH TABLE {name}")
 
