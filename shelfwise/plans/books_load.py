@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators.cleaning import stage_catalog_lines
 from shelfwise.operators.constraints import constraint_violations, enforce
 from shelfwise.operators.merge import upsert_columns
+from shelfwise.plans.ratings_load import pending_deliveries
 from shelfwise.schemas import DIM_BOOK_COLUMNS
 from shelfwise.sources.warehouse import Warehouse
 
@@ -68,10 +69,8 @@ def load_books(warehouse: Warehouse, lines: DataFrame, raise_on_reject: bool = T
     """Load every pending catalogue delivery in ``lines`` into the book dimension."""
     spark = warehouse.spark
     warehouse.create()
-    done = set(warehouse.published_deliveries("books"))
-    present = sorted(int(r[0]) for r in lines.select("delivery").distinct().collect())
     report, rejected = [], None
-    for delivery in [d for d in present if d not in done]:
+    for delivery in pending_deliveries(lines, warehouse.published_deliveries("books")):
         counter = Observation(f"books_delivery_{delivery}")
         staged = warehouse.stage("books_stg", stage_catalog_lines(lines.where(F.col("delivery") == delivery)),
                                  delivery, counter)

@@ -147,6 +147,17 @@ def test_repeated_book_rejects_delivery_and_keeps_dimension(spark, work_dir):
     assert [r["source_book_id"] for r in wh.current("books").where("book_id = 900").collect()] == [1]
 
 
+def test_older_catalogue_delivery_after_newer_is_refused(spark, work_dir):
+    from shelfwise.plans.ratings_load import OutOfOrderDelivery
+
+    wh = Warehouse(spark, work_dir, namespace="dwh_edge_order")
+    load_books(wh, spark.createDataFrame([_delivery_line(2, 1, 1, 900)], BOOK_DELIVERIES))
+    late = spark.createDataFrame([_delivery_line(1, 1, 2, 901), _delivery_line(2, 1, 1, 900)], BOOK_DELIVERIES)
+    with pytest.raises(OutOfOrderDelivery):
+        load_books(wh, late)
+    assert [r["book_id"] for r in wh.current("books").collect()] == [900]
+
+
 # Titles and authors below are made up for the test.
 LABEL_CASES = [
     ("A Short Title", "Ann Reed, Bo Lund"),
