@@ -34,7 +34,7 @@ def wrap_pattern(width: int) -> str:
     the text; a word longer than the width is cut into ``width``-character
     pieces.
     """
-    return rf"\S.{{0,{width - 1}}}(?=\s|\z)|\S{{{width}}}"
+    return rf"\S[^\n]{{0,{width - 1}}}(?=\s|\z)|\S{{{width}}}"
 
 
 def wrap_text(text: Column, width: int = LABEL_WIDTH) -> Column:

@@ -164,6 +164,7 @@ LABEL_CASES = [
     ("The Extraordinarily Long and Winding Chronicle of the Northern Lighthouse Keepers", "Céline Roux"),
     ("Supercalifragilisticexpialidociousantidisestablishmentarianism and more", "X"),
     ("Line one\nline two   with  spaces\tand a tab", "Émile Lomiku (Translator)"),
+    ("Carriage\rreturn and a next\u0085line inside a fairly long title text", "R"),
     ("   leading spaces", ",Nobody"),
     ("Exactly forty-five characters long title ab", "Z"),
 ]
@@ -172,7 +173,7 @@ LABEL_CASES = [
 def _java_wrap(text: str, width: int = 45) -> str:
     """Brute-force greedy wrap following the documented rule."""
     space = set(" \t\n\x0b\f\r")
-    breaks = set("\n\r\u0085\u2028\u2029")
+    breaks = {"\n"}
     lines, i, n = [], 0, len(text)
     while i < n:
         if text[i] in space:
