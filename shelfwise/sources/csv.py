@@ -17,6 +17,9 @@ best written as many files rather than one large one.
 
 from __future__ import annotations
 
+import csv as pycsv
+import io
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -32,7 +35,7 @@ from pyspark.sql.types import (
 )
 
 from shelfwise.functions.text import missing_to_null
-from shelfwise.sources.files import child_dirs
+from shelfwise.sources.files import child_dirs, first_file, first_line
 from shelfwise.schemas import CATALOG_FILE_COLUMNS, OPTIONAL_CATALOG_COLUMNS, RATINGS_FILE_COLUMNS
 
 _INTEGRAL = (LongType, IntegerType, ShortType)
@@ -70,41 +73,48 @@ def _inputs(spark: SparkSession, path: str | list[str]) -> list[str]:
     return out
 
 
-def _read_text_fields(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
-    """All fields of the CSV files at ``path`` as text, named by their header.
+def _reader(spark: SparkSession, multi_line: bool):
+    return (spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
+            .option("mode", "FAILFAST").option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False))
 
-    The header of the first file names the columns; Spark then checks every
-    other file's header against it (``enforceSchema`` off), so a file with
-    another column order fails the read instead of loading swapped values.
-    """
-    def reader():
-        return (spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
-                .option("mode", "FAILFAST").option("ignoreLeadingWhiteSpace", False)
-                .option("ignoreTrailingWhiteSpace", False))
 
-    names = reader().option("inferSchema", False).csv(path).columns
-    schema = StructType([StructField(n, StringType(), True) for n in names])
-    return reader().schema(schema).option("enforceSchema", False).csv(path)
+def _header_groups(spark: SparkSession, sources: list[str]) -> dict[tuple[str, ...], list[str]]:
+    """Input folders grouped by the header of their first file (one small read per folder)."""
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for source in sources:
+        first = first_file(spark, source)
+        line = first_line(spark, first) if first else None
+        if line is None:
+            continue
+        header = tuple(next(pycsv.reader(io.StringIO(line.lstrip("\ufeff")))))
+        groups.setdefault(header, []).append(source)
+    return groups
 
 
 def read_csv_typed(spark: SparkSession, path: str | list[str], columns, optional=(), multi_line: bool = False,
                    keep_path: bool = False) -> DataFrame:
     """Read headed CSV files into ``columns`` (name, type pairs), matching by header name.
 
-    Each input path (and each sub-folder of it, such as ``delivery=N``) is
-    read by its own header, so inputs may order their columns differently;
-    files inside one folder must share a header.  Columns in ``optional`` may
-    be absent and load as NULL; any other absent column raises
-    ``CsvSchemaError``.  Extra columns are dropped.  With ``keep_path`` a
-    ``_file`` column holds each line's file path.
+    Inputs (each given path, and each sub-folder of it such as
+    ``delivery=N``) may order their columns differently: inputs are grouped
+    by header and each group is read in one pass, so the number of reads
+    follows the number of distinct headers, not of folders.  Inside a group
+    Spark checks every file's header against the group's (``enforceSchema``
+    off), so a file with another column order fails the read instead of
+    loading swapped values.  Columns in ``optional`` may be absent and load
+    as NULL; any other absent column raises ``CsvSchemaError``.  Extra
+    columns are dropped.  With ``keep_path`` a ``_file`` column holds each
+    line's file path.
     """
     parts = []
-    for source in _inputs(spark, path):
-        raw = _read_text_fields(spark, source, multi_line)
-        present = set(raw.columns)
+    for header, sources in _header_groups(spark, _inputs(spark, path)).items():
+        present = set(header)
         missing = [n for n, _ in columns if n not in present and n not in optional]
         if missing:
-            raise CsvSchemaError(f"CSV files at {source} lack required columns: {', '.join(missing)}")
+            raise CsvSchemaError(f"CSV files at {sources[0]} lack required columns: {', '.join(missing)}")
+        schema = StructType([StructField(n, StringType(), True) for n in header])
+        raw = _reader(spark, multi_line).schema(schema).option("enforceSchema", False).csv(sources)
         out = []
         for name, dtype in columns:
             if name in present:
@@ -114,6 +124,11 @@ def read_csv_typed(spark: SparkSession, path: str | list[str], columns, optional
         if keep_path:
             out.append(F.col("_metadata.file_path").alias("_file"))
         parts.append(raw.select(*out))
+    if not parts:
+        fields = [StructField(n, t, True) for n, t in columns]
+        if keep_path:
+            fields.append(StructField("_file", StringType(), True))
+        return spark.createDataFrame([], StructType(fields))
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)

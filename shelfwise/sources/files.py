@@ -51,3 +51,30 @@ def create_new_file(spark: SparkSession, path: str, text: str) -> bool:
     finally:
         stream.close()
     return True
+
+
+def first_file(spark: SparkSession, path: str) -> str | None:
+    """The first data file at ``path`` in name order (the path itself when it is a file).
+
+    Names starting with ``_`` or ``.`` (markers, checksums) are skipped.
+    """
+    fs, root = fs_path(spark, path)
+    if not fs.exists(root):
+        return None
+    if not fs.getFileStatus(root).isDirectory():
+        return root.toString()
+    names = sorted(st.getPath().toString() for st in fs.listStatus(root)
+                   if st.isFile() and not st.getPath().getName().startswith(("_", ".")))
+    return names[0] if names else None
+
+
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a text file, read without a Spark job."""
+    jvm = spark.sparkContext._jvm
+    fs, hadoop_path = fs_path(spark, path)
+    stream = fs.open(hadoop_path)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        return reader.readLine()
+    finally:
+        stream.close()
