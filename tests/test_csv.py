@@ -87,3 +87,12 @@ def test_files_in_one_folder_with_other_orders_fail(spark, work_dir):
     _write(work_dir, "b.csv", "book_id,user_id,rating\n10,1,2\n")
     with pytest.raises((PySparkException, Py4JJavaError)):
         read_ratings_csv(spark, work_dir).collect()
+
+
+def test_many_folders_two_headers(spark, work_dir):
+    for d in range(1, 6):
+        header = "rating,book_id,user_id" if d % 2 else "user_id,rating,book_id"
+        row = f"{d},{10 + d},{100 + d}" if d % 2 else f"{100 + d},{d},{10 + d}"
+        _write(os.path.join(work_dir, f"delivery={d}"), "part-0.csv", f"{header}\n{row}\n")
+    rows = sorted(tuple(r) for r in read_ratings_csv(spark, work_dir).collect())
+    assert rows == [(100 + d, 10 + d, d, d) for d in range(1, 6)]
