@@ -26,6 +26,9 @@ RANGE_REASON = "out_of_range"
 
 
 def any_null(columns) -> Column:
+
+
+    """True when any of the named columns is NULL."""
     cond = F.lit(False)
     for c in columns:
         cond = cond | F.col(c).isNull()
@@ -40,14 +43,23 @@ def drop_reason(lo: int = RATING_MIN, hi: int = RATING_MAX) -> Column:
 
 
 def is_valid_rating_line(lo: int = RATING_MIN, hi: int = RATING_MAX) -> Column:
+
+
+    """True for a rating line with user, book and rating present and the rating in range."""
     return ~any_null(RATING_COLUMNS) & F.col("rating").between(lo, hi)
 
 
 def drop_null_rows(df: DataFrame, columns=RATING_COLUMNS) -> DataFrame:
+
+
+    """Rows with none of ``columns`` NULL."""
     return df.dropna(how="any", subset=list(columns))
 
 
 def filter_range(df: DataFrame, column: str = "rating", lo: int = RATING_MIN, hi: int = RATING_MAX) -> DataFrame:
+
+
+    """Rows whose ``column`` lies in ``lo..hi`` inclusive (NULL is dropped)."""
     return df.where(F.col(column).between(lo, hi))
 
 

@@ -43,6 +43,8 @@ def _in_range(col: Column, lo: int, hi: int) -> Column:
 # -- catalogue checks --------------------------------------------------------
 
 def missing_titles(books: DataFrame) -> DataFrame:
+
+    """One row: catalogue rows whose title is NULL or exactly empty."""
     return blank_count(books, "title", "missing_titles")
 
 
@@ -50,6 +52,9 @@ MISSING_TITLES_SQL = "SELECT COUNT(*) AS missing_titles FROM dim_books WHERE tit
 
 
 def missing_authors(books: DataFrame) -> DataFrame:
+
+
+    """One row: catalogue rows whose authors text is NULL or exactly empty."""
     return blank_count(books, "authors", "missing_authors")
 
 
@@ -65,6 +70,9 @@ DUPLICATE_BOOKS_SQL = "SELECT book_id, COUNT(*) AS count FROM dim_books GROUP BY
 
 
 def book_rating_range(books: DataFrame) -> DataFrame:
+
+
+    """One row: smallest and largest stored mean."""
     return value_range(books, "average_rating")
 
 
@@ -74,6 +82,8 @@ BOOK_RATING_RANGE_SQL = "SELECT MIN(average_rating) AS min_rating, MAX(average_r
 # -- fact checks -------------------------------------------------------------
 
 def fact_row_count(fact: DataFrame) -> DataFrame:
+
+    """One row: rows of the fact."""
     return fact.agg(F.count(F.lit(1)).alias("fact_rows"))
 
 
@@ -81,6 +91,9 @@ FACT_ROW_COUNT_SQL = "SELECT COUNT(*) AS fact_rows FROM fact_ratings"
 
 
 def fact_null_counts(fact: DataFrame) -> DataFrame:
+
+
+    """One row: NULLs in each fact column, from one scan."""
     return null_counts(fact, ["user_id", "book_id", "rating"])
 
 
@@ -93,6 +106,9 @@ FROM fact_ratings
 
 
 def fact_rating_range(fact: DataFrame) -> DataFrame:
+
+
+    """One row: smallest and largest stored rating."""
     return value_range(fact, "rating")
 
 

@@ -142,6 +142,9 @@ def bayesian_top_books_from_facts(fact: DataFrame, books: DataFrame, m: Decimal
 
 
 def bayesian_top_books_from_facts_sql(c: int = 5000, m_hundredths: int = 400, k: int = 100) -> str:
+
+
+    """DuckDB check SQL for the fact-based Bayesian top books with weight ``c``."""
     return f"""{_RATED_BOOKS_CTE}
 SELECT book_id, source_book_id, title, authors, ratings_count,
        {dec_sql('avg_h', 2, 4)} AS fact_avg_rating,

@@ -47,6 +47,7 @@ class DeliveryRejected(RuntimeError):
 
 @dataclass
 class BooksLoad:
+    """Result of a catalogue load: the dimension, the per-delivery report and the rejection, if any."""
     dimension: DataFrame
     report: DataFrame
     rejected: DeliveryRejected | None

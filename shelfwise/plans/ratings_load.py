@@ -63,6 +63,7 @@ class OutOfOrderDelivery(RuntimeError):
 
 @dataclass
 class RatingsLoad:
+    """Result of a ratings load: the published fact and the per-delivery report."""
     fact: DataFrame
     report: DataFrame
 

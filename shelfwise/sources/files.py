@@ -18,6 +18,9 @@ def fs_path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+
+
+    """Whether ``path`` exists."""
     fs, hadoop_path = fs_path(spark, path)
     return bool(fs.exists(hadoop_path))
 

@@ -8,6 +8,9 @@ from shelfwise.schemas import TABLE_SCHEMAS
 
 
 def table_path(tables_dir: str, name: str) -> str:
+
+
+    """Where table ``name`` lies under ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -25,16 +28,28 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def dim_books(spark: SparkSession, tables_dir: str) -> DataFrame:
+
+
+    """The book dimension."""
     return read_table(spark, tables_dir, "dim_books")
 
 
 def fact_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+
+
+    """The rating fact."""
     return read_table(spark, tables_dir, "fact_ratings")
 
 
 def rating_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+
+
+    """Delivered rating lines."""
     return read_table(spark, tables_dir, "rating_deliveries")
 
 
 def book_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+
+
+    """Delivered catalogue lines."""
     return read_table(spark, tables_dir, "book_deliveries")

@@ -76,6 +76,7 @@ class Warehouse:
 
     # -- paths ---------------------------------------------------------------
     def staging_path(self, table: str) -> str:
+        """Folder of a staging table."""
         return f"{self.root}/staging/{table}"
 
     def _commit_dir(self, table: str) -> str:
@@ -141,6 +142,8 @@ class Warehouse:
                        f"CLUSTERED BY ({keys}) INTO {int(buckets)} BUCKETS LOCATION '{path}'")
 
     def published_deliveries(self, table: str) -> list[int]:
+
+        """Delivery numbers held by the committed snapshots of ``table``."""
         return sorted({d for c in self.commits(table) for d in (c["deliveries"] or [])})
 
     def _append_commit(self, table: str, entry: dict) -> None:

@@ -50,6 +50,7 @@ def rating_line_stream(spark: SparkSession, landing_dir: str, max_files_per_trig
 
 def _batch_writer(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
+        """Write one micro-batch to a new attempt folder, then mark the batch committed."""
         spark = batch.sparkSession
         marker = f"{out_dir}/_committed/{batch_id:012d}"
         if exists(spark, marker):
@@ -95,6 +96,8 @@ def _latest_per_key(spark: SparkSession, out_dir: str, keys: list[str]) -> DataF
 # -- delivery counters ---------------------------------------------------------
 
 def delivery_counters(lines: DataFrame) -> DataFrame:
+
+    """Per delivery: lines read, NULL drops, range drops and staged lines."""
     reason = drop_reason()
     return lines.groupBy("delivery").agg(
         F.count(F.lit(1)).alias("rows_read"),
@@ -105,10 +108,16 @@ def delivery_counters(lines: DataFrame) -> DataFrame:
 
 def start_delivery_counters(lines: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = False,
                             processing_time: str | None = None) -> StreamingQuery:
+
+
+    """Start the per-delivery counters stream writing to ``out_dir``."""
     return _start(delivery_counters(lines), out_dir, checkpoint_dir, "update", available_now, processing_time)
 
 
 def read_delivery_counters(spark: SparkSession, out_dir: str) -> DataFrame:
+
+
+    """Latest committed counters per delivery."""
     return _latest_per_key(spark, out_dir, ["delivery"]).select(
         F.col("delivery").cast("int"), "rows_read", "dropped_nulls", "dropped_out_of_range", "rows_staged")
 
@@ -116,6 +125,8 @@ def read_delivery_counters(spark: SparkSession, out_dir: str) -> DataFrame:
 # -- per-book counts -----------------------------------------------------------
 
 def book_rating_counts(lines: DataFrame) -> DataFrame:
+
+    """Per book: valid lines and the sum of their ratings."""
     valid = lines.where(is_valid_rating_line())
     return valid.groupBy("book_id").agg(F.count(F.lit(1)).alias("valid_lines"),
                                         F.sum(F.col("rating").cast("long")).alias("rating_sum"))
@@ -123,10 +134,16 @@ def book_rating_counts(lines: DataFrame) -> DataFrame:
 
 def start_book_rating_counts(lines: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = False,
                              processing_time: str | None = None) -> StreamingQuery:
+
+
+    """Start the per-book counts stream writing to ``out_dir``."""
     return _start(book_rating_counts(lines), out_dir, checkpoint_dir, "update", available_now, processing_time)
 
 
 def read_book_rating_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+
+
+    """Latest committed count and two-place mean per book."""
     latest = _latest_per_key(spark, out_dir, ["book_id"])
     return latest.select(
         "book_id", "valid_lines",
