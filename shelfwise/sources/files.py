@@ -81,3 +81,9 @@ def first_line(spark: SparkSession, path: str) -> str | None:
         return reader.readLine()
     finally:
         stream.close()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file-system scheme and authority, for comparing paths written differently."""
+    fs, hadoop_path = fs_path(spark, path)
+    return fs.makeQualified(hadoop_path).toString().rstrip("/")

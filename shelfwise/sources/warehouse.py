@@ -34,7 +34,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, Stru
 from pyspark.sql.utils import AnalysisException
 
 from shelfwise.operators.constraints import ConstraintViolation
-from shelfwise.sources.files import create_new_file, exists
+from shelfwise.sources.files import child_dirs, create_new_file, exists, qualified
 from shelfwise.schemas import DIM_BOOKS, FACT_RATINGS, STAGED_CATALOG
 
 COMMIT_SCHEMA = StructType([
@@ -326,6 +326,36 @@ class Warehouse:
         combined = self.current(table).unionByName(rows, allowMissingColumns=True)
         return self.publish(table, combined, deliveries or [], key=key, not_null=not_null)
 
+    def unreferenced_folders(self) -> list[str]:
+        """Snapshot and staging folders that nothing current points at, for an operator to remove.
+
+        A snapshot folder is still in use while it is the current snapshot of
+        its table; a staging run folder while a staging partition points into
+        it.  The warehouse itself never deletes anything.
+        """
+        current = {qualified(self.spark, self.commits(t)[-1]["path"]) for t in PUBLISHED_TABLES if self.commits(t)}
+        staged = set()
+        for table in STAGING_TABLES:
+            name = f"{self.namespace}.{table}"
+            if self.spark.catalog.tableExists(name):
+                for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect():
+                    spec = row[0]
+                    loc = self.spark.sql(f"DESCRIBE FORMATTED {name} PARTITION ({spec.replace('/', ', ')})") \
+                        .where("col_name = 'Location'").collect()
+                    if loc:
+                        staged.add(qualified(self.spark, loc[0]["data_type"]))
+        found = []
+        for table in PUBLISHED_TABLES:
+            for folder in child_dirs(self.spark, f"{self.root}/snapshots/{table}"):
+                if qualified(self.spark, folder) not in current:
+                    found.append(folder)
+        for table in STAGING_TABLES:
+            for top in child_dirs(self.spark, self.staging_path(table)):
+                for folder in child_dirs(self.spark, top):
+                    if qualified(self.spark, folder) not in staged:
+                        found.append(folder)
+        return sorted(found)
+
     def refresh_catalog(self) -> None:
         """Point the catalog tables at the current snapshots."""
         for table in PUBLISHED_TABLES:

@@ -34,3 +34,18 @@ def test_catalog_table_follows_publish(spark, work_dir):
     wh.refresh_catalog()
     assert spark.table("dwh_follow.fact_rating").agg(F.sum("rating")).first()[0] == 8
     assert wh.published_deliveries("fact_rating") == [1]
+
+
+def test_unreferenced_folders_lists_replaced_snapshots_and_staging(spark, work_dir):
+    from shelfwise.plans.ratings_load import load_ratings
+    from shelfwise.schemas import RATING_DELIVERIES
+
+    wh = Warehouse(spark, work_dir, namespace="dwh_unref")
+    lines = spark.createDataFrame([(1, 1, 4, 1), (2, 1, 5, 2)], RATING_DELIVERIES)
+    load_ratings(wh, lines)
+    stale = wh.unreferenced_folders()
+    current = wh.commits("fact_rating")[-1]["path"].rstrip("/")
+    assert not any(f.rstrip("/").endswith(current.split("/")[-1]) for f in stale)
+    snapshots = [f for f in stale if "/snapshots/fact_rating/" in f]
+    assert len(snapshots) == 2  # the empty first snapshot and the one after delivery 1
+    assert all(os.path.isdir(f.replace("file:", "")) for f in stale)
