@@ -61,3 +61,10 @@ def test_fact_is_aggregated_below_the_dimension_join(spark, sf001, job):
     assert any("partial_count" in line for line in below), "\n".join(lines)
     fact_scans = [line for line in below if "FileScan" in line and "fact_ratings" in line]
     assert fact_scans and all("user_id" not in line.split("ReadSchema")[-1] for line in fact_scans)
+
+
+def test_global_rank_broadcasts_only_partition_offsets(spark, sf001):
+    lines = _simple_plan(reports.bayesian_scores_all_books(spark, sf001))
+    joins = [line for line in lines if "Join" in line and "_part" in line]
+    assert joins and all("BroadcastHashJoin" in line for line in joins), "\n".join(lines)
+    assert not any("Window" in line and "row_number" in line for line in lines)
