@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
@@ -27,7 +27,7 @@ from shelfwise.llm.words import distinct, mix, pieces, shingle_sets
 from shelfwise.session import new_work_dir
 
 SHINGLE_WORDS = 5
-COMMON_DOCUMENTS = 8
+COMMON_DOCUMENTS = 3
 MOST_COMMON = 200_000
 
 
@@ -93,7 +93,7 @@ def common_shingles(documents: DataFrame, most: int = MOST_COMMON) -> tuple[np.n
 
 
 def leading_shingles(documents: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """``token, set_key, n, place``: the first quarter of each set, rarest shingles first.
+    """``token, set_key, n``: the first quarter of each set, rarest shingles first.
 
     Within a task a set that several documents have is given once.
     """
@@ -103,7 +103,7 @@ def leading_shingles(documents: DataFrame, common: tuple[np.ndarray, np.ndarray]
         seen: set[int] = set()
         for batch in batches:
             for piece in pieces(batch.column(0)):
-                tokens, keys, sizes, places = [], [], [], []
+                tokens, keys, sizes, lengths = [], [], [], []
                 for own in shingle_sets(piece, SHINGLE_WORDS):
                     n = len(own)
                     if not n or (key := _set_key(own)) in seen:
@@ -116,24 +116,28 @@ def leading_shingles(documents: DataFrame, common: tuple[np.ndarray, np.ndarray]
                     tokens.append(own[:length])
                     keys.append(key)
                     sizes.append(n)
-                    places.append(length)
+                    lengths.append(length)
                 if keys:
                     yield pa.RecordBatch.from_arrays([
-                        pa.array(np.concatenate(tokens).astype(np.int64)), pa.array(np.repeat(np.array(keys, np.int64), places)),
-                        pa.array(np.repeat(np.array(sizes, np.int32), places)),
-                        pa.array(np.concatenate([np.arange(1, p + 1, dtype=np.int32) for p in places]))],
-                        ["token", "set_key", "n", "place"])
+                        pa.array(np.concatenate(tokens).astype(np.int64)), pa.array(np.repeat(np.array(keys, np.int64), lengths)),
+                        pa.array(np.repeat(np.array(sizes, np.int32), lengths))], ["token", "set_key", "n"])
 
-    return documents.select("text").mapInArrow(lead, "token long, set_key long, n int, place int")
+    return documents.select("text").mapInArrow(lead, "token long, set_key long, n int")
 
 
-def _with_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``set_key, shingles`` for the sets in ``wanted`` (``doc_id``, ``set_key``), read from the texts again."""
+def _sets_of(documents: DataFrame, owners: DataFrame, pairs: DataFrame, folder: str) -> DataFrame:
+    """``set_key, shingles`` of the sets in ``pairs``, read again from the text of one document each.
+
+    The list of these documents is written first, so Spark knows its size and
+    can choose a join that leaves the texts where they are.
+    """
     @F.arrow_udf("binary")
     def whole(texts: pa.Array) -> pa.Array:
         return pa.array([s.tobytes() for piece in pieces(texts) for s in shingle_sets(piece, SHINGLE_WORDS)], pa.binary())
 
-    return documents.select("doc_id", "text").join(wanted, "doc_id").select("set_key", whole("text").alias("shingles"))
+    keys = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+    wanted = _saved(owners.join(keys, "set_key"), folder)
+    return _saved(documents.join(wanted, "doc_id").select("set_key", whole("text").alias("shingles")), folder)
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -152,10 +156,19 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(first, "a").join(second, "b").where(link("_first", "_second")).select("a", "b")
 
 
-def _could_link(a: str, b: str):
-    """Whether sets of sizes ``a.n >= b.n`` can link when ``place`` holds their first common token."""
-    needed = F.ceil(3 * (F.col(f"{a}.n") + F.col(f"{b}.n")) / 7)
-    return ((F.col(f"{a}.n") - F.col(f"{a}.place") + 1 >= needed) & (F.col(f"{b}.n") - F.col(f"{b}.place") + 1 >= needed))
+def _prefix(n: Column) -> Column:
+    return n - F.ceil(3 * n / 4) + 1
+
+
+def _hopeful(met: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` whose sets, of sizes ``n`` and ``m``, can link; ``met`` has a row for each leading token they share.
+
+    Past the leading part of one of the two, they can share no more than what is left of it.
+    """
+    n, m = F.col("n"), F.col("m")
+    most = F.col("count") + F.greatest(n - _prefix(n), m - _prefix(m))
+    alike = met.where((4 * n >= 3 * m) & (4 * m >= 3 * n))
+    return alike.groupBy("a", "b", "n", "m").count().where(most >= F.ceil(3 * (n + m) / 7)).select("a", "b")
 
 
 def similar_documents(documents: DataFrame) -> DataFrame:
@@ -169,34 +182,40 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     folder = new_work_dir(documents.sparkSession, "jaccard")
     sizes = _saved(set_sizes(documents), folder)
 
-    # Tokens that at least two sets lead with, and for each the smallest key among those sets.
+    # Tokens that at least two sets lead with, and for each the first and last of those sets.
     by_token = Window.partitionBy("token")
     leads = leading_shingles(documents, common_shingles(documents))
-    shared = _saved(leads.withColumn("leader", F.min("set_key").over(by_token))
-                    .withColumn("_last", F.max("set_key").over(by_token))
-                    .where("leader <> _last").drop("_last"), folder)
+    shared = _saved(leads.withColumn("first", F.min("set_key").over(by_token))
+                    .withColumn("last", F.max("set_key").over(by_token)).where("first <> last"), folder)
     owners = sizes.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
-    sets = _saved(_with_sets(documents, owners.join(shared.select("set_key").distinct(), "set_key")), folder)
 
-    # Groups: every set is compared with the leader that it shares most tokens with.
-    closest = (shared.where("leader <> set_key").groupBy("set_key", "leader").count()
-               .groupBy("set_key").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader")))
-    near = _saved(similar_pairs(closest.select(F.col("leader").alias("a"), F.col("set_key").alias("b")), sets), folder)
+    # Groups: a set joins the leader that it shares most tokens with, if they are alike.  Any link
+    # missed here is found below.
+    tokens = shared.select("token", "set_key", "n")
+    leaders = shared.select("set_key", F.explode(F.array("first", "last")).alias("leader")).where("leader <> set_key")
+    chosen = (leaders.groupBy("set_key", "leader").count()
+              .groupBy("set_key").agg(F.max_by("leader", F.struct("count", "leader")).alias("b")))
+    met = (tokens.join(chosen, "set_key").select("token", F.col("set_key").alias("a"), "n", "b")
+           .join(tokens.select("token", F.col("set_key").alias("b"), F.col("n").alias("m")), ["token", "b"]))
+    closest = _hopeful(met)
+    closest = _saved(closest, folder)
+    near = _saved(similar_pairs(closest, _sets_of(documents, owners, closest, folder)), folder)
     groups = connected_components(near)
 
     # The token-group matrix, and the groups that meet in it.
-    grouped = _saved(shared.drop("leader").distinct().join(groups.withColumnRenamed("id", "set_key"), "set_key", "left")
-                     .withColumn("group", F.coalesce("root", "set_key")).drop("root"), folder)
+    grouped = _saved(tokens.distinct().join(
+        groups.withColumnRenamed("id", "set_key"), "set_key", "left")
+        .withColumn("group", F.coalesce("root", "set_key")).drop("root"), folder)
     matrix = grouped.groupBy("token", "group").agg(F.min("n").alias("least"), F.max("n").alias("most"))
     meeting = matrix.alias("x").join(matrix.alias("y"), "token").where(
         (F.col("x.group") < F.col("y.group")) & (4 * F.col("x.most") >= 3 * F.col("y.least"))
         & (4 * F.col("y.most") >= 3 * F.col("x.least"))).select(
             "token", F.col("x.group").alias("group"), F.col("y.group").alias("other"))
-    opened = grouped.join(meeting, ["token", "group"]).select("token", "other", "set_key", "n", "place")
-    members = grouped.withColumnRenamed("group", "other")
-    pairs = opened.alias("p").join(members.alias("q"), ["token", "other"]).where(_could_link("p", "q")).select(
-        F.col("p.set_key").alias("a"), F.col("q.set_key").alias("b")).distinct()
-    links = near.unionByName(similar_pairs(pairs, sets))
+    opened = grouped.join(meeting, ["token", "group"]).select("token", "other", F.col("set_key").alias("a"), "n")
+    members = grouped.select("token", F.col("group").alias("other"), F.col("set_key").alias("b"), F.col("n").alias("m"))
+    met = opened.join(members, ["token", "other"])
+    pairs = _saved(_hopeful(met), folder)
+    links = near.unionByName(similar_pairs(pairs, _sets_of(documents, owners, pairs, folder)))
 
     roots = connected_components(links).withColumnRenamed("id", "set_key")
     rooted = owners.join(roots, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
