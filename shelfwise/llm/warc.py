@@ -98,26 +98,22 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, date: st
     parts.select(F.concat(header, F.lit("\r\n"), "block").alias("value")).write.text(folder, compression="gzip", lineSep=END)
 
 
-@F.pandas_udf("binary")
-def _unchunked(bodies: pd.Series) -> pd.Series:
-    """The data of chunked bodies; NULL where the framing is broken."""
-    def data(body: bytes | None) -> bytes | None:
-        parts, at = [], 0
-        while body is not None:
-            line = body.find(b"\r\n", at)
-            try:
-                size = int(body[at:line].split(b";")[0], 16) if line >= 0 else -1
-            except ValueError:
-                return None
-            if size == 0:
-                return b"".join(parts)
-            start, at = line + 2, line + 2 + size + 2
-            if size < 0 or body[at - 2:at] != b"\r\n":
-                return None
-            parts.append(body[start:at - 2])
-        return None
-
-    return bodies.map(data)
+def _unchunked(body: bytes | None) -> bytes | None:
+    """The data of a chunked body; None where the framing is broken."""
+    parts, at = [], 0
+    while body is not None:
+        line = body.find(b"\r\n", at)
+        try:
+            size = int(body[at:line].split(b";")[0], 16) if line >= 0 else -1
+        except ValueError:
+            return None
+        if size == 0:
+            return b"".join(parts)
+        start, at = line + 2, line + 2 + size + 2
+        if size < 0 or body[at - 2:at] != b"\r\n":
+            return None
+        parts.append(body[start:at - 2])
+    return None
 
 
 def read_archives(spark, folder: str) -> DataFrame:
@@ -160,7 +156,8 @@ def read_archives(spark, folder: str) -> DataFrame:
     body = F.substring(F.col("block"), F.octet_length(head) + 5, F.octet_length("block"))
     stated = F.regexp_extract(head, r"(?mi)^Content-Length: (\d+)", 1)
     response = F.col("record_type") == "response"
-    records = records.withColumn("payload", _unchunked(F.when(response, body)))
+    decode = F.pandas_udf(lambda bodies: bodies.map(_unchunked), "binary", F.PandasUDFType.SCALAR)
+    records = records.withColumn("payload", decode(F.when(response, body)))
     return records.select(
         "page_id", "url", "record_type", "refers_to", "payload",
         F.when(response, F.octet_length("payload")).otherwise(F.when(stated != "", stated).cast("int")).cast("long").alias("payload_bytes"),
