@@ -107,23 +107,24 @@ def mix_sources(documents: DataFrame, weights: DataFrame, share: float = 1.5, re
         totals.join(weights.select(source_key, "weight"), "_source", "left").checkpoint(), share, repeat)
     sources = sources.withColumn("_shards", F.greatest(F.ceil(F.col("source_size") / shard_words), F.lit(1)))
 
+    # One key for source and shard: grouping by it deals a large source to many tasks.
     sharded = sized.join(sources.drop("weight"), "_source").withColumn(
-        "_shard", F.pmod(F.xxhash64("_order"), F.col("_shards")))
-    parties = (sharded.groupBy("_source", "_shard")
+        "_party", F.concat_ws(":", F.pmod(F.xxhash64("_order"), F.col("_shards")), "_source"))
+    parties = (sharded.groupBy("_party")
                .agg(F.sum("size").alias("_shard_size"), F.first("source_size").alias("source_size"),
                     F.first("target").alias("target"))
                .withColumn("votes", F.when(F.col("source_size") > 0, F.col("target") * F.col("_shard_size")
                                            / F.col("source_size")).otherwise(0.0))
                .drop("source_size", "target").checkpoint())
     wanted = parties.agg(F.sum(F.col("votes").cast("decimal(38,6)"))).first()[0] or 0
-    quotas = apportion(parties, ["_source", "_shard"], round(float(wanted) / block_words)).select(
-        "_source", "_shard", "_shard_size",
+    quotas = apportion(parties, ["_party"], round(float(wanted) / block_words)).select(
+        "_party", "_shard_size",
         F.least(F.col("seats") * block_words, F.floor(F.col("_shard_size") * F.lit(float(repeat)))).alias("_quota"))
 
-    before = Window.partitionBy("_source", "_shard").orderBy("_order", "doc_id", "size").rowsBetween(
+    before = Window.partitionBy("_party").orderBy("_order", "doc_id", "size").rowsBetween(
         Window.unboundedPreceding, -1)
     placed = sharded.withColumn("_start", F.coalesce(F.sum("size").over(before), F.lit(0))).join(
-        quotas, ["_source", "_shard"])
+        quotas, "_party")
     rounds = F.when(F.col("_shard_size") > 0, F.floor(F.col("_quota") / F.col("_shard_size"))).otherwise(0)
     rest = F.col("_quota") - rounds * F.col("_shard_size")
     part = F.greatest(F.least(rest - F.col("_start"), F.col("size")), F.lit(0))
