@@ -93,7 +93,10 @@ def common_shingles(documents: DataFrame, most: int = MOST_COMMON) -> tuple[np.n
 
 
 def leading_shingles(documents: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """``token, set_key, n``: the first quarter of each set, rarest shingles first.
+    """``token, set_key, n, typical``: the first quarter of each set, rarest shingles first.
+
+    ``typical`` is how common the shingles of the whole set are on average: of a group
+    of edited copies, the original has the most.
 
     Within a task a set that several documents have is given once.
     """
@@ -103,16 +106,19 @@ def leading_shingles(documents: DataFrame, common: tuple[np.ndarray, np.ndarray]
         seen: set[int] = set()
         for batch in batches:
             for piece in pieces(batch.column(0)):
-                tokens, keys, sizes, lengths = [], [], [], []
+                tokens, keys, sizes, lengths, typical = [], [], [], [], []
                 for own in shingle_sets(piece, SHINGLE_WORDS):
                     n = len(own)
                     if not n or (key := _set_key(own)) in seen:
                         continue
                     seen.add(key)
                     length = n - -(-3 * n // 4) + 1
+                    shares = np.zeros(n, np.int64)
                     if len(shingle):
                         at = np.minimum(np.searchsorted(shingle, own), len(shingle) - 1)
-                        own = own[np.argsort(np.where(shingle[at] == own, often[at], 0), kind="stable")]
+                        shares = np.where(shingle[at] == own, often[at], 0)
+                        own = own[np.argsort(shares, kind="stable")]
+                    typical.append(int(shares.mean()))
                     tokens.append(own[:length])
                     keys.append(key)
                     sizes.append(n)
@@ -120,9 +126,10 @@ def leading_shingles(documents: DataFrame, common: tuple[np.ndarray, np.ndarray]
                 if keys:
                     yield pa.RecordBatch.from_arrays([
                         pa.array(np.concatenate(tokens).astype(np.int64)), pa.array(np.repeat(np.array(keys, np.int64), lengths)),
-                        pa.array(np.repeat(np.array(sizes, np.int32), lengths))], ["token", "set_key", "n"])
+                        pa.array(np.repeat(np.array(sizes, np.int32), lengths)),
+                        pa.array(np.repeat(np.array(typical, np.int32), lengths))], ["token", "set_key", "n", "typical"])
 
-    return documents.select("text").mapInArrow(lead, "token long, set_key long, n int")
+    return documents.select("text").mapInArrow(lead, "token long, set_key long, n int, typical int")
 
 
 def _sets_of(documents: DataFrame, owners: DataFrame, pairs: DataFrame, folder: str) -> DataFrame:
@@ -182,18 +189,18 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     folder = new_work_dir(documents.sparkSession, "jaccard")
     sizes = _saved(set_sizes(documents), folder)
 
-    # Tokens that at least two sets lead with, and for each the first and last of those sets.
+    # Tokens that at least two sets lead with, and for each the most typical of those sets.
     by_token = Window.partitionBy("token")
     leads = leading_shingles(documents, common_shingles(documents))
-    shared = _saved(leads.withColumn("first", F.min("set_key").over(by_token))
-                    .withColumn("last", F.max("set_key").over(by_token)).where("first <> last"), folder)
+    shared = _saved(leads.withColumn("_top", F.max(F.struct("typical", "set_key")).over(by_token))
+                    .withColumn("_others", F.min("set_key").over(by_token) != F.max("set_key").over(by_token)).where("_others")
+                    .select("token", "set_key", "n", F.col("_top.set_key").alias("leader")), folder)
     owners = sizes.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
 
     # Groups: a set joins the leader that it shares most tokens with, if they are alike.  Any link
     # missed here is found below.
     tokens = shared.select("token", "set_key", "n")
-    leaders = shared.select("set_key", F.explode(F.array("first", "last")).alias("leader")).where("leader <> set_key")
-    chosen = (leaders.groupBy("set_key", "leader").count()
+    chosen = (shared.where("leader <> set_key").groupBy("set_key", "leader").count()
               .groupBy("set_key").agg(F.max_by("leader", F.struct("count", "leader")).alias("b")))
     met = (tokens.join(chosen, "set_key").select("token", F.col("set_key").alias("a"), "n", "b")
            .join(tokens.select("token", F.col("set_key").alias("b"), F.col("n").alias("m")), ["token", "b"]))
