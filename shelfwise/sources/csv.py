@@ -35,11 +35,14 @@ from pyspark.sql.types import (
 )
 
 from shelfwise.functions.text import missing_to_null
-from shelfwise.sources.files import child_dirs, first_file, first_line
+from shelfwise.sources.files import child_dirs, data_files, first_file, first_line
 from shelfwise.schemas import CATALOG_FILE_COLUMNS, OPTIONAL_CATALOG_COLUMNS, RATINGS_FILE_COLUMNS
 
 _INTEGRAL = (LongType, IntegerType, ShortType)
 _WIDE = DecimalType(38, 6)
+# Texts that are numbers: plain ones, and those that also are whole.
+_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+_WHOLE = r"^\s*[+-]?\d+(\.0*)?\s*$"
 
 
 class CsvSchemaError(ValueError):
@@ -53,23 +56,24 @@ def _parse(text: Column, name: str, dtype: DataType) -> Column:
     if isinstance(dtype, _INTEGRAL):
         number = text.try_cast(_WIDE)
         whole = number.try_cast(dtype)
-        bad = text.isNotNull() & (number.isNull() | (number != F.floor(number)) | whole.isNull())
+        bad = text.isNotNull() & (~text.rlike(_WHOLE) | whole.isNull())
         return F.when(bad, F.raise_error(F.concat(F.lit(f"CSV column {name}: not an integer: "), text))) \
             .otherwise(whole)
     if isinstance(dtype, (DoubleType, DecimalType)):
         number = text.try_cast(dtype)
-        bad = text.isNotNull() & number.isNull()
+        bad = text.isNotNull() & (~text.rlike(_NUMBER) | number.isNull())
         return F.when(bad, F.raise_error(F.concat(F.lit(f"CSV column {name}: not a number: "), text))) \
             .otherwise(number)
     return text.cast(dtype)
 
 
 def _inputs(spark: SparkSession, path: str | list[str]) -> list[str]:
-    """Each given path, or its sub-folders (such as ``delivery=N``) when it has any."""
+    """Each given path, or its sub-folders (such as ``delivery=N``) and the files beside them when it has any."""
     paths = [path] if isinstance(path, str) else list(path)
     out = []
     for p in paths:
-        out.extend(child_dirs(spark, p) or [p])
+        folders = child_dirs(spark, p)
+        out.extend(folders + data_files(spark, p) if folders else [p])
     return out
 
 
@@ -80,7 +84,7 @@ def _reader(spark: SparkSession, multi_line: bool):
 
 
 def _header_groups(spark: SparkSession, sources: list[str]) -> dict[tuple[str, ...], list[str]]:
-    """Input folders grouped by the header of their first file (one small read per folder)."""
+    """Input folders grouped by the header of their first file with content (one small read each)."""
     groups: dict[tuple[str, ...], list[str]] = {}
     for source in sources:
         first = first_file(spark, source)

@@ -2,11 +2,13 @@
 
 Used for what Spark's readers and writers do not offer: checking that a
 path exists, listing sub-folders, and creating a small marker or commit file
-that must not already exist.  Nothing here deletes.
+that must not already exist.  Nothing here deletes but a hidden file of its own.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -37,38 +39,52 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
 def create_new_file(spark: SparkSession, path: str, text: str) -> bool:
     """Create ``path`` holding ``text``; False (and nothing written) when it already exists.
 
-    Creation does not overwrite, so of two writers racing for the same path
-    exactly one succeeds, and readers see either no file or the whole text.
+    The text goes to a hidden file first, which is then renamed without
+    overwriting.  So readers see either no file or the whole text, a writer that
+    stops half-way leaves the path free, and of two writers one succeeds.
     """
     fs, hadoop_path = fs_path(spark, path)
     if fs.exists(hadoop_path):
         return False
-    try:
-        stream = fs.create(hadoop_path, False)
-    except Exception as exc:
-        if "already exists" in str(exc).lower() or fs.exists(hadoop_path):
-            return False
-        raise
+    jvm = spark.sparkContext._jvm
+    parent = hadoop_path.getParent()
+    fs.mkdirs(parent)
+    hidden = jvm.org.apache.hadoop.fs.Path(parent, f".{hadoop_path.getName()}.{uuid.uuid4().hex}")
+    stream = fs.create(hidden, False)
     try:
         stream.write(bytearray(text.encode("utf-8")))
     finally:
         stream.close()
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        hadoop_path.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    no_options = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    try:
+        files.rename(fs.makeQualified(hidden), fs.makeQualified(hadoop_path), no_options)
+    except Exception:
+        fs.delete(hidden, False)
+        if fs.exists(hadoop_path):
+            return False
+        raise
     return True
 
 
-def first_file(spark: SparkSession, path: str) -> str | None:
-    """The first data file at ``path`` in name order (the path itself when it is a file).
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The files with content directly at ``path`` in name order (the path itself when it is a file).
 
     Names starting with ``_`` or ``.`` (markers, checksums) are skipped.
     """
     fs, root = fs_path(spark, path)
     if not fs.exists(root):
-        return None
+        return []
     if not fs.getFileStatus(root).isDirectory():
-        return root.toString()
-    names = sorted(st.getPath().toString() for st in fs.listStatus(root)
-                   if st.isFile() and not st.getPath().getName().startswith(("_", ".")))
-    return names[0] if names else None
+        return [root.toString()] if fs.getFileStatus(root).getLen() else []
+    return sorted(st.getPath().toString() for st in fs.listStatus(root)
+                  if st.isFile() and st.getLen() and not st.getPath().getName().startswith(("_", ".")))
+
+
+def first_file(spark: SparkSession, path: str) -> str | None:
+    """The first of the ``data_files`` at ``path``."""
+    return next(iter(data_files(spark, path)), None)
 
 
 def first_line(spark: SparkSession, path: str) -> str | None:

@@ -96,3 +96,21 @@ def test_many_folders_two_headers(spark, work_dir):
         _write(os.path.join(work_dir, f"delivery={d}"), "part-0.csv", f"{header}\n{row}\n")
     rows = sorted(tuple(r) for r in read_ratings_csv(spark, work_dir).collect())
     assert rows == [(100 + d, 10 + d, d, d) for d in range(1, 6)]
+
+
+def test_empty_first_file_and_files_beside_folders_are_read(spark, work_dir):
+    folder = os.path.join(work_dir, "mixed")
+    os.makedirs(os.path.join(folder, "delivery=1"))
+    for name, text in (("delivery=1/a.csv", ""), ("delivery=1/b.csv", "user_id,book_id,rating\n1,2,3\n"),
+                       ("2.csv", "user_id,book_id,rating\n4,5,5\n")):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    assert {tuple(r) for r in read_ratings_csv(spark, folder).collect()} == {(1, 2, 3, 1), (4, 5, 5, 2)}
+
+
+@pytest.mark.parametrize("bad", ["4.0000001", "4.5f", "0x1p3", "Infinity", "4,0"])
+def test_texts_that_only_look_like_numbers_fail(spark, work_dir, bad):
+    with open(os.path.join(work_dir, "1.csv"), "w", encoding="utf-8") as fh:
+        fh.write(f'user_id,book_id,rating\n1,2,"{bad}"\n')
+    with pytest.raises(Exception, match="not an integer"):
+        read_ratings_csv(spark, work_dir).collect()

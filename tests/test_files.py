@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from shelfwise.sources.files import child_dirs, create_new_file, exists, first_file, first_line, qualified
 
 
@@ -28,3 +30,17 @@ def test_listing_and_first_line(spark, work_dir):
     assert first.endswith("part-1.csv") and first_line(spark, first) == "x,y"
     assert first_file(spark, os.path.join(work_dir, "data", "b")) is None
     assert qualified(spark, os.path.join(work_dir, "data")) == qualified(spark, "file:" + os.path.join(work_dir, "data/"))
+
+
+def test_a_stop_while_writing_leaves_the_path_free(spark, work_dir, monkeypatch):
+    path = os.path.join(work_dir, "markers", "0002")
+
+    class Stopped(str):
+        def encode(self, *args):
+            raise KeyboardInterrupt
+
+    with pytest.raises(KeyboardInterrupt):
+        create_new_file(spark, path, Stopped("lost"))
+    assert not exists(spark, path)
+    assert create_new_file(spark, path, "kept")
+    assert spark.read.text(os.path.dirname(path)).first()[0] == "kept"
