@@ -5,7 +5,7 @@ only resets source ids, the effect of a sequence of deliveries can be
 computed with aggregations and per-key windows:
 
 * the rows of the fact after delivery ``d`` are the pairs whose first
-  appearance (stored fact = delivery 0) is at or before ``d``;
+  appearance (the stored fact comes first) is at or before ``d``;
 * a pair's rating before delivery ``d`` is the rating left by the previous
   entry for that pair, so a window over each pair's (at most one per
   delivery) entries yields every change.
@@ -45,7 +45,7 @@ def ratings_load_report(fact: DataFrame, lines: DataFrame) -> DataFrame:
     with_size = per_delivery.withColumn("fact_rows_after",
                                         F.sum(F.coalesce(F.col("_new"), F.lit(0))).over(running))
     return (with_size.where(F.col("rows_read").isNotNull())
-            .select("delivery", "rows_read", "dropped_nulls", "dropped_out_of_range", "rows_staged",
+            .select(F.col("delivery").cast("int").alias("delivery"), "rows_read", "dropped_nulls", "dropped_out_of_range", "rows_staged",
                     F.coalesce(F.col("pairs_merged"), F.lit(0)).cast("long").alias("pairs_merged"),
                     F.col("fact_rows_after").cast("long").alias("fact_rows_after"))
             .orderBy("delivery"))
@@ -53,7 +53,10 @@ def ratings_load_report(fact: DataFrame, lines: DataFrame) -> DataFrame:
 
 def rating_changes_by_delivery(fact: DataFrame, lines: DataFrame) -> DataFrame:
     """Stored ratings each delivery changed: ``delivery, user_id, book_id, old_rating, new_rating``."""
-    history = rating_history(fact, stage_rating_lines(lines))
+    staged = stage_rating_lines(lines)
+    # Only delivered pairs can change; the rest of the fact need not be sorted.
+    touched = fact.join(staged.select(*FACT_KEY).distinct(), list(FACT_KEY), "left_semi")
+    history = rating_history(touched, staged)
     by_pair = Window.partitionBy(*FACT_KEY).orderBy("delivery")
     with_prev = history.withColumn("old_rating", F.lag("rating").over(by_pair))
     return (with_prev.where((F.col("delivery") > STORED) & F.col("old_rating").isNotNull()

@@ -3,8 +3,8 @@
 Ratings: within one delivery the highest rating of a pair wins; across
 deliveries the later delivery wins, even when lower.  Applying a sequence of
 deliveries to a fact is therefore one aggregation: for each pair keep the
-entry with the largest (delivery, rating), where the stored fact counts as
-delivery 0.  That needs a single shuffle by pair, with map-side partial
+entry with the largest (delivery, rating), where the stored fact comes before
+every delivery.  That needs a single shuffle by pair, with map-side partial
 aggregation that collapses repeated lines and hot pairs before they move.
 
 Books: only ``source_book_id`` of a known book changes (a NULL overwrites);
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.schemas import DIM_BOOK_COLUMNS, FACT_KEY
 
-STORED = 0
+# The stored fact as a delivery number: below every 32-bit integer.
+STORED = -(1 << 31) - 1
 
 
 def dedupe_max(df: DataFrame, keys=FACT_KEY, value: str = "rating") -> DataFrame:
@@ -54,14 +55,14 @@ def apply_rating_deliveries(fact: DataFrame, staged: DataFrame, value: str = "ra
     """The fact after applying staged deliveries in ascending order.
 
     ``staged`` holds valid lines with ``delivery, user_id, book_id, rating``;
-    delivery numbers must be positive.  Equal to deduplicating each delivery
+    any delivery number will do.  Equal to deduplicating each delivery
     to its highest rating per pair and upserting the deliveries one by one.
     The (delivery, rating) pair is packed into one long so that the merge is
     a plain ``max`` hash aggregation with map-side partial aggregation.
 
     With ``track``, extra columns describe each pair's history for reports:
     ``_stored`` tells whether the pair was in the fact, ``_first`` is the
-    first delivery holding the pair (0 for the stored fact) and ``_in_<d>``
+    first delivery holding the pair (``STORED`` for the stored fact) and ``_in_<d>``
     tells whether delivery ``d`` touched it.
     """
     entries = (fact.select(F.lit(STORED).alias("_delivery"), *FACT_KEY, F.col(value).alias("_value"))
@@ -104,7 +105,7 @@ def merge_rating_deliveries(fact: DataFrame, staged: DataFrame, track: list[int]
 
 
 def rating_history(fact: DataFrame, staged: DataFrame) -> DataFrame:
-    """Per (pair, delivery): the rating that delivery leaves for the pair (stored fact as delivery 0)."""
+    """Per (pair, delivery): the rating that delivery leaves for the pair (stored fact as ``STORED``)."""
     per_delivery = staged.groupBy("delivery", *FACT_KEY).agg(F.max("rating").alias("rating"))
     return (fact.select(F.lit(STORED).alias("delivery"), *FACT_KEY, "rating")
             .unionByName(per_delivery.select("delivery", *FACT_KEY, "rating")))

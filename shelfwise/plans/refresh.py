@@ -1,7 +1,7 @@
 """Refresh every dashboard dataset and sanity count in one run.
 
-The fact is reduced once per book (count, sum and count per star) and once
-per user; every chart table is derived from those two aggregates, which are
+The fact is reduced once per book, once per user and once per rating value;
+the other chart tables are derived from the first two aggregates, which are
 written first so that later steps read small tables instead of rescanning
 the fact.  Each dataset is written to ``<out>/<name>`` and the run returns
 one row per dataset with its row count.
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.exact import half_up_div, scaled_to_decimal
-from shelfwise.operators.dashboard import book_labels
+from shelfwise.operators.dashboard import book_labels, dashboard_rating_distribution
 from shelfwise.session import new_work_dir
 from shelfwise.sources.tables import dim_books, fact_ratings
 
@@ -26,9 +26,7 @@ def refresh_dashboard(spark: SparkSession, fact: DataFrame, books: DataFrame, ou
     (fact.groupBy("book_id").agg(
         F.count(F.lit(1)).alias("ratings_count"),
         F.sum(F.col("rating").cast("long")).alias("rating_sum"),
-        F.count("rating").alias("rated"),
-        F.count_if(F.col("rating").isNull()).alias("null_ratings"),
-        *[F.count_if(F.col("rating") == s).alias(f"stars_{s}") for s in range(1, 6)])
+        F.count("rating").alias("rated"))
      .write.parquet(stats_path))
     users_path = f"{out}/_user_stats"
     (fact.groupBy("user_id").agg(F.count(F.lit(1)).alias("ratings_given"),
@@ -49,13 +47,6 @@ def refresh_dashboard(spark: SparkSession, fact: DataFrame, books: DataFrame, ou
     labels = book_labels(top_books)
     all_labels = book_labels(rated).select("book_id", "ratings_count", "avg_rating", "label",
                                            "label_wrapped", "value_label")
-    stars = per_book.agg(*[F.sum(f"stars_{s}").alias(str(s)) for s in range(1, 6)],
-                         F.sum("null_ratings").alias("other"))
-    distribution = (stars.select(F.inline(F.array(*[
-        F.struct(F.lit(s).cast("smallint").alias("rating"), F.col(str(s)).cast("long").alias("ratings_count"))
-        for s in range(1, 6)])))
-        .where(F.col("ratings_count") > 0)
-        .withColumn("label", F.col("rating").cast("string")))
     top_users = (per_user.select(
         "user_id", "ratings_given",
         scaled_to_decimal(half_up_div(F.col("rating_sum") * 100, F.col("rated")), 2, 4).alias("avg_rating_given"))
@@ -64,7 +55,7 @@ def refresh_dashboard(spark: SparkSession, fact: DataFrame, books: DataFrame, ou
     counts = (books.agg(F.count(F.lit(1)).alias("count")).select(F.lit("books").alias("t"), "count")
               .unionByName(per_book.agg(F.sum("ratings_count").cast("long").alias("count"))
                            .select(F.lit("fact_rating").alias("t"), F.coalesce("count", F.lit(0)).alias("count"))))
-    datasets = {"top_books": labels, "book_labels": all_labels, "rating_distribution": distribution,
+    datasets = {"top_books": labels, "book_labels": all_labels, "rating_distribution": dashboard_rating_distribution(fact),
                 "top_users": top_users, "table_counts": counts}
     summary = []
     for name, df in datasets.items():

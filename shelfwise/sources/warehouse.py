@@ -25,6 +25,7 @@ also be queried with SQL.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 
@@ -121,7 +122,7 @@ class Warehouse:
             raise LookupError(f"table {table} has no published snapshot; call create() first")
         head = log[-1]
         if head.get("buckets"):
-            name = self._snapshot_table(table, head["version"])
+            name = self._snapshot_table(table, head["path"])
             self._declare_bucketed(name, table, head["path"], head["buckets"])
             return self.spark.table(name)
         return self.spark.read.schema(PUBLISHED_TABLES[table]).parquet(head["path"])
@@ -131,8 +132,9 @@ class Warehouse:
         log = self.commits(table)
         return bool(log and log[-1].get("buckets"))
 
-    def _snapshot_table(self, table: str, version: int) -> str:
-        return f"{self.namespace}.{table}_v{version:06d}"
+    def _snapshot_table(self, table: str, path: str) -> str:
+        """Catalog name of a bucketed snapshot; every attempt has its own folder and so its own name."""
+        return f"{self.namespace}.{table}_{hashlib.md5(path.encode()).hexdigest()[:16]}"
 
     def _declare_bucketed(self, name: str, table: str, path: str, buckets: int) -> None:
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in PUBLISHED_TABLES[table].fields)
@@ -296,7 +298,7 @@ class Warehouse:
 
         out = source.observe(observation, *observed).select(*columns)
         if buckets:
-            name = self._snapshot_table(table, version)
+            name = self._snapshot_table(table, path)
             (out.write.mode("errorifexists").bucketBy(int(buckets), *key).option("path", path)
              .saveAsTable(name))
             written = self.spark.table(name)

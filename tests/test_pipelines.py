@@ -144,3 +144,23 @@ def test_bucketed_snapshots_same_fact_and_no_fact_shuffle(spark, work_dir, sf000
     scan = [line for line in plan.splitlines() if "FileScan" in line and "Bucketed: true" in line]
     assert scan, plan
     assert plan.count("Exchange hashpartitioning") == 1, plan
+
+
+def test_bucketed_load_restarts_after_a_refused_or_interrupted_publish(spark, work_dir, sf0001, uninterrupted, monkeypatch):
+    wh = Warehouse(spark, work_dir, namespace="dwh_law_restart", fact_buckets=8,
+                   seeds={"books": table_path(sf0001, "dim_books"),
+                          "fact_rating": table_path(sf0001, "fact_ratings")})
+    wh.create()
+    broken = wh.current("fact_rating").unionByName(wh.current("fact_rating").limit(1))
+    with pytest.raises(ConstraintViolation):
+        wh.publish("fact_rating", broken, [99], key=("user_id", "book_id"))
+    lines = rating_deliveries(spark, sf0001)
+
+    def stop(*args):
+        raise _Stop()
+
+    with monkeypatch.context() as patch:
+        patch.setattr(wh, "_append_commit", stop)
+        with pytest.raises(_Stop):
+            load_ratings(wh, lines)
+    assert _sorted(load_ratings(wh, lines).fact) == uninterrupted[0]
