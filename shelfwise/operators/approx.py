@@ -19,7 +19,8 @@ from shelfwise.operators.cleaning import is_valid_rating_line
 # errors); the per-book counts use 2^12 registers (about 1.6%), small enough
 # to keep one sketch per book cheap.
 GLOBAL_DISTINCT_RSD = 0.0075
-PER_GROUP_DISTINCT_RSD = 0.02
+# Sketches of 2^12 registers; a book with few raters has one of a few bytes.
+PER_GROUP_SKETCH_BITS = 12
 
 BOOK_MEAN_QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
 # percentile_approx accuracy: rank error at most 1/accuracy of the rows.
@@ -33,11 +34,11 @@ def approx_distinct_users(lines: DataFrame, rsd: float = GLOBAL_DISTINCT_RSD) ->
     return lines.agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_users"))
 
 
-def approx_distinct_raters_per_book(lines: DataFrame, rsd: float = PER_GROUP_DISTINCT_RSD) -> DataFrame:
+def approx_distinct_raters_per_book(lines: DataFrame, sketch_bits: int = PER_GROUP_SKETCH_BITS) -> DataFrame:
     """Per book id: estimated distinct users over lines with both ids present."""
     present = lines.where(F.col("user_id").isNotNull() & F.col("book_id").isNotNull())
-    return present.groupBy("book_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_users"))
+    sketch = F.hll_sketch_agg("user_id", sketch_bits)
+    return present.groupBy("book_id").agg(F.hll_sketch_estimate(sketch).cast("double").alias("approx_users"))
 
 
 def approx_book_mean_quantiles(fact: DataFrame, quantiles=BOOK_MEAN_QUANTILES,
