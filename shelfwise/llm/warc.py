@@ -14,7 +14,6 @@ line of a record to stand nowhere else, so the writer ends a chunk inside every
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
