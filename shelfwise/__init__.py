@@ -9,7 +9,7 @@ same code runs on a laptop and on a cluster.
 Subpackages:
 
 * ``functions``  column expressions: exact rounding, text clean-up, labels.
-* ``sources``    table, CSV and JDBC readers and writers; the warehouse layout.
+* ``sources``    table and CSV readers; the warehouse layout.
 * ``operators``  transformations: cleaning, merges, checks and reports.
 * ``plans``      load pipelines and the named jobs that read whole tables.
 * ``streaming``  Structured Streaming ingestion of rating deliveries.
