@@ -126,17 +126,12 @@ HAVING book_id IS NULL OR COUNT(*) >= 2
 def upsert_book_source_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged catalogue delivery 2 merged into the dimension (only source ids change).
 
-    When the delivery has a NULL or repeated ``book_id`` the merge is refused
-    and the result is empty.
+    Raises ``ConstraintViolation`` when the delivery has a NULL or repeated ``book_id``.
     """
     lines = book_deliveries(spark, tables_dir).where(F.col("delivery") == UPSERT_DELIVERY)
     staged = cleaning.stage_catalog_lines(lines, keep_origin=False)
-    target = dim_books(spark, tables_dir)
-    try:
-        constraints.enforce(constraints.book_violations(staged), "books_stg")
-    except constraints.ConstraintViolation:
-        return spark.createDataFrame([], target.schema)
-    return merge.upsert_columns(target, staged)
+    constraints.enforce(constraints.book_violations(staged), "books_stg")
+    return merge.upsert_columns(dim_books(spark, tables_dir), staged)
 
 
 def _upsert_book_source_ids_sql() -> str:

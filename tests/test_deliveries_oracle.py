@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from shelfwise.operators.constraints import ConstraintViolation
 from shelfwise.plans import deliveries as jobs
 from tests.oracle import compare, duck
 
@@ -28,6 +29,15 @@ def test_delivery_job_sf001(spark, sf001, job, sql):
     compare(job(spark, sf001), duck(sf001), sql)
 
 
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+# The odd copy's second delivery has a NULL book_id, which the merge refuses.
+ODD_CASES = [case for case in CASES if case[0] is not jobs.upsert_book_source_ids]
+
+
+@pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
 def test_delivery_job_odd(spark, odd_dir, job, sql):
     compare(job(spark, odd_dir), duck(odd_dir), sql)
+
+
+def test_merge_of_an_unusable_delivery_fails(spark, odd_dir):
+    with pytest.raises(ConstraintViolation):
+        jobs.upsert_book_source_ids(spark, odd_dir)
