@@ -7,6 +7,7 @@ as the first snapshots, then runs the load on the whole delivery tables.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,9 @@ from shelfwise.plans.deliveries import staged_catalog_select
 from shelfwise.plans.ratings_load import load_ratings
 from shelfwise.session import new_work_dir
 from shelfwise.sources.tables import book_deliveries, dim_books, rating_deliveries, table_path
-from shelfwise.sources.warehouse import Warehouse
+from shelfwise.sources.warehouse import PUBLISHED_TABLES, Warehouse
+
+log = logging.getLogger(__name__)
 
 
 def new_warehouse(spark: SparkSession, tables_dir: str, purpose: str) -> Warehouse:
@@ -37,8 +40,17 @@ def new_warehouse(spark: SparkSession, tables_dir: str, purpose: str) -> Warehou
 
 
 def create_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Create the namespace, staging tables, dimension and fact; list what exists."""
-    return new_warehouse(spark, tables_dir, "warehouse").create()
+    """Create the namespace, staging tables, dimension and fact; list what exists, published tables with their rows."""
+    warehouse = new_warehouse(spark, tables_dir, "warehouse")
+    tables = warehouse.create()
+    rows = spark.createDataFrame([(name, warehouse.current_rows(name)) for name in PUBLISHED_TABLES], "table string, rows long")
+    return tables.join(rows, "table", "left")
+
+
+def _log_report(report: DataFrame) -> None:
+    """Log the counts of each delivery, one line per delivery."""
+    for row in report.collect():
+        log.info("loaded %s", row.asDict())
 
 
 def load_ratings_full(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,7 +60,9 @@ def load_ratings_full(spark: SparkSession, tables_dir: str) -> DataFrame:
     staged, counted and recorded on its own), so the fact is rewritten once.
     """
     warehouse = new_warehouse(spark, tables_dir, "ratings-load")
-    return load_ratings(warehouse, rating_deliveries(spark, tables_dir), deliveries_per_commit=None).fact
+    load = load_ratings(warehouse, rating_deliveries(spark, tables_dir), deliveries_per_commit=None)
+    _log_report(load.report)
+    return load.fact
 
 
 def load_books_full(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,7 +72,11 @@ def load_books_full(spark: SparkSession, tables_dir: str) -> DataFrame:
     that delivery and any later ones are not applied.
     """
     warehouse = new_warehouse(spark, tables_dir, "books-load")
-    return load_books(warehouse, book_deliveries(spark, tables_dir), raise_on_reject=False).dimension
+    load = load_books(warehouse, book_deliveries(spark, tables_dir), raise_on_reject=False)
+    _log_report(load.report)
+    if load.rejected is not None:
+        log.warning("%s", load.rejected)
+    return load.dimension
 
 
 def catalog_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:

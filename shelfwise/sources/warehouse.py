@@ -258,9 +258,9 @@ class Warehouse:
         The write observes, in the same pass: rows with a NULL in ``not_null``
         columns, rows failing each ``checks`` predicate, and any extra
         ``metrics`` (aggregates over the rows, which may use columns of ``df``
-        outside the table).  Key values on more than one row are counted too:
-        for a bucketed snapshot by grouping the written files on their bucket
-        keys (no shuffle), otherwise by grouping the rows on the way out.
+        outside the table).  Key values on more than one row are then counted
+        from the written files, reading only the key; a bucketed snapshot needs
+        no shuffle for that.
         Only when every violation count is zero is the snapshot committed;
         otherwise ``ConstraintViolation`` is raised and the previous snapshot
         stays current.
@@ -276,39 +276,25 @@ class Warehouse:
         path = self._new_snapshot_path(table, version)
         observation = Observation(f"publish_{table}_{version}_{uuid.uuid4().hex[:6]}")
 
-        if buckets:
-            rows_col = F.lit(1)
-            source = df
-        else:
-            others = [c for c in columns if c not in key]
-            extra = [c for c in df.columns if c not in columns]
-            source = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"),
-                                          *[F.first(c).alias(c) for c in others],
-                                          *[F.max(c).alias(c) for c in extra])
-            rows_col = F.col("_rows")
-        observed = [F.sum(rows_col).alias("rows")]
+        observed = [F.count(F.lit(1)).alias("rows")]
         for c in not_null:
-            observed.append(F.coalesce(F.sum(F.when(F.col(c).isNull(), rows_col)), F.lit(0)).alias(f"{c}_not_null"))
+            observed.append(F.count_if(F.col(c).isNull()).alias(f"{c}_not_null"))
         for name, pred in checks.items():
             observed.append(F.count_if(~pred).alias(name))
-        if not buckets:
-            observed.append(F.count_if(key_present & (F.col("_rows") > 1)).alias(unique_name))
         for name, expr in (metrics or {}).items():
             observed.append(expr.alias(name))
 
-        out = source.observe(observation, *observed).select(*columns)
+        out = df.observe(observation, *observed).select(*columns)
         if buckets:
             name = self._snapshot_table(table, path)
             (out.write.mode("errorifexists").bucketBy(int(buckets), *key).option("path", path)
              .saveAsTable(name))
             written = self.spark.table(name)
-            repeated = (written.where(key_present).groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
-                        .where(F.col("_n") > 1).count())
         else:
             out.write.mode("errorifexists").parquet(path)
+            written = self.spark.read.schema(PUBLISHED_TABLES[table]).parquet(path)
         seen = {k: int(v or 0) for k, v in observation.get.items()}
-        if buckets:
-            seen[unique_name] = int(repeated)
+        seen[unique_name] = written.where(key_present).groupBy(*key).count().where("count > 1").count()
         rules = [f"{c}_not_null" for c in not_null] + list(checks) + [unique_name]
         violations = {r: seen[r] for r in rules}
         if any(violations.values()):
