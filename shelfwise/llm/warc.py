@@ -94,7 +94,9 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, date: st
         _field("WARC-Segment-Origin-ID", F.when(~first, F.col("id"))),
         _field("WARC-Segment-Total-Length", F.when(split & (F.col("place") + 1 == F.col("n")), F.col("total"))),
         _field("Content-Length", F.octet_length("block")))
-    parts.select(F.concat(header, F.lit("\r\n"), "block").alias("value")).write.text(folder, compression="gzip", lineSep=END)
+    # Pages are compressed fast rather than tightly: at the usual level this costs more than all the rest.
+    parts.select(F.concat(header, F.lit("\r\n"), "block").alias("value")).write.option(
+        "zlib.compress.level", "BEST_SPEED").text(folder, compression="gzip", lineSep=END)
 
 
 def _unchunked(body: bytes | None) -> bytes | None:
