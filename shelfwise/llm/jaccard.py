@@ -29,6 +29,8 @@ from shelfwise.session import new_work_dir
 SHINGLE_WORDS = 5
 COMMON_DOCUMENTS = 3
 MOST_COMMON = 200_000
+# Lists of ids up to this long, some 100 MB, travel to the texts; beyond it the texts are shuffled.
+MOST_SENT = 4_000_000
 
 
 def _saved(frame: DataFrame, folder: str) -> DataFrame:
@@ -135,8 +137,8 @@ def leading_shingles(documents: DataFrame, common: tuple[np.ndarray, np.ndarray]
 def _sets_of(documents: DataFrame, owners: DataFrame, pairs: DataFrame, folder: str) -> DataFrame:
     """``set_key, shingles`` of the sets in ``pairs``, read again from the text of one document each.
 
-    The list of these documents is written first, so Spark knows its size and
-    can choose a join that leaves the texts where they are.
+    The list of these documents is written and counted first.  Up to ``MOST_SENT``
+    of them are sent to where the texts are, so that no text has to move.
     """
     @F.arrow_udf("binary")
     def whole(texts: pa.Array) -> pa.Array:
@@ -144,6 +146,8 @@ def _sets_of(documents: DataFrame, owners: DataFrame, pairs: DataFrame, folder:
 
     keys = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
     wanted = _saved(owners.join(keys, "set_key"), folder)
+    if wanted.count() <= MOST_SENT:
+        wanted = F.broadcast(wanted)
     return _saved(documents.join(wanted, "doc_id").select("set_key", whole("text").alias("shingles")), folder)
 
 
