@@ -182,6 +182,20 @@ def _hopeful(met: DataFrame) -> DataFrame:
     return alike.groupBy("a", "b", "n", "m").count().where(most >= F.ceil(3 * (n + m) / 7)).select("a", "b")
 
 
+def _qualifying(met: DataFrame, key: str) -> DataFrame:
+    """The ``key, other`` between which a link is possible; ``met`` has a row for each leading token they share.
+
+    Sets of ``least`` to ``most`` shingles face a group with ``other_least`` to
+    ``other_most``.  Two sets share no more leading tokens than their groups do, and
+    for a link sets of n and m <= n shingles need at least 3 m / 7 - 9 n / 28 + 1 / 4.
+    """
+    alike = met.where("4 * most >= 3 * other_least and 4 * other_most >= 3 * least")
+    bounds = alike.groupBy(key, "other").agg(
+        F.count(F.lit(1)).alias("shared"), F.min("least").alias("least"), F.max("most").alias("most"),
+        F.min("other_least").alias("other_least"), F.max("other_most").alias("other_most"))
+    return bounds.where("28 * shared >= least(12 * other_least - 9 * most, 12 * least - 9 * other_most) + 7").select(key, "other")
+
+
 def similar_documents(documents: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every document (``doc_id``, ``text``).
 
@@ -218,13 +232,15 @@ def similar_documents(documents: DataFrame) -> DataFrame:
         groups.withColumnRenamed("id", "set_key"), "set_key", "left")
         .withColumn("group", F.coalesce("root", "set_key")).drop("root"), folder)
     matrix = grouped.groupBy("token", "group").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    meeting = matrix.alias("x").join(matrix.alias("y"), "token").where(
-        (F.col("x.group") < F.col("y.group")) & (4 * F.col("x.most") >= 3 * F.col("y.least"))
-        & (4 * F.col("y.most") >= 3 * F.col("x.least"))).select(
-            "token", F.col("x.group").alias("group"), F.col("y.group").alias("other"))
-    opened = grouped.join(meeting, ["token", "group"]).select("token", "other", F.col("set_key").alias("a"), "n")
+    other = matrix.select("token", F.col("group").alias("other"), F.col("least").alias("other_least"), F.col("most").alias("other_most"))
+    meeting = _saved(_qualifying(matrix.join(other, "token").where("group < other"), "group"), folder)
+
+    # Of two groups that meet, each member of one is a query that opens the other only if their union allows a link.
+    queries = grouped.select("token", "group", F.col("set_key").alias("a"), "n")
+    asked = queries.join(meeting, "group").withColumn("least", F.col("n")).withColumn("most", F.col("n"))
+    opened = _saved(_qualifying(asked.join(other, ["token", "other"]), "a"), folder)
     members = grouped.select("token", F.col("group").alias("other"), F.col("set_key").alias("b"), F.col("n").alias("m"))
-    met = opened.join(members, ["token", "other"])
+    met = queries.drop("group").join(opened, "a").join(members, ["token", "other"])
     pairs = _saved(_hopeful(met), folder)
     links = near.unionByName(similar_pairs(pairs, _sets_of(documents, owners, pairs, folder)))
 
