@@ -1,13 +1,17 @@
 """Find passages of test sets in training text, also edited ones.
 
-Short word n-grams of the test items are counted in the corpus.  From every few
-neighbouring n-grams of an item the rarest becomes a seed.  Where a seed occurs in
-a document, the words around it are aligned with the item by the Smith-Waterman
-algorithm, and the share of the item that the alignment recovers is the score.
+Pairs of neighbouring words of the test items are counted in the corpus.  An
+alignment that is good enough matches so many pairs of its item that some of them
+can be left out: the commonest.  The others become seeds, and none of them can be
+missing from every good alignment.  Where a seed occurs in a document, the words
+around it are aligned with the item by the Smith-Waterman algorithm, and the share
+of the item that the alignment recovers is the score.
 """
 
 from __future__ import annotations
 
+import math
+from bisect import bisect
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,8 +22,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.words import joined, pieces, text_bytes, word_hashes, word_spans
 
-SEED_WORDS = 3
-SPACING = 4
+SEED_WORDS = 2
+LEAST_WORDS = 3
 MIN_SCORE = 0.5
 BLOCK_BYTES = 16 << 20
 
@@ -28,13 +32,18 @@ LEAKS = "array<struct<item_id:bigint,score:double,start:bigint,end:bigint>>"
 
 @dataclass
 class SeedIndex:
-    """Seeds in sorted order with the item and the word of the item where each begins."""
+    """Seeds in sorted order with the item and the word of the item where each begins.
+
+    ``least`` is the alignment score, in words, that proves a copy of each item.
+    """
 
     seeds: np.ndarray
     items: np.ndarray
     places: np.ndarray
     item_ids: list[int | None]
     item_words: list[np.ndarray]
+    item_pairs: list[np.ndarray]
+    least: list[int]
 
 
 def _hashed(texts: pa.Array) -> tuple[np.ndarray, ...]:
@@ -72,26 +81,37 @@ def count_ngrams(documents: DataFrame, wanted: np.ndarray) -> np.ndarray:
     return counts
 
 
-def build_index(documents: DataFrame, item_ids: list[int | None], texts: list[str | None]) -> SeedIndex:
-    """Seeds of the given items: the rarest n-gram, in ``documents``, of every ``SPACING`` neighbouring ones.
+def least_score(length: int, min_score: float) -> int:
+    """The fewest words that an alignment must recover of an item of ``length`` words."""
+    return max(math.ceil(min_score * length - 1e-9), LEAST_WORDS)
+
 
-    Any run of ``SPACING + SEED_WORDS - 1`` words of an item therefore holds a seed.
+def build_index(documents: DataFrame, item_ids: list[int | None], texts: list[str | None],
+                min_score: float = MIN_SCORE) -> SeedIndex:
+    """Seeds of the given items: their pairs of words without the commonest in ``documents``.
+
+    Matches of an alignment are cut into runs by edits, each of which costs a word, so
+    a score of ``s`` has at least ``s - 1`` matched pairs.  Leaving out ``s - 2`` pairs
+    of the item therefore leaves a seed in every such alignment.
     """
     words = _item_words(texts)
     grams = [joined(w, SEED_WORDS) for w in words]
+    least = [least_score(len(w), min_score) for w in words]
     wanted = np.unique(np.concatenate(grams)) if grams else np.zeros(0, np.uint64)
     counts = count_ngrams(documents, wanted)
-    seeds, items, places = [], [], []
-    for i, own in enumerate(grams):
-        often = counts[np.searchsorted(wanted, own)]
-        chosen = {lo + int(np.argmin(often[lo:lo + SPACING])) for lo in range(max(len(own) - SPACING + 1, min(len(own), 1)))}
-        for place in sorted(chosen):
-            seeds.append(own[place])
-            items.append(i)
-            places.append(place)
-    order = np.argsort(np.array(seeds, np.uint64), kind="stable")
-    return SeedIndex(np.array(seeds, np.uint64)[order], np.array(items, np.int64)[order],
-                     np.array(places, np.int64)[order], item_ids, words)
+    places = [np.argsort(counts[np.searchsorted(wanted, own)], kind="stable")[:max(len(own) - s + 2, 0)]
+              for own, s in zip(grams, least)]
+    seeds = np.concatenate([own[at] for own, at in zip(grams, places)] or [np.zeros(0, np.uint64)])
+    items = np.repeat(np.arange(len(words)), [len(at) for at in places])
+    order = np.argsort(seeds, kind="stable")
+    return SeedIndex(seeds[order], items[order], np.concatenate(places or [np.zeros(0, np.int64)])[order], item_ids, words,
+                     [np.unique(own) for own in grams], least)
+
+
+def _grouped(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct ``keys``, which are in order, and the ``values`` of each."""
+    edges = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[edges], np.split(values, edges[1:])
 
 
 def _best_end(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
@@ -112,41 +132,49 @@ def _best_end(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
     return best, item_end, text_end
 
 
-def align(item: np.ndarray, text: np.ndarray) -> tuple[float, int, int]:
-    """Share of the item recovered by the best Smith-Waterman alignment, and the words of ``text`` it spans."""
+def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
+    """Words of the item recovered by the best Smith-Waterman alignment, and the words of ``text`` it spans."""
     best, item_end, text_end = _best_end(item, text)
     if not best:
-        return 0.0, 0, 0
+        return 0, 0, 0
     _, _, length = _best_end(item[:item_end][::-1], text[:text_end][::-1])
-    return best / len(item), text_end - length, text_end
+    return best, text_end - length, text_end
 
 
-def _document_leaks(words: np.ndarray, at: np.ndarray, index: SeedIndex, rows: np.ndarray, min_score: float) -> list[tuple]:
-    """Aligned passages of one document: item, score, first word and end; ``at`` has the words where seeds begin."""
-    leaks = []
-    items, diagonals = index.items[rows], at - index.places[rows]
-    for i in np.unique(items):
-        item = index.item_words[i]
-        slack = max(4, len(item) // 2)
-        reached = None
-        for diagonal in np.unique(diagonals[items == i]):
-            if reached is not None and diagonal <= reached:
-                continue
-            reached = diagonal + slack
-            low = max(0, diagonal - slack)
-            score, start, end = align(item, words[low:diagonal + len(item) + 2 * slack])
-            start, end = start + low, end + low
-            if score < min_score:
-                continue
-            if leaks and leaks[-1][0] == i and start < leaks[-1][3]:
-                if score > leaks[-1][1]:
-                    leaks[-1] = (i, score, start, end)
-            else:
-                leaks.append((i, score, start, end))
-    return leaks
-
-
-def leaks_in(text: str | Column, index: SeedIndex, min_score: float = MIN_SCORE) -> Column:
+def _item_leaks(words: np.ndarray, pairs: np.ndarray, diagonals: np.ndarray, index: SeedIndex, i: int) -> list[tuple]:
+    """Passages of one document that copy item ``i``: first word, end and score in words.
+
+    ``diagonals`` has, in order, the words where the item would begin for each seed found.
+    """
+    item, least = index.item_words[i], index.least[i]
+    # An alignment that reaches ``least`` can't add or leave out more words than this.
+    slack = len(item) - least
+    found, reached = [], None
+    for diagonal in diagonals:
+        if reached is not None and diagonal <= reached:
+            continue
+        reached = diagonal + slack
+        low, high = max(0, diagonal - slack), min(len(words), reached + len(item) + slack)
+        own, near = index.item_pairs[i], pairs[low:high - 1]
+        if np.count_nonzero(own[np.minimum(np.searchsorted(own, near), len(own) - 1)] == near) < least - 1:
+            continue
+        stretches = [(low, high)]
+        while stretches:
+            low, high = stretches.pop()
+            score, start, end = align(item, words[low:high])
+            if score >= least:
+                found.append((score, low + start, low + end))
+                stretches += [(low, low + start), (low + end, high)]
+    # Windows overlap: of passages that do, the best stays.
+    kept: list[tuple] = []
+    for score, start, end in sorted(found, key=lambda f: (-f[0], f[1])):
+        place = bisect(kept, (start, end, score))
+        if (not place or kept[place - 1][1] <= start) and (place == len(kept) or end <= kept[place][0]):
+            kept.insert(place, (start, end, score))
+    return kept
+
+
+def leaks_in(text: str | Column, index: SeedIndex) -> Column:
     """The passages of a text that copy an item: ``item_id``, ``score``, ``start`` and ``end`` in code points."""
     @F.arrow_udf(LEAKS)
     def find(texts: pa.Array) -> pa.Array:
@@ -156,19 +184,22 @@ def leaks_in(text: str | Column, index: SeedIndex, min_score: float = MIN_SCORE)
             runs = joined(hashes, SEED_WORDS)
             low = np.searchsorted(index.seeds, runs)
             hits = np.flatnonzero(index.seeds[np.minimum(low, len(index.seeds) - 1)] == runs) if len(index.seeds) else low[:0]
-            found: list[list[dict]] = [[] for _ in range(len(piece))]
             owners = np.searchsorted(first, hits, side="right") - 1
-            for owner in np.unique(owners):
-                own = hits[(owners == owner) & (hits + SEED_WORDS <= first[owner + 1])]
-                spans = [np.arange(low[h], np.searchsorted(index.seeds, runs[h], side="right")) for h in own]
-                if not spans:
-                    continue
-                at = np.repeat(own - first[owner], [len(s) for s in spans])
-                words = hashes[first[owner]:first[owner + 1]]
-                for item, score, start, end in _document_leaks(words, at, index, np.concatenate(spans), min_score):
-                    places = starts[first[owner] + start], ends[first[owner] + end - 1]
-                    start, end = (int(np.count_nonzero((data[bounds[owner]:p] & 0xC0) != 0x80)) for p in places)
-                    found[owner].append({"item_id": index.item_ids[item], "score": score, "start": start, "end": end})
+            inside = hits + SEED_WORDS <= first[owners + 1]
+            hits, owners = hits[inside], owners[inside]
+            found: list[list[dict]] = [[] for _ in range(len(piece))]
+            for owner, own in zip(*_grouped(owners, hits)):
+                words, pairs = hashes[first[owner]:first[owner + 1]], runs[first[owner]:first[owner + 1] - 1]
+                n = np.searchsorted(index.seeds, runs[own], side="right") - low[own]
+                rows = np.repeat(low[own] - np.cumsum(n) + n, n) + np.arange(n.sum())
+                diagonals = np.repeat(own - first[owner], n) - index.places[rows]
+                order = np.lexsort((diagonals, index.items[rows]))
+                for item, own_diagonals in zip(*_grouped(index.items[rows][order], diagonals[order])):
+                    for start, end, score in _item_leaks(words, pairs, own_diagonals, index, item):
+                        places = starts[first[owner] + start], ends[first[owner] + end - 1]
+                        start, end = (int(np.count_nonzero((data[bounds[owner]:p] & 0xC0) != 0x80)) for p in places)
+                        found[owner].append({"item_id": index.item_ids[item], "score": score / len(index.item_words[item]),
+                                             "start": start, "end": end})
             out.extend(found)
         return pa.array(out, pa.list_(pa.struct([("item_id", pa.int64()), ("score", pa.float64()),
                                                  ("start", pa.int64()), ("end", pa.int64())])))
@@ -181,7 +212,7 @@ def leaks_from(documents: DataFrame, benchmark: DataFrame, min_score: float = MI
 
     The items travel to every task.  They are taken in blocks of at most about
     ``BLOCK_BYTES`` of text, with one pass over the documents for each, so a
-    benchmark of any size fits.  Items of fewer than ``SEED_WORDS`` words say
+    benchmark of any size fits.  Items of fewer than ``LEAST_WORDS`` words say
     too little to prove a leak and are left out, as are NULL texts; a NULL
     document has no leaks.
     """
@@ -191,8 +222,8 @@ def leaks_from(documents: DataFrame, benchmark: DataFrame, min_score: float = MI
     leaks = []
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
-        index = build_index(documents, [r["item_id"] for r in rows], [r["text"] for r in rows])
-        leaks.append(leaks_in("text", index, min_score))
+        index = build_index(documents, [r["item_id"] for r in rows], [r["text"] for r in rows], min_score)
+        leaks.append(leaks_in("text", index))
     return leaks[0] if blocks == 1 else F.concat(*leaks)
 
 
