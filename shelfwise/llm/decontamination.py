@@ -25,6 +25,8 @@ from shelfwise.llm.words import joined, pieces, text_bytes, word_hashes, word_sp
 SEED_WORDS = 2
 LEAST_WORDS = 3
 MIN_SCORE = 0.5
+# So many words in common prove a copy, however long the item is; texts that copy nothing reach about half of it.
+MIN_WORDS = 13
 BLOCK_BYTES = 16 << 20
 
 LEAKS = "array<struct<item_id:bigint,score:double,start:bigint,end:bigint>>"
@@ -81,13 +83,13 @@ def count_ngrams(documents: DataFrame, wanted: np.ndarray) -> np.ndarray:
     return counts
 
 
-def least_score(length: int, min_score: float) -> int:
+def least_score(length: int, min_score: float, min_words: int) -> int:
     """The fewest words that an alignment must recover of an item of ``length`` words."""
-    return max(math.ceil(min_score * length - 1e-9), LEAST_WORDS)
+    return max(min(math.ceil(min_score * length - 1e-9), min_words), LEAST_WORDS)
 
 
 def build_index(documents: DataFrame, item_ids: list[int | None], texts: list[str | None],
-                min_score: float = MIN_SCORE) -> SeedIndex:
+                min_score: float = MIN_SCORE, min_words: int = MIN_WORDS) -> SeedIndex:
     """Seeds of the given items: their pairs of words without the commonest in ``documents``.
 
     Matches of an alignment are cut into runs by edits, each of which costs a word, so
@@ -96,7 +98,7 @@ def build_index(documents: DataFrame, item_ids: list[int | None], texts: list[st
     """
     words = _item_words(texts)
     grams = [joined(w, SEED_WORDS) for w in words]
-    least = [least_score(len(w), min_score) for w in words]
+    least = [least_score(len(w), min_score, min_words) for w in words]
     wanted = np.unique(np.concatenate(grams)) if grams else np.zeros(0, np.uint64)
     counts = count_ngrams(documents, wanted)
     places = [np.argsort(counts[np.searchsorted(wanted, own)], kind="stable")[:max(len(own) - s + 2, 0)]
@@ -207,9 +209,12 @@ def leaks_in(text: str | Column, index: SeedIndex) -> Column:
     return find(text)
 
 
-def leaks_from(documents: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -> Column:
+def leaks_from(documents: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE, min_words: int = MIN_WORDS) -> Column:
     """A column for ``documents``: the passages of ``text`` that copy an item of ``benchmark`` (``item_id``, ``text``).
 
+    A passage is a copy if its alignment recovers the share ``min_score`` of the item
+    or, of a long item, ``min_words`` words.
+
     The items travel to every task.  They are taken in blocks of at most about
     ``BLOCK_BYTES`` of text, with one pass over the documents for each, so a
     benchmark of any size fits.  Items of fewer than ``LEAST_WORDS`` words say
@@ -222,14 +227,15 @@ def leaks_from(documents: DataFrame, benchmark: DataFrame, min_score: float = MI
     leaks = []
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
-        index = build_index(documents, [r["item_id"] for r in rows], [r["text"] for r in rows], min_score)
+        index = build_index(documents, [r["item_id"] for r in rows], [r["text"] for r in rows], min_score, min_words)
         leaks.append(leaks_in("text", index))
     return leaks[0] if blocks == 1 else F.concat(*leaks)
 
 
-def clean_documents(documents: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+def clean_documents(documents: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE,
+                    min_words: int = MIN_WORDS) -> DataFrame:
     """The documents without a leak, with their columns as they were."""
-    return documents.where(F.size(leaks_from(documents, benchmark, min_score)) == 0)
+    return documents.where(F.size(leaks_from(documents, benchmark, min_score, min_words)) == 0)
 
 
 def benchmark_leaks(spark, sf_dir: str) -> DataFrame:
