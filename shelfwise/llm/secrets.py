@@ -3,7 +3,7 @@
 A long token of letters and digits is either written by people or drawn at random.
 A battery of tests on each token asks for the probability that ordinary text gives
 a token of that length which looks so random: how rarely characters repeat against
-a uniform alphabet (chi-squared), and how often lower case, upper case and digits
+a uniform alphabet of the kinds of characters in it (chi-squared), and how often lower case, upper case and digits
 take turns (runs).  A third test, on serial correlation, turns away counted-up or
 patterned tokens.  Short tokens can't reach small probabilities, so length counts
 by itself.  Over the whole corpus the Benjamini-Hochberg rule then picks the limit
@@ -29,7 +29,10 @@ FORMATS = (
 RANDOM = "random"
 TOKEN = r"[A-Za-z0-9+/_-]{20,}={0,2}"
 LOWER, UPPER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
-ALPHABET = UPPER + LOWER + DIGITS + "+/-_"
+SYMBOLS = "+/-_"
+ALPHABET = UPPER + LOWER + DIGITS + SYMBOLS
+# Kinds of characters besides digits alone and hexadecimal, and how many characters each has.
+ALPHABETS = (("^([a-z]+|[A-Z]+)$", 26.0), ("^([a-z2-7]+|[A-Z2-7]+)$", 32.0), ("^([a-z0-9]+|[A-Z0-9]+)$", 36.0), ("^[A-Za-z]+$", 52.0))
 
 # Ordinary text: chance that two characters of a token are the same, and that
 # neighbours differ in being lower case, upper case or digit.
@@ -66,11 +69,21 @@ def _upper_tail(z: Column) -> Column:
     return F.when(z >= 0, tail).otherwise(1 - tail)
 
 
+def _alphabet_size(body: Column) -> Column:
+    """How many characters a token was drawn from, by the kinds of characters in it."""
+    plain = F.translate(body, SYMBOLS, "")
+    size = F.when(plain.rlike("^[0-9]*$"), 10.0)
+    for pattern, letters in ALPHABETS:
+        size = size.when(plain.rlike(pattern), letters)
+    return F.when(body.rlike("^([0-9a-f]+|[0-9A-F]+)$") & body.rlike("[^0-9]"), 16.0).otherwise(
+        size.otherwise(62.0) + F.when(plain == body, 0.0).otherwise(2.0))
+
+
 def _surprise(token: Column) -> Column:
     """-log10 of the chance that ordinary text looks as random as ``token``; 0 for one that isn't random either."""
     body = F.rtrim(token, F.lit("="))
     n = F.length(body).cast("double")
-    size = F.when(body.rlike("^([0-9a-f]+|[0-9A-F]+)$"), 16.0).when(body.rlike("^[A-Z2-7]+$"), 32.0).otherwise(64.0)
+    size = _alphabet_size(body)
     squares = F.aggregate(F.array(*[F.lit(c) for c in ALPHABET]), F.lit(0.0), lambda total, c: total + F.pow(
         F.length(body) - F.length(F.replace(body, c, F.lit(""))), F.lit(2.0)))
     chi_squared_z = (size * squares / n - n - (size - 1)) / F.sqrt(2 * (size - 1))
@@ -81,6 +94,9 @@ def _surprise(token: Column) -> Column:
     turns = F.length(F.regexp_replace(kinds, r"(.)\1*", "$1")) - 1
     turns_z = (turns - 0.5 - TEXT_TURNS * (n - 1)) / F.sqrt(TEXT_TURNS * (1 - TEXT_TURNS) * (n - 1))
 
+    # Letters of one case take no turns, in text or drawn at random, so only their repeats count.
+    both_z = F.when(turns == 0, repeats_z).otherwise((repeats_z + turns_z) / F.sqrt(F.lit(2.0)))
+
     codes = F.transform(F.split(body, ""), lambda c: F.ascii(c).cast("double"))
     mean = F.aggregate(codes, F.lit(0.0), lambda total, c: total + c) / n
     spread = F.aggregate(codes, F.lit(0.0), lambda total, c: total + c * c) / n - mean * mean
@@ -89,7 +105,7 @@ def _surprise(token: Column) -> Column:
     serial_z = F.when(spread > 0, F.abs(products / (n * spread)) * F.sqrt(n)).otherwise(99.0)
 
     random = (chi_squared_z < RANDOM_LEVEL_Z) & (serial_z < RANDOM_LEVEL_Z)
-    return F.when(random, -F.log10(_upper_tail((repeats_z + turns_z) / F.sqrt(F.lit(2.0))) + 1e-99)).otherwise(0.0)
+    return F.when(random, -F.log10(_upper_tail(both_z) + 1e-99)).otherwise(0.0)
 
 
 def with_spans(documents: DataFrame) -> DataFrame:
