@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import zstandard
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +19,9 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 _NO_LETTERS = re.compile(r"[\W\d_]+")
 _CHUNK_BYTES = 1024
+# In labelled texts at least half, mostly over 95 %, of all runs of three bytes occur in the dictionaries; in random
+# letters about a quarter do.  One labelled text in 300 has a smaller lead than this: those that repeat one word.
+MIN_FAMILIAR, MIN_LEAD = 0.6, 0.003
 
 
 def _letters(text: str) -> bytes:
@@ -93,17 +97,43 @@ def language_of(text: str | Column, dictionaries: dict[str, bytes]) -> Column:
     return identify(text)
 
 
-def accepted_languages(documents: DataFrame, dictionaries: dict[str, bytes], min_lead: float = 0.0,
-                       short_chars: int = 200) -> DataFrame:
+def _byte_triples(data: bytes) -> np.ndarray:
+    """A number below 2^24 for each run of three bytes, the spaces around the text included."""
+    codes = np.frombuffer(b" " + data + b" ", np.uint8).astype(np.int32)
+    return codes[:-2] << 16 | codes[1:-1] << 8 | codes[2:]
+
+
+def familiar_share(text: str | Column, dictionaries: dict[str, bytes]) -> Column:
+    """The share of a text's runs of three bytes that any dictionary holds; 0 for a text without a letter.
+
+    Unlike the lead, it also says something about texts of a few words.
+    """
+    @F.pandas_udf("double")
+    def share(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        known = np.zeros(1 << 24, bool)
+        for content in dictionaries.values():
+            known[_byte_triples(content)] = True
+        for texts in batches:
+            letters = [_letters(t) if t else b"" for t in texts]
+            yield pd.Series([float(known[_byte_triples(b)].mean()) if b else 0.0 for b in letters], dtype="float64")
+
+    return share(text)
+
+
+def accepted_languages(documents: DataFrame, dictionaries: dict[str, bytes], min_lead: float = MIN_LEAD,
+                       short_chars: int = 200, min_familiar: float = MIN_FAMILIAR) -> DataFrame:
     """The documents whose language is clear.
 
-    Rejected are texts that are NULL or hold no letter, and those whose lead over
-    the runner-up is not above ``min_lead``, so by default only ties.  Texts of up to
-    ``short_chars`` characters are too short to show a lead and stay.  Columns stay.
+    Rejected are texts that are NULL or hold no letter, those of which less than
+    ``min_familiar`` is known from the dictionaries, such as random letters or an
+    unknown script, and those whose lead over the runner-up is not above ``min_lead``.
+    Texts of up to ``short_chars`` characters are too short to show a lead; for them
+    the first two rules decide.  Columns stay.
     """
     found = documents.withColumn("_language", language_of("text", dictionaries))
     clear = (F.col("_language.lead") > min_lead) | (F.length("text") <= short_chars)
-    return found.where((F.col("_language.lang") != UNDETERMINED) & clear).drop("_language")
+    familiar = familiar_share("text", dictionaries) >= min_familiar
+    return found.where((F.col("_language.lang") != UNDETERMINED) & clear & familiar).drop("_language")
 
 
 def document_languages(spark, sf_dir: str) -> DataFrame:
