@@ -253,9 +253,21 @@ def similar_documents(documents: DataFrame) -> DataFrame:
 
 
 def distinct_documents(documents: DataFrame) -> DataFrame:
-    """One document of each group of near copies, that with the smallest ``doc_id``; columns stay."""
-    copies = similar_documents(documents).where("component_id <> doc_id").select("doc_id")
-    return documents.join(copies, "doc_id", "left_anti")
+    """One document of each group of near copies, that with the smallest ``doc_id``; columns stay.
+
+    Of rows with the same ``doc_id``, NULL included, and the same text one stays.  A
+    ``doc_id`` with several texts goes only if all of them are copies.
+    """
+    found = similar_documents(documents).groupBy("doc_id").agg(F.bool_and(F.col("component_id") != F.col("doc_id")).alias("copy"))
+    kept = documents.join(found.where("copy").select("doc_id"), "doc_id", "left_anti")
+    repeated = _saved(documents.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_repeated")),
+                      new_work_dir(documents.sparkSession, "jaccard"))
+    if repeated.isEmpty():
+        return kept
+    same = F.col("doc_id").eqNullSafe(F.col("_repeated"))
+    # Only texts of repeated ids are moved to be compared.
+    return kept.join(repeated, same, "left_anti").unionByName(
+        kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def near_copies(spark, sf_dir: str) -> DataFrame:

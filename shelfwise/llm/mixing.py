@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators.ranking import global_row_number
-from shelfwise.session import checkpoint_root
+from shelfwise.session import checkpoint_root, new_work_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 32
@@ -85,7 +85,8 @@ def apportion(parties: DataFrame, keys: list[str], seats: int) -> DataFrame:
 
 
 def mix_sources(documents: DataFrame, weights: DataFrame, share: float = 1.5, repeat: float = 2.0,
-                block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS, seed: int = 17) -> DataFrame:
+                block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS, seed: int = 17,
+                keep: tuple[str, ...] = ()) -> DataFrame:
     """How many words the mix takes from each document.
 
     ``documents`` has ``doc_id``, ``text`` and ``source``; ``weights`` has one
@@ -93,14 +94,16 @@ def mix_sources(documents: DataFrame, weights: DataFrame, share: float = 1.5, re
     words.  Returns one row per document: ``doc_id``, ``source``, ``size`` in
     words (NULL text: 0), ``source_size``, the source's ``target`` and ``taken``,
     at most ``repeat`` times the size.  Repeated rows count as documents of
-    their own.  An empty table gives an empty result.
+    their own.  An empty table gives an empty result.  Columns named in ``keep`` are
+    added to the result.
     """
     checkpoint_root(documents.sparkSession)
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     # A key without NULLs, so that documents of no source join like any other.
+    order = F.when(F.col("doc_id").isNull(), F.xxhash64("text", F.lit(seed))).otherwise(F.xxhash64("doc_id", F.lit(seed)))
     sized = documents.select(
-        "doc_id", "source", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("_source"),
-        size.alias("size"), F.xxhash64("doc_id", F.lit(seed)).alias("_order")).checkpoint()
+        *keep, "doc_id", "source", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("_source"),
+        size.alias("size"), order.alias("_order")).checkpoint()
     source_key = F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("_source")
     totals = sized.groupBy("_source").agg(F.sum("size").alias("source_size"))
     sources = source_targets(
@@ -128,15 +131,22 @@ def mix_sources(documents: DataFrame, weights: DataFrame, share: float = 1.5, re
     rounds = F.when(F.col("_shard_size") > 0, F.floor(F.col("_quota") / F.col("_shard_size"))).otherwise(0)
     rest = F.col("_quota") - rounds * F.col("_shard_size")
     part = F.greatest(F.least(rest - F.col("_start"), F.col("size")), F.lit(0))
-    return placed.select("doc_id", "source", "size", "source_size", "target",
+    return placed.select(*keep, "doc_id", "source", "size", "source_size", "target",
                          (rounds * F.col("size") + part).cast("long").alias("taken"))
 
 
 def mixed_documents(documents: DataFrame, weights: DataFrame, **options) -> DataFrame:
-    """The documents that the mix takes words from, with ``size`` and ``taken`` added; ``doc_id`` must be unique."""
-    taken = mix_sources(documents, weights, **options).where("taken > 0")
+    """The documents that the mix takes words from, with ``size`` and ``taken`` added.
+
+    Rows are told apart by a number, written down with them, so ``doc_id`` may be NULL or repeated.
+    """
     clashing = [c for c in ("size", "taken") if c in documents.columns]
-    return documents.drop(*clashing).join(taken.select("doc_id", "size", "taken"), "doc_id")
+    numbered = documents.drop(*clashing).withColumn("_row", F.monotonically_increasing_id())
+    path = new_work_dir(documents.sparkSession, "mix")
+    numbered.write.parquet(path)
+    numbered = documents.sparkSession.read.schema(numbered.schema).parquet(path)
+    taken = mix_sources(numbered, weights, keep=("_row",), **options).where("taken > 0")
+    return numbered.join(taken.select("_row", "size", "taken"), "_row").drop("_row")
 
 
 def mix_by_source_rank(spark, sf_dir: str) -> DataFrame:
