@@ -25,8 +25,13 @@ MOST_DISCOUNTED = 5
 START, END = 1, 2
 
 
+def _text_key() -> Column:
+    """What tells documents apart: equal only for rows with the same ``doc_id`` and text, which score the same."""
+    return F.xxhash64("doc_id", F.col("text").isNull(), "text").alias("text_key")
+
+
 def bigrams(documents: DataFrame) -> DataFrame:
-    """``doc_id, trains, history, word, n``: each distinct pair of neighbours in a text and how often it occurs.
+    """``text_key, trains, history, word, n``: each distinct pair of neighbours in a text and how often it occurs.
 
     Words are known by hash.  Every text ends with the token ``END``; a NULL text is
     that token alone.
@@ -51,11 +56,11 @@ def bigrams(documents: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(history[order][edges].astype(np.int64)),
                      pa.array(words[order][edges].astype(np.int64)), pa.array(np.diff(edges, append=len(order)))],
-                    ["doc_id", "trains", "history", "word", "n"])
+                    ["text_key", "trains", "history", "word", "n"])
                 at += len(texts)
 
-    return documents.select("doc_id", "trains", "text").mapInArrow(
-        count, "doc_id long, trains boolean, history long, word long, n long")
+    return documents.select(_text_key(), "trains", "text").mapInArrow(
+        count, "text_key long, trains boolean, history long, word long, n long")
 
 
 def discounts(counts: DataFrame) -> list[float]:
@@ -86,7 +91,8 @@ def score_texts(documents: DataFrame) -> DataFrame:
 
     Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score``.
     ``score`` is the log10 probability of the text, ``base_score`` that of a model of
-    single words with one added to each count.  ``doc_id`` must be unique and not NULL.
+    single words with one added to each count.  Each row gives a row, also where
+    ``doc_id`` is NULL or repeated.
     """
     folder = new_work_dir(documents.sparkSession, "katz")
     spark = documents.sparkSession
@@ -117,11 +123,15 @@ def score_texts(documents: DataFrame) -> DataFrame:
     tokens = tokens.join(histories.select("history", "backoff"), "history", "left")
     backed_off = F.log10(F.coalesce("backoff", F.lit(1.0))) + F.log10(F.coalesce("p", F.lit(unknown)))
     count = F.coalesce("word_count", F.lit(0))
-    return tokens.groupBy("doc_id").agg(
-        F.sum("n").alias("n_tokens"), F.sum(F.when(count > 0, F.col("n")).otherwise(0)).alias("n_known"),
+    # Equal rows share a key and are summed up together; each text starts once, which tells how many there are.
+    rows = F.sum(F.when(F.col("history") == START, F.col("n")).otherwise(0))
+    scores = tokens.groupBy("text_key").agg(
+        (F.sum("n") / rows).cast("long").alias("n_tokens"),
+        (F.sum(F.when(count > 0, F.col("n")).otherwise(0)) / rows).cast("long").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        F.sum(F.col("n") * F.log10((count + 1) / F.lit(float(total + vocabulary + 1)))).alias("base_score"),
-        F.sum(F.col("n") * F.coalesce("log_p", backed_off)).alias("score"))
+        (F.sum(F.col("n") * F.log10((count + 1) / F.lit(float(total + vocabulary + 1)))) / rows).alias("base_score"),
+        (F.sum(F.col("n") * F.coalesce("log_p", backed_off)) / rows).alias("score"))
+    return documents.select("doc_id", _text_key()).join(scores, "text_key").drop("text_key")
 
 
 def document_scores(spark, sf_dir: str) -> DataFrame:
