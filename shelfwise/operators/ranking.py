@@ -22,8 +22,9 @@ from shelfwise.session import checkpoint_root
 _ROW_BITS = 33
 
 
-def global_row_number(df: DataFrame, order: list[Column], name: str = "row_number") -> DataFrame:
-    """Add ``name``: the 1-based position of each row in ``order``.
+def global_row_number(df: DataFrame, order: list[Column], name: str = "row_number",
+                      kind: str = "int") -> DataFrame:
+    """Add ``name``: the 1-based position of each row in ``order``, of type ``kind``.
 
     ``order`` should be a total order (end with a unique key) so that the
     ranks are repeatable.
@@ -43,4 +44,4 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_numbe
     ranked = positioned.join(F.broadcast(offsets), "_part", "inner")
     return ranked.select(
         *df.columns,
-        (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_pos") + 1).cast("int").alias(name))
+        (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_pos") + 1).cast(kind).alias(name))
