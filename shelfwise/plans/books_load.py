@@ -2,13 +2,13 @@
 
 Full load, for every catalogue delivery not yet published, in ascending order:
 
-1. empty the staging table and write the delivery's lines in the
-   dimension's shape (file id renamed, missing-value tokens as NULL);
+1. write the delivery's lines to a new staging table in the dimension's
+   shape (file id renamed, missing-value tokens as NULL);
 2. reject the delivery when a ``book_id`` is NULL or on more than one line:
    the load stops there, names the delivery, and publishes nothing for it;
 3. otherwise merge: new books are inserted whole, known books only take the
    line's ``source_book_id`` (a NULL overwrites), nothing is deleted;
-4. write, check (present and unique ``book_id``) and commit the snapshot.
+4. write the new dimension, check it (present and unique ``book_id``) and publish it.
 
 Trial load: the ten lines of delivery 1 with the smallest line numbers are
 appended without staging and without source ids; it fails, writing nothing,
@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.cleaning import stage_catalog_lines
@@ -54,16 +54,17 @@ class BooksLoad:
 
 
 def _delivery_keys(staged: DataFrame, current: DataFrame) -> dict[str, int]:
-    """One pass over a staged delivery's keys: NULL and repeated ids, new and known books."""
+    """One pass over a staged delivery's keys: lines, NULL and repeated ids, new and known books."""
     known = current.select("book_id").distinct().withColumn("_known", F.lit(True))
     per_key = staged.groupBy("book_id").agg(F.count(F.lit(1)).alias("_lines")).join(known, "book_id", "left")
     present = F.col("book_id").isNotNull()
     row = per_key.agg(
+        F.coalesce(F.sum("_lines"), F.lit(0)).alias("lines"),
         F.coalesce(F.sum(F.when(~present, F.col("_lines"))), F.lit(0)).alias("book_id_not_null"),
         F.count_if(present & (F.col("_lines") > 1)).alias("unique_book_id"),
         F.count_if(present & F.col("_known").isNull()).alias("new"),
         F.count_if(present & F.col("_known").isNotNull()).alias("matched")).first()
-    return {k: int(row[k]) for k in ("book_id_not_null", "unique_book_id", "new", "matched")}
+    return {k: int(row[k]) for k in ("lines", "book_id_not_null", "unique_book_id", "new", "matched")}
 
 
 def load_books(warehouse: Warehouse, lines: DataFrame, raise_on_reject: bool = True) -> BooksLoad:
@@ -72,22 +73,18 @@ def load_books(warehouse: Warehouse, lines: DataFrame, raise_on_reject: bool = T
     warehouse.create()
     report, rejected = [], None
     for delivery in pending_deliveries(lines, warehouse.published_deliveries("books")):
-        counter = Observation(f"books_delivery_{delivery}")
-        staged = warehouse.stage("books_stg", stage_catalog_lines(lines.where(F.col("delivery") == delivery)),
-                                 delivery, counter)
-        staged_lines = int(counter.get["staged_rows"])
+        staged = warehouse.stage("books_stg", stage_catalog_lines(lines.where(F.col("delivery") == delivery)))
         current = warehouse.current("books")
         keys = _delivery_keys(staged, current)
         violations = {rule: keys[rule] for rule in ("book_id_not_null", "unique_book_id")}
         if any(violations.values()):
-            report.append((delivery, staged_lines, False, 0, 0, warehouse.current_rows("books")))
+            report.append((delivery, keys["lines"], False, 0, 0, current.count()))
             rejected = DeliveryRejected(delivery, violations)
             break
         new, matched = keys["new"], keys["matched"]
         merged = upsert_columns(current, staged.select(*DIM_BOOK_COLUMNS))
-        seen = warehouse.publish("books", merged, [delivery], key=("book_id",), not_null=("book_id",))
-        report.append((delivery, staged_lines, True, new, matched, seen["rows"]))
-    warehouse.refresh_catalog()
+        rows = warehouse.publish("books", merged, [delivery], key=("book_id",), not_null=("book_id",))
+        report.append((delivery, keys["lines"], True, new, matched, rows))
     result = BooksLoad(dimension=warehouse.current("books"),
                        report=spark.createDataFrame(report, REPORT_COLUMNS), rejected=rejected)
     if rejected is not None and raise_on_reject:
@@ -103,7 +100,7 @@ def sample_lines(lines: DataFrame, delivery: int = SAMPLE_DELIVERY, n: int = SAM
 
 
 def load_books_sample(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Append the trial lines to the dimension as one new snapshot; return the published dimension."""
+    """Append the trial lines to the dimension in a new table; return the published dimension."""
     warehouse.create()
     current = warehouse.current("books")
     trial = sample_lines(lines)
@@ -112,6 +109,5 @@ def load_books_sample(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     enforce(constraint_violations(checked, not_null=("book_id",),
                                   checks={"book_id_is_new": F.col("_exists").isNull()},
                                   unique=("book_id",), unique_name="unique_book_id"), "books")
-    warehouse.append("books", trial.drop("source_book_id"), key=("book_id",), not_null=("book_id",))
-    warehouse.refresh_catalog()
+    warehouse.publish("books", current.unionByName(trial), [], key=("book_id",), not_null=("book_id",))
     return warehouse.current("books")

@@ -2,7 +2,7 @@
 
 Each job builds a warehouse in a new folder under the session's shared
 checkpoint folder, seeded with the given ``dim_books`` and ``fact_ratings``
-as the first snapshots, then runs the load on the whole delivery tables.
+as its first tables, then runs the load on the whole delivery tables.
 """
 
 from __future__ import annotations
@@ -24,15 +24,18 @@ from shelfwise.sources.warehouse import PUBLISHED_TABLES, Warehouse
 
 log = logging.getLogger(__name__)
 
+ROWS_A_BUCKET = 50_000_000
+
 
 def new_warehouse(spark: SparkSession, tables_dir: str, purpose: str) -> Warehouse:
     """A warehouse in a new shared folder, seeded with the stored dimension and fact.
 
-    Fact snapshots are bucketed on (user_id, book_id) into as many buckets as
-    the session's shuffle partitions, so every load after the first merges
-    without shuffling the fact.
+    The fact is bucketed on (user_id, book_id), so every load after the first merges
+    without shuffling it: about ``ROWS_A_BUCKET`` ratings in each, and no fewer buckets
+    than shuffle partitions, as Spark would otherwise move them.
     """
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = spark.read.parquet(table_path(tables_dir, "fact_ratings")).count()
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), rows // ROWS_A_BUCKET)
     return Warehouse(spark, new_work_dir(spark, purpose), namespace=f"dwh_{uuid.uuid4().hex[:10]}",
                      seeds={"books": table_path(tables_dir, "dim_books"),
                             "fact_rating": table_path(tables_dir, "fact_ratings")},
@@ -43,7 +46,7 @@ def create_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create the namespace, staging tables, dimension and fact; list what exists, published tables with their rows."""
     warehouse = new_warehouse(spark, tables_dir, "warehouse")
     tables = warehouse.create()
-    rows = spark.createDataFrame([(name, warehouse.current_rows(name)) for name in PUBLISHED_TABLES], "table string, rows long")
+    rows = spark.createDataFrame([(name, warehouse.current(name).count()) for name in PUBLISHED_TABLES], "table string, rows long")
     return tables.join(rows, "table", "left")
 
 
@@ -56,8 +59,8 @@ def _log_report(report: DataFrame) -> None:
 def load_ratings_full(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact after loading every ratings delivery, as published.
 
-    All pending deliveries are merged into one new snapshot (each is still
-    staged, counted and recorded on its own), so the fact is rewritten once.
+    All pending deliveries are merged into one new fact, so it is rewritten once;
+    each is still counted and recorded on its own.
     """
     warehouse = new_warehouse(spark, tables_dir, "ratings-load")
     load = load_ratings(warehouse, rating_deliveries(spark, tables_dir), deliveries_per_commit=None)

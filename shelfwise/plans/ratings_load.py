@@ -1,57 +1,38 @@
-"""The ratings load: clean, stage, merge, validate and publish each delivery.
+"""The ratings load: clean, stage, merge, validate and publish deliveries.
 
 For every delivery not yet published, in ascending order:
 
-1. give the delivery an empty staging partition and write its valid lines
-   into it, counting lines read and dropped while the write runs (the
-   deliveries of one commit are staged in a single pass over the raw lines);
-2. merge the staged lines into the current fact: each pair takes the
-   delivery's highest rating, replacing a stored rating even when lower.
-   When the current fact snapshot is bucketed on the pair, the merge joins
-   it with the deliveries' per-pair aggregate and only the staged lines are
-   shuffled; otherwise it is one hash aggregation over fact and lines;
-3. write the result as a new snapshot, checking NOT NULL, rating 1..5 and
-   the unique key during the same write, and commit it with the delivery
-   numbers it holds.
-
-Several deliveries can share one snapshot (``deliveries_per_commit``): the
-merge is one aggregation whatever the number of deliveries, and the
-per-delivery counts (pairs merged, fact size after) are observed during the
-same write.
-
-A stop at any point leaves the last committed snapshot current and the
-commit log naming the deliveries it holds; running the load again on the
-same inputs continues with the first delivery not yet published, so the
-final fact equals an uninterrupted run.
+1. write its valid lines to a new, empty staging table;
+2. merge them into the current fact: each pair takes the delivery's highest
+   rating, replacing a stored rating even when lower.  When the current fact
+   is bucketed on the pair, the merge joins it with the deliveries' per-pair
+   aggregate and only the staged lines are shuffled; otherwise it is one hash
+   aggregation over fact and lines;
+3. write the result as a new table, check NOT NULL, rating 1..5 and the unique
+   key, and publish it with the numbers of the deliveries it holds.
+
+Several deliveries can share one publication (``deliveries_per_commit``): the
+merge is one aggregation whatever the number of deliveries.
+
+A stop at any point leaves the last published fact current; running the load
+again on the same inputs continues with the first delivery not yet published,
+so the final fact equals an uninterrupted run.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.cleaning import (
-    NULL_REASON,
-    RANGE_REASON,
-    RATING_COLUMNS,
-    RATING_MAX,
-    RATING_MIN,
-    drop_reason,
-    stage_rating_lines,
-)
+from shelfwise.operators.audit import ratings_load_report
+from shelfwise.operators.cleaning import RATING_COLUMNS, RATING_MAX, RATING_MIN, stage_rating_lines
 from shelfwise.operators.merge import apply_rating_deliveries, merge_rating_deliveries
 from shelfwise.schemas import FACT_KEY
-
-FACT_COLUMNS = RATING_COLUMNS
 from shelfwise.sources.warehouse import Warehouse
 
-REPORT_COLUMNS = ("delivery int, rows_read long, dropped_nulls long, dropped_out_of_range long, "
-                  "rows_staged long, pairs_merged long, fact_rows_after long")
-
 # Called as hook(step, delivery) after "staged" and after "published"; used to
 # stop a load at a chosen point.
 StepHook = Callable[[str, int], None]
@@ -90,56 +71,27 @@ def load_ratings(warehouse: Warehouse, lines: DataFrame, hook: StepHook | None =
                  deliveries_per_commit: int | None = 1) -> RatingsLoad:
     """Load every pending ratings delivery in ``lines`` into the warehouse's fact.
 
-    ``deliveries_per_commit`` sets how many deliveries one published snapshot
-    holds: 1 publishes after every delivery; None merges every pending
-    delivery into a single new snapshot, which rewrites the fact once
-    instead of once per delivery when catching up on a backlog.  The result
-    is the same either way.
+    ``deliveries_per_commit`` sets how many deliveries are published together: 1
+    publishes after every delivery; None merges every pending delivery at once,
+    which rewrites the fact once instead of once per delivery when catching up
+    on a backlog.  The result is the same either way.
     """
-    spark = warehouse.spark
     warehouse.create()
-    report = []
+    before = warehouse.current("fact_rating")
     pending = pending_deliveries(lines, warehouse.published_deliveries("fact_rating"))
     for chunk in _chunks(pending, deliveries_per_commit):
-        reason = drop_reason()
-        counters = {}
-        for d in chunk:
-            here = F.col("delivery") == d
-            counters[f"rows_read_{d}"] = F.count_if(here)
-            counters[f"dropped_nulls_{d}"] = F.count_if(here & (reason == NULL_REASON))
-            counters[f"dropped_out_of_range_{d}"] = F.count_if(here & (reason == RANGE_REASON))
-        # one pass over the raw lines stages every delivery of the chunk and counts its drops
-        reading = Observation(f"ratings_read_{uuid.uuid4().hex[:8]}")
-        observed = lines.where(F.col("delivery").isin(chunk)).observe(
-            reading, *[e.alias(n) for n, e in counters.items()])
-        staged, _ = warehouse.stage_deliveries("ratings_stg", stage_rating_lines(observed), chunk)
-        read = {k: int(v or 0) for k, v in reading.get.items()}
+        own = F.col("delivery").between(chunk[0], chunk[-1])
+        staged = warehouse.stage("ratings_stg", stage_rating_lines(lines.where(own)))
         if hook:
             for delivery in chunk:
                 hook("staged", delivery)
-        current = warehouse.current("fact_rating")
-        if warehouse.is_bucketed("fact_rating"):
-            # the fact stays in its buckets; only the staged lines are shuffled
-            merged = merge_rating_deliveries(current, staged, track=chunk)
-        else:
-            # one hash aggregation over fact and lines, no join
-            merged = apply_rating_deliveries(current, staged, track=chunk)
-        metrics = {}
-        for delivery in chunk:
-            metrics[f"pairs_merged_{delivery}"] = F.count_if(F.col(f"_in_{delivery}"))
-            metrics[f"rows_after_{delivery}"] = F.count_if(F.col("_stored") | (F.col("_first") <= delivery))
-        seen = warehouse.publish(
-            "fact_rating", merged, chunk, key=FACT_KEY, not_null=FACT_COLUMNS,
-            checks={"rating_between_1_and_5": F.col("rating").between(RATING_MIN, RATING_MAX)},
-            metrics=metrics)
-        for delivery in chunk:
-            if hook:
+        # A bucketed fact stays in its buckets and only the staged lines are shuffled.
+        merge = merge_rating_deliveries if warehouse.is_bucketed("fact_rating") else apply_rating_deliveries
+        warehouse.publish(
+            "fact_rating", merge(warehouse.current("fact_rating"), staged), chunk, key=FACT_KEY, not_null=RATING_COLUMNS,
+            checks={"rating_between_1_and_5": F.col("rating").between(RATING_MIN, RATING_MAX)})
+        if hook:
+            for delivery in chunk:
                 hook("published", delivery)
-            rows_read = read[f"rows_read_{delivery}"]
-            nulls = read[f"dropped_nulls_{delivery}"]
-            out_of_range = read[f"dropped_out_of_range_{delivery}"]
-            report.append((delivery, rows_read, nulls, out_of_range, rows_read - nulls - out_of_range,
-                           seen[f"pairs_merged_{delivery}"], seen[f"rows_after_{delivery}"]))
-    warehouse.refresh_catalog()
-    return RatingsLoad(fact=warehouse.current("fact_rating"),
-                       report=spark.createDataFrame(report, REPORT_COLUMNS))
+    loaded = F.col("delivery").between(pending[0], pending[-1]) if pending else F.lit(False)
+    return RatingsLoad(fact=warehouse.current("fact_rating"), report=ratings_load_report(before, lines.where(loaded)))

@@ -19,7 +19,7 @@ from shelfwise.functions.sql_text import bayes3_sql, dec_sql, half_up_sql
 from shelfwise.operators import cleaning, constraints, merge
 from shelfwise.plans.deliveries import LOADED_FACT_SQL
 from shelfwise.plans.loads import LOAD_BOOKS_FULL_SQL, first_rejected_delivery
-from shelfwise.schemas import DIM_BOOK_COLUMNS
+from shelfwise.schemas import DIM_BOOK_COLUMNS, DIM_BOOKS, FACT_RATINGS
 from shelfwise.session import new_work_dir
 from shelfwise.sources.files import create_new_file
 from shelfwise.sources.tables import book_deliveries, dim_books, fact_ratings, rating_deliveries
@@ -71,7 +71,14 @@ def load_and_publish(books: DataFrame, fact: DataFrame, book_lines: DataFrame, r
     release = {name: f"{folder}/{name}" for name in new} | {"rejected_delivery": rejected}
     if not create_new_file(spark, f"{folder}/release.json", json.dumps(release) + "\n"):
         raise RuntimeError(f"{folder} already holds a release")
-    return Release(written["books"], written["fact"], rejected)
+    return read_release(spark, folder)
+
+
+def read_release(spark: SparkSession, folder: str) -> Release:
+    """The pair of tables that ``load_and_publish`` published in ``folder``."""
+    release = spark.read.schema("books string, fact string, rejected_delivery int").json(f"{folder}/release.json").first()
+    return Release(spark.read.schema(DIM_BOOKS).parquet(release["books"]), spark.read.schema(FACT_RATINGS).parquet(release["fact"]),
+                   release["rejected_delivery"])
 
 
 def scored_books(books: DataFrame, fact: DataFrame, prior_mean: str = "4.0", prior_weight: int = 5000) -> DataFrame:

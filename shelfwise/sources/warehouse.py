@@ -1,51 +1,27 @@
-"""The warehouse layout: staging tables, published snapshots and a commit log.
+"""The warehouse: ordinary catalog tables, and views that say which of them are current.
 
-Plain Parquet has no MERGE and no atomic overwrite of a table that is being
-read, so every load writes a complete new snapshot of its target, checks it,
-and only then appends one line to the table's commit log.  Readers always
-take the latest committed snapshot, so a load that fails at any point leaves
-the previous snapshot readable, and the log records which deliveries each
-snapshot includes, which is what a restarted load continues from.
+Every load writes a whole new table and checks it.  Only then is the view that readers
+use switched to it, in one catalog statement, so a load that fails at any point leaves
+the table before it current and readable.  Staging works alike: each run stages into
+a new, empty table.  Nothing is overwritten or deleted; ``SHOW TABLES`` lists old tables
+for an operator to drop.
 
-Layout under ``root``::
-
-    staging/<table>/delivery=<N>/run-<id>/   staging of one delivery (catalogue loads)
-    staging/<table>/run-<id>/delivery=<N>/   staging of several deliveries in one pass (ratings)
-    snapshots/<table>/v<N>-<id>/             one folder per published snapshot
-    commits/<table>/v<N>.json                one file per commit: version, path, deliveries,
-                                             rows and bucket count
-
-The staging tables are partitioned by delivery; staging a delivery points
-its partition at a new folder, so earlier staged data is never overwritten.
-
-The session catalog gets a namespace with the staging tables and a table per
-published table, pointed at its current snapshot, so that the warehouse can
-also be queried with SQL.
+``applied_deliveries`` holds, for every table written, the deliveries it includes.  A
+restarted load reads there what the current table has and continues after it.  The
+catalog must outlive the session for that, as a Hive metastore does.
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from shelfwise.operators.constraints import ConstraintViolation
-from shelfwise.sources.files import child_dirs, create_new_file, exists, qualified
 from shelfwise.schemas import DIM_BOOKS, FACT_RATINGS, STAGED_CATALOG
 
-COMMIT_SCHEMA = StructType([
-    StructField("version", IntegerType()),
-    StructField("path", StringType()),
-    StructField("deliveries", ArrayType(IntegerType())),
-    StructField("rows", LongType()),
-    StructField("buckets", IntegerType()),
-])
-
 STAGED_RATINGS = StructType([
     StructField("delivery", IntegerType()),
     StructField("user_id", LongType()),
@@ -54,18 +30,18 @@ STAGED_RATINGS = StructType([
 ])
 
 PUBLISHED_TABLES = {"books": DIM_BOOKS, "fact_rating": FACT_RATINGS}
-# Published tables whose snapshots may be written bucketed, and on which columns.
-BUCKET_KEYS = {"fact_rating": ("user_id", "book_id")}
 STAGING_TABLES = {"books_stg": STAGED_CATALOG, "ratings_stg": STAGED_RATINGS}
+# Published tables that may be written bucketed, and on which columns.
+BUCKET_KEYS = {"fact_rating": ("user_id", "book_id")}
 
 
 class Warehouse:
-    """A warehouse rooted at a shared folder; ``seeds`` give each table's first snapshot."""
+    """A warehouse in a catalog namespace, its data under ``root``; ``seeds`` give each table's first content."""
 
     def __init__(self, spark: SparkSession, root: str, namespace: str = "dwh",
                  seeds: dict[str, str] | None = None, fact_buckets: int | None = None):
-        """``fact_buckets``: write fact snapshots bucketed by (user_id, book_id) into this many
-        buckets, so that the next merge reads the fact without shuffling it; None writes them
+        """``fact_buckets``: write the fact bucketed by (user_id, book_id) into this many
+        buckets, so that the next merge reads it without shuffling it; None writes it
         unbucketed.  Spark keeps a bucketed side in place only when it has at least as many
         buckets as ``spark.sql.shuffle.partitions``."""
         self.spark = spark
@@ -73,279 +49,81 @@ class Warehouse:
         self.namespace = namespace
         self.seeds = dict(seeds or {})
         self.buckets = {"fact_rating": fact_buckets} if fact_buckets else {}
-        self._log: dict[str, list[dict]] = {}
-
-    # -- paths ---------------------------------------------------------------
-    def staging_path(self, table: str) -> str:
-        """Folder of a staging table."""
-        return f"{self.root}/staging/{table}"
-
-    def _commit_dir(self, table: str) -> str:
-        return f"{self.root}/commits/{table}"
-
-    def _new_snapshot_path(self, table: str, version: int) -> str:
-        return f"{self.root}/snapshots/{table}/v{version:06d}-{uuid.uuid4().hex[:8]}"
-
-    # -- commit log ----------------------------------------------------------
-    def _exists(self, path: str) -> bool:
-        return exists(self.spark, path)
-
-    def commits(self, table: str, refresh: bool = False) -> list[dict]:
-        """Committed snapshots of a table, oldest first (one small row per commit).
-
-        The log is read once and then kept up to date by this object's own
-        commits; the warehouse assumes one writer at a time.
-        """
-        if table in self._log and not refresh:
-            return self._log[table]
-        log = []
-        if self._exists(self._commit_dir(table)):
-            try:
-                rows = self.spark.read.schema(COMMIT_SCHEMA).json(self._commit_dir(table)).collect()
-                log = sorted((r.asDict() for r in rows), key=lambda r: r["version"])
-            except AnalysisException:
-                log = []
-        self._log[table] = log
-        return log
-
-    def current_rows(self, table: str) -> int:
-        """Rows of the current snapshot (counted once for a seed whose size is not recorded)."""
-        head = self.commits(table)[-1]
-        if head["rows"] is None:
-            head["rows"] = self.current(table).count()
-        return int(head["rows"])
-
-    def current(self, table: str) -> DataFrame:
-        """The current snapshot; a bucketed one is read through a catalog table that declares its buckets."""
-        log = self.commits(table)
-        if not log:
-            raise LookupError(f"table {table} has no published snapshot; call create() first")
-        head = log[-1]
-        if head.get("buckets"):
-            name = self._snapshot_table(table, head["path"])
-            self._declare_bucketed(name, table, head["path"], head["buckets"])
-            return self.spark.table(name)
-        return self.spark.read.schema(PUBLISHED_TABLES[table]).parquet(head["path"])
-
-    def is_bucketed(self, table: str) -> bool:
-        """Whether the current snapshot of ``table`` is bucketed on its key."""
-        log = self.commits(table)
-        return bool(log and log[-1].get("buckets"))
-
-    def _snapshot_table(self, table: str, path: str) -> str:
-        """Catalog name of a bucketed snapshot; every attempt has its own folder and so its own name."""
-        return f"{self.namespace}.{table}_{hashlib.md5(path.encode()).hexdigest()[:16]}"
-
-    def _declare_bucketed(self, name: str, table: str, path: str, buckets: int) -> None:
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in PUBLISHED_TABLES[table].fields)
-        keys = ", ".join(BUCKET_KEYS[table])
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace} LOCATION '{self.root}/catalog'")
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet "
-                       f"CLUSTERED BY ({keys}) INTO {int(buckets)} BUCKETS LOCATION '{path}'")
-
-    def published_deliveries(self, table: str) -> list[int]:
 
-        """Delivery numbers held by the committed snapshots of ``table``."""
-        return sorted({d for c in self.commits(table) for d in (c["deliveries"] or [])})
-
-    def _append_commit(self, table: str, entry: dict) -> None:
-        """Write one commit file, ``v<N>.json``; it fails if version N was already committed.
-
-        The file is created without overwrite, so two writers cannot both
-        commit the same version, and a reader sees either no file or the
-        whole line.
-        """
-        log = self.commits(table)
-        path = f"{self._commit_dir(table)}/v{entry['version']:08d}.json"
-        if not create_new_file(self.spark, path, json.dumps(entry) + "\n"):
-            raise RuntimeError(f"{table}: version {entry['version']} was committed by another writer")
-        log.append(dict(entry))
-
-    # -- creation ------------------------------------------------------------
     def create(self) -> DataFrame:
-        """Create the namespace, staging tables and first snapshots if absent.
-
-        Returns one row per table: ``table``, ``kind`` (published or staging),
-        ``location`` and the current ``version``.
-        """
-        spark = self.spark
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace} LOCATION '{self.root}/catalog'")
-        for name, schema in STAGING_TABLES.items():
-            ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-            spark.sql(f"CREATE TABLE IF NOT EXISTS {self.namespace}.{name} ({ddl}) USING parquet "
-                      f"PARTITIONED BY (delivery) LOCATION '{self.staging_path(name)}'")
-        rows = []
-        for name, schema in PUBLISHED_TABLES.items():
-            if not self.commits(name):
-                seed = self.seeds.get(name)
-                if seed is None:
-                    path = self._new_snapshot_path(name, 0)
-                    spark.createDataFrame([], schema).write.parquet(path)
-                    n = 0
-                else:
-                    path, n = seed, None
-                self._append_commit(name, {"version": 0, "path": path, "deliveries": [], "rows": n})
-            self._point_table(name)
-            rows.append((name, "published", self.commits(name)[-1]["path"], self.commits(name)[-1]["version"]))
-        for name in STAGING_TABLES:
-            rows.append((name, "staging", self.staging_path(name), None))
-        return spark.createDataFrame(rows, "table string, kind string, location string, version int")
-
-    def _point_table(self, table: str) -> None:
-        """Point the catalog table at the current snapshot (declared schema, no inference)."""
-        name = f"{self.namespace}.{table}"
-        path = self.commits(table)[-1]["path"]
-        if not self.spark.catalog.tableExists(name):
-            ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in PUBLISHED_TABLES[table].fields)
-            self.spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION '{path}'")
-            return
-        self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-        self.spark.sql(f"REFRESH TABLE {name}")
-
-    # -- staging and publishing ----------------------------------------------
-    def stage(self, table: str, df: DataFrame, delivery: int, observation: Observation | None = None) -> DataFrame:
-        """Give one delivery an empty staging partition, write ``df`` into it, return the staged rows.
-
-        Each call writes a new folder (``delivery=N/run-<id>``) and points the
-        staging table's partition for that delivery at it, so the partition
-        is emptied without deleting what an earlier run staged.
-        """
-        path = f"{self.staging_path(table)}/delivery={int(delivery)}/run-{uuid.uuid4().hex[:12]}"
-        body = df.drop("delivery")
-        out = body.observe(observation, F.count(F.lit(1)).alias("staged_rows")) if observation else body
-        out.write.mode("errorifexists").parquet(path)
-        name = f"{self.namespace}.{table}"
-        self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION (delivery={int(delivery)}) "
-                       f"LOCATION '{path}'")
-        self.spark.sql(f"ALTER TABLE {name} PARTITION (delivery={int(delivery)}) SET LOCATION '{path}'")
-        staged = self.spark.read.schema(body.schema).parquet(path)
-        return staged.select(F.lit(int(delivery)).cast("int").alias("delivery"), *body.columns)
-
-    def stage_deliveries(self, table: str, df: DataFrame, deliveries: list[int],
-                         metrics: dict[str, Column] | None = None) -> tuple[DataFrame, dict[str, int]]:
-        """Stage several deliveries in one pass; return the staged rows and the observed ``metrics``.
-
-        ``df`` holds the staged lines of all ``deliveries`` with a ``delivery``
-        column.  One write, partitioned by delivery, goes to a new run folder;
-        then each delivery's staging partition is pointed at its folder there
-        (an empty folder when the delivery staged nothing).  Earlier staged
-        data is left in place, never overwritten.
-        """
-        run = f"{self.staging_path(table)}/run-{uuid.uuid4().hex[:12]}"
-        observation = Observation(f"stage_{table}_{uuid.uuid4().hex[:8]}")
-        per_delivery = {f"_staged_{d}": F.count_if(F.col("delivery") == d) for d in deliveries}
-        observed = {**per_delivery, **(metrics or {})}
-        out = df.observe(observation, *[expr.alias(name) for name, expr in observed.items()]) if observed else df
-        out.write.mode("errorifexists").partitionBy("delivery").parquet(run)
-        seen = {k: int(v or 0) for k, v in observation.get.items()} if observed else {}
-        body = df.drop("delivery").schema
-        name = f"{self.namespace}.{table}"
-        for d in deliveries:
-            path = f"{run}/delivery={int(d)}"
-            if not seen.get(f"_staged_{d}"):
-                self.spark.createDataFrame([], body).write.mode("errorifexists").parquet(path)
-            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION (delivery={int(d)}) LOCATION '{path}'")
-            self.spark.sql(f"ALTER TABLE {name} PARTITION (delivery={int(d)}) SET LOCATION '{path}'")
-        with_delivery = StructType(list(body.fields) + [StructField("delivery", IntegerType())])
-        staged = self.spark.read.schema(with_delivery).parquet(run)
-        return staged.select("delivery", *body.fieldNames()), seen
-
-    def publish(self, table: str, df: DataFrame, deliveries: list[int], key: tuple[str, ...],
-                not_null: tuple[str, ...] = (), checks: dict[str, Column] | None = None,
-                metrics: dict[str, Column] | None = None) -> dict[str, int]:
-        """Write ``df`` as the next snapshot, check it, then commit it; return the observed counts.
-
-        The write observes, in the same pass: rows with a NULL in ``not_null``
-        columns, rows failing each ``checks`` predicate, and any extra
-        ``metrics`` (aggregates over the rows, which may use columns of ``df``
-        outside the table).  Key values on more than one row are then counted
-        from the written files, reading only the key; a bucketed snapshot needs
-        no shuffle for that.
-        Only when every violation count is zero is the snapshot committed;
-        otherwise ``ConstraintViolation`` is raised and the previous snapshot
-        stays current.
+        """Create the namespace and its tables if absent; returns ``table`` and ``kind`` of each."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace} LOCATION '{self.root}/catalog'")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.namespace}.applied_deliveries (table STRING, delivery INT) "
+                       f"USING parquet LOCATION '{self.root}/applied_deliveries'")
+        for name, schema in {**PUBLISHED_TABLES, **STAGING_TABLES}.items():
+            if not self.spark.catalog.tableExists(f"{self.namespace}.{name}"):
+                columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+                table = self._new_table(name)
+                self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION '{self.seeds.get(name, self._path(table))}'")
+                self._switch(name, table)
+        rows = [(n, "published") for n in PUBLISHED_TABLES] + [(n, "staging") for n in STAGING_TABLES]
+        return self.spark.createDataFrame(rows, "table string, kind string")
+
+    def current(self, name: str) -> DataFrame:
+        """The current content of a published or staging table."""
+        return self.spark.table(f"{self.namespace}.{name}")
+
+    def is_bucketed(self, name: str) -> bool:
+        """Whether the current table of ``name`` is bucketed on its key."""
+        return any(c.isBucket for c in self.spark.catalog.listColumns(self._current_table(name)))
+
+    def published_deliveries(self, name: str) -> list[int]:
+        """The deliveries that the current table of ``name`` includes."""
+        if not self.spark.catalog.tableExists(f"{self.namespace}.{name}"):
+            return []
+        applied = self.spark.table(f"{self.namespace}.applied_deliveries").where(F.col("table") == self._current_table(name))
+        return sorted(r["delivery"] for r in applied.select("delivery").distinct().collect())
+
+    def stage(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` to a new staging table, make it the current one and return it."""
+        table = self._new_table(name)
+        rows.select(*STAGING_TABLES[name].fieldNames()).write.option("path", self._path(table)).partitionBy("delivery").saveAsTable(table)
+        self._switch(name, table)
+        return self.current(name).select(*rows.columns)
+
+    def publish(self, name: str, rows: DataFrame, deliveries: list[int], key: tuple[str, ...],
+                not_null: tuple[str, ...] = (), checks: dict[str, Column] | None = None) -> int:
+        """Write ``rows`` as a new table, check it, make it the current one and return its number of rows.
+
+        NULLs in ``not_null`` columns and rows failing a predicate of ``checks`` are counted
+        during the write; repeated keys from the written files, reading only the key, and
+        without a shuffle if the table is bucketed on it.  If any count is above zero,
+        ``ConstraintViolation`` is raised and the table before stays current.
+        ``deliveries`` are those that the new table includes besides the current one's.
         """
-        checks = checks or {}
-        columns = PUBLISHED_TABLES[table].fieldNames()
-        buckets = self.buckets.get(table)
-        unique_name = "unique_" + "_".join(key)
-        key_present = F.lit(True)
-        for c in key:
-            key_present = key_present & F.col(c).isNotNull()
-        version = (self.commits(table) or [{"version": -1}])[-1]["version"] + 1
-        path = self._new_snapshot_path(table, version)
-        observation = Observation(f"publish_{table}_{version}_{uuid.uuid4().hex[:6]}")
-
-        observed = [F.count(F.lit(1)).alias("rows")]
-        for c in not_null:
-            observed.append(F.count_if(F.col(c).isNull()).alias(f"{c}_not_null"))
-        for name, pred in checks.items():
-            observed.append(F.count_if(~pred).alias(name))
-        for name, expr in (metrics or {}).items():
-            observed.append(expr.alias(name))
-
-        out = df.observe(observation, *observed).select(*columns)
-        if buckets:
-            name = self._snapshot_table(table, path)
-            (out.write.mode("errorifexists").bucketBy(int(buckets), *key).option("path", path)
-             .saveAsTable(name))
-            written = self.spark.table(name)
-        else:
-            out.write.mode("errorifexists").parquet(path)
-            written = self.spark.read.schema(PUBLISHED_TABLES[table]).parquet(path)
-        seen = {k: int(v or 0) for k, v in observation.get.items()}
-        seen[unique_name] = written.where(key_present).groupBy(*key).count().where("count > 1").count()
-        rules = [f"{c}_not_null" for c in not_null] + list(checks) + [unique_name]
-        violations = {r: seen[r] for r in rules}
+        table = self._new_table(name)
+        seen = Observation(table)
+        rules = {f"{c}_not_null": F.col(c).isNull() for c in not_null} | {n: ~c for n, c in (checks or {}).items()}
+        observed = rows.observe(seen, F.count(F.lit(1)).alias("rows"), *(F.count_if(c).alias(n) for n, c in rules.items()))
+        writer = observed.select(*PUBLISHED_TABLES[name].fieldNames()).write.option("path", self._path(table))
+        if self.buckets.get(name):
+            writer = writer.bucketBy(self.buckets[name], *BUCKET_KEYS[name])
+        writer.saveAsTable(table)
+        violations = {n: int(seen.get[n] or 0) for n in rules}
+        keyed = self.spark.table(table).dropna(subset=list(key))
+        violations[f"unique_{'_'.join(key)}"] = keyed.groupBy(*key).count().where("count > 1").count()
         if any(violations.values()):
-            raise ConstraintViolation(table, violations)
-        self._append_commit(table, {"version": version, "path": path, "rows": seen["rows"],
-                                    "deliveries": sorted(int(d) for d in deliveries),
-                                    "buckets": int(buckets) if buckets else None})
-        return seen
+            raise ConstraintViolation(name, violations)
+        included = sorted({*self.published_deliveries(name), *deliveries})
+        self.spark.createDataFrame([(table, d) for d in included], "table string, delivery int").write.insertInto(
+            f"{self.namespace}.applied_deliveries")
+        self._switch(name, table)
+        return int(seen.get["rows"] or 0)
 
-    def append(self, table: str, rows: DataFrame, key: tuple[str, ...], not_null: tuple[str, ...] = (),
-               deliveries: list[int] | None = None) -> dict[str, int]:
-        """Publish the current snapshot plus ``rows``, matching columns by name.
+    def _new_table(self, name: str) -> str:
+        return f"{self.namespace}.{name}_{uuid.uuid4().hex[:12]}"
 
-        Columns absent from ``rows`` load as NULL.  The new snapshot is checked
-        like any other, so an append that repeats a key is refused.
-        """
-        combined = self.current(table).unionByName(rows, allowMissingColumns=True)
-        return self.publish(table, combined, deliveries or [], key=key, not_null=not_null)
+    def _path(self, table: str) -> str:
+        return f"{self.root}/tables/{table.split('.')[-1]}"
 
-    def unreferenced_folders(self) -> list[str]:
-        """Snapshot and staging folders that nothing current points at, for an operator to remove.
-
-        A snapshot folder is still in use while it is the current snapshot of
-        its table; a staging run folder while a staging partition points into
-        it.  The warehouse itself never deletes anything.
-        """
-        current = {qualified(self.spark, self.commits(t)[-1]["path"]) for t in PUBLISHED_TABLES if self.commits(t)}
-        staged = set()
-        for table in STAGING_TABLES:
-            name = f"{self.namespace}.{table}"
-            if self.spark.catalog.tableExists(name):
-                for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect():
-                    spec = row[0]
-                    loc = self.spark.sql(f"DESCRIBE FORMATTED {name} PARTITION ({spec.replace('/', ', ')})") \
-                        .where("col_name = 'Location'").collect()
-                    if loc:
-                        staged.add(qualified(self.spark, loc[0]["data_type"]))
-        found = []
-        for table in PUBLISHED_TABLES:
-            for folder in child_dirs(self.spark, f"{self.root}/snapshots/{table}"):
-                if qualified(self.spark, folder) not in current:
-                    found.append(folder)
-        for table in STAGING_TABLES:
-            for top in child_dirs(self.spark, self.staging_path(table)):
-                for folder in child_dirs(self.spark, top):
-                    if qualified(self.spark, folder) not in staged:
-                        found.append(folder)
-        return sorted(found)
+    def _current_table(self, name: str) -> str:
+        return self.spark.sql(f"SHOW TBLPROPERTIES {self.namespace}.{name} ('table')").first()["value"]
 
-    def refresh_catalog(self) -> None:
-        """Point the catalog tables at the current snapshots."""
-        for table in PUBLISHED_TABLES:
-            if self.commits(table):
-                self._point_table(table)
+    def _switch(self, name: str, table: str) -> None:
+        """Let readers of ``name`` see ``table`` from now on."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.namespace}.{name} TBLPROPERTIES ('table' = '{table}') AS SELECT * FROM {table}")

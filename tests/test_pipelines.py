@@ -75,7 +75,7 @@ def test_failed_check_leaves_previous_fact(spark, work_dir, sf0001):
     wh = _warehouse(spark, work_dir, sf0001, "dwh_law_fail")
     wh.create()
     before = _sorted(wh.current("fact_rating"))
-    # a snapshot with a repeated pair must be refused
+    # a fact with a repeated pair must be refused
     broken = wh.current("fact_rating").unionByName(wh.current("fact_rating").limit(1))
     with pytest.raises(ConstraintViolation):
         wh.publish("fact_rating", broken, [99], key=("user_id", "book_id"),
@@ -97,16 +97,16 @@ def test_sample_load_twice_fails_and_writes_nothing(spark, work_dir, sf0001):
 
 
 @pytest.mark.parametrize("per_commit", [None, 2])
-def test_fewer_snapshots_same_fact_and_report(spark, work_dir, sf0001, uninterrupted, per_commit):
+def test_fewer_publications_same_fact_and_report(spark, work_dir, sf0001, uninterrupted, per_commit):
     wh = _warehouse(spark, work_dir, sf0001, f"dwh_law_commit_{per_commit}")
     result = load_ratings(wh, rating_deliveries(spark, sf0001), deliveries_per_commit=per_commit)
     assert _sorted(result.fact) == uninterrupted[0]
     assert rows_of(result.report) == uninterrupted[1]
-    snapshots = [c for c in wh.commits("fact_rating") if c["deliveries"]]
-    assert len(snapshots) == (1 if per_commit is None else 2)
+    written = spark.table(f"{wh.namespace}.applied_deliveries").select("table").distinct()
+    assert written.count() == (1 if per_commit is None else 2)
 
 
-def test_stop_inside_a_shared_snapshot_publishes_nothing(spark, work_dir, sf0001, uninterrupted):
+def test_stop_before_a_shared_publication_publishes_nothing(spark, work_dir, sf0001, uninterrupted):
     wh = _warehouse(spark, work_dir, sf0001, "dwh_law_shared_stop")
     lines = rating_deliveries(spark, sf0001)
 
@@ -120,7 +120,7 @@ def test_stop_inside_a_shared_snapshot_publishes_nothing(spark, work_dir, sf0001
     assert _sorted(load_ratings(wh, lines, deliveries_per_commit=None).fact) == uninterrupted[0]
 
 
-def test_bucketed_snapshots_same_fact_and_no_fact_shuffle(spark, work_dir, sf0001, uninterrupted):
+def test_bucketed_fact_same_fact_and_no_fact_shuffle(spark, work_dir, sf0001, uninterrupted):
     import io
     from contextlib import redirect_stdout
 
@@ -160,7 +160,7 @@ def test_bucketed_load_restarts_after_a_refused_or_interrupted_publish(spark, wo
         raise _Stop()
 
     with monkeypatch.context() as patch:
-        patch.setattr(wh, "_append_commit", stop)
+        patch.setattr(wh, "_switch", stop)
         with pytest.raises(_Stop):
             load_ratings(wh, lines)
     assert _sorted(load_ratings(wh, lines).fact) == uninterrupted[0]

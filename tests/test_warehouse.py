@@ -1,51 +1,55 @@
-"""The warehouse layout: creation is repeatable, catalog tables follow the published snapshots."""
+"""The warehouse: creation is repeatable, and readers see a new table only once it is published."""
 
 from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from shelfwise.operators.constraints import ConstraintViolation
 from shelfwise.schemas import FACT_RATINGS
 from shelfwise.sources.tables import read_table, table_path
-from shelfwise.sources.warehouse import Warehouse
+from shelfwise.sources.warehouse import STAGED_RATINGS, Warehouse
 from tests.conftest import data_root
 
+KEY = ("user_id", "book_id")
 
-def test_create_is_repeatable_and_registers_tables(spark, work_dir):
+
+def test_create_is_repeatable(spark, work_dir):
     tables = os.path.join(data_root(), "sf0.001")
     wh = Warehouse(spark, work_dir, namespace="dwh_layout",
                    seeds={"books": table_path(tables, "dim_books"), "fact_rating": table_path(tables, "fact_ratings")})
     first = sorted(tuple(r) for r in wh.create().collect())
-    second = sorted(tuple(r) for r in Warehouse(spark, work_dir, namespace="dwh_layout").create().collect())
-    assert first == second
-    assert len(wh.commits("fact_rating", refresh=True)) == 1
     names = {r.tableName for r in spark.sql("SHOW TABLES IN dwh_layout").collect()}
-    assert {"books", "fact_rating", "books_stg", "ratings_stg"} <= names
+    assert {"books", "fact_rating", "books_stg", "ratings_stg", "applied_deliveries"} <= names
+    assert sorted(tuple(r) for r in Warehouse(spark, work_dir, namespace="dwh_layout").create().collect()) == first
+    assert {r.tableName for r in spark.sql("SHOW TABLES IN dwh_layout").collect()} == names
     assert spark.table("dwh_layout.fact_rating").count() == read_table(spark, tables, "fact_ratings").count()
 
 
-def test_catalog_table_follows_publish(spark, work_dir):
-    wh = Warehouse(spark, work_dir, namespace="dwh_follow")
+@pytest.mark.parametrize("buckets", [None, 4])
+def test_readers_follow_what_is_published(spark, work_dir, buckets):
+    name = f"dwh_follow_{buckets}"
+    wh = Warehouse(spark, work_dir, namespace=name, fact_buckets=buckets)
     wh.create()
-    assert spark.table("dwh_follow.fact_rating").count() == 0
+    before = wh.current("fact_rating")
+    assert before.count() == 0 and wh.published_deliveries("fact_rating") == [] and not wh.is_bucketed("fact_rating")
     rows = spark.createDataFrame([(1, 2, 3), (2, 2, 5)], FACT_RATINGS)
-    wh.publish("fact_rating", rows, [1], key=("user_id", "book_id"), not_null=("user_id", "book_id", "rating"))
-    wh.refresh_catalog()
-    assert spark.table("dwh_follow.fact_rating").agg(F.sum("rating")).first()[0] == 8
-    assert wh.published_deliveries("fact_rating") == [1]
-
-
-def test_unreferenced_folders_lists_replaced_snapshots_and_staging(spark, work_dir):
-    from shelfwise.plans.ratings_load import load_ratings
-    from shelfwise.schemas import RATING_DELIVERIES
-
-    wh = Warehouse(spark, work_dir, namespace="dwh_unref")
-    lines = spark.createDataFrame([(1, 1, 4, 1), (2, 1, 5, 2)], RATING_DELIVERIES)
-    load_ratings(wh, lines)
-    stale = wh.unreferenced_folders()
-    current = wh.commits("fact_rating")[-1]["path"].rstrip("/")
-    assert not any(f.rstrip("/").endswith(current.split("/")[-1]) for f in stale)
-    snapshots = [f for f in stale if "/snapshots/fact_rating/" in f]
-    assert len(snapshots) == 2  # the empty first snapshot and the one after delivery 1
-    assert all(os.path.isdir(f.replace("file:", "")) for f in stale)
+    assert wh.publish("fact_rating", rows, [1], key=KEY, not_null=KEY) == 2
+    with pytest.raises(ConstraintViolation):
+        wh.publish("fact_rating", rows.unionByName(rows), [2], key=KEY)
+    assert spark.table(f"{name}.fact_rating").agg(F.sum("rating")).first()[0] == 8
+    assert wh.published_deliveries("fact_rating") == [1] and wh.is_bucketed("fact_rating") == bool(buckets)
+    assert before.count() == 0
+    wh.publish("fact_rating", rows.limit(1), [3], key=KEY)
+    assert Warehouse(spark, work_dir, namespace=name).published_deliveries("fact_rating") == [1, 3]
+
+
+def test_staging_starts_empty(spark, work_dir):
+    wh = Warehouse(spark, work_dir, namespace="dwh_staging")
+    wh.create()
+    rows = spark.createDataFrame([(1, 1, 2, 3), (2, 2, 2, 5)], STAGED_RATINGS)
+    assert wh.stage("ratings_stg", rows).count() == 2
+    assert wh.stage("ratings_stg", rows.limit(0)).count() == 0
+    assert spark.table("dwh_staging.ratings_stg").count() == 0
