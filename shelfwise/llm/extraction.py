@@ -1,7 +1,7 @@
 """Extract the main text of web pages with a tree-structured graphical model.
 
-The block elements of a page form a tree.  Each frames the page, is main text or is
-something else, which its own features and its parent suggest.  Messages passed
+The block elements of a page form a tree.  Each frames the page, is part of the main
+text or of something else, which its own features and its parent suggest.  Messages passed
 from the leaves to the root and back give the exact probability of each block, all
 others taken into account.
 """
@@ -31,8 +31,8 @@ ENDED_BY = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}),
             "option": ({"option"}, {"select"})}
 PARAGRAPH_HOLDERS = frozenset("article aside blockquote body button dd details div fieldset figure footer form header li main nav "
                               "section table td th".split())
-# An element frames the page, belongs to the main text or to anything else.
-KINDS = FRAME, MAIN, OTHER = range(3)
+# An element frames the page, begins or lies inside the main text, or begins or lies inside anything else.
+KINDS = FRAME, MAIN, MAIN_INSIDE, OTHER, OTHER_INSIDE = range(5)
 _NAME = re.compile(r"[a-z]+")
 
 
@@ -90,7 +90,7 @@ class PageTree(HTMLParser):
                 self.tags.append(tag)
                 names = f"{given.get('class') or ''} {given.get('id') or ''}".lower()
                 self.names.append(tuple(sorted({f"name {name}" for name in _NAME.findall(names)})))
-                self.marked.append("data-main" in given or self.marked[node])
+                self.marked.append("data-main" in given or (self.marked[node] and "data-other" not in given))
                 self.chars.append(0)
                 self.linked.append(0)
                 node = len(self.tags) - 1
@@ -121,11 +121,22 @@ class PageTree(HTMLParser):
         self.chars[node] += len(data)
         self.linked[node] += len(data) if self._links else 0
 
-    def features(self, node: int) -> tuple[str, ...]:
-        """Tag, names, length of its own text and how much of that is links."""
+    def features(self, node: int, sized: bool = True) -> tuple[str, ...]:
+        """Tag, names, how much of its own text is links and, if ``sized``, how long that is."""
         size = self.chars[node]
         links = round(self.linked[node] / size) if size else None
-        return ("tag " + self.tags[node], _SIZES[min(size, 999)], _LINKS[links], *self.names[node])
+        known = ("tag " + self.tags[node], _LINKS[links], *(self.names[node] or ("unnamed",)))
+        return (_SIZES[min(size, 999)], *known) if sized else known
+
+    def twins(self) -> list[int]:
+        """For each element the first one like it: elements without others inside that share parent, tag, names and links.
+
+        The items of a list say little more than one of them, so they count as one.
+        """
+        holds = set(self.parents)
+        first: dict[tuple, int] = {}
+        return [node if node in holds else first.setdefault((self.parents[node], *self.features(node, sized=False)), node)
+                for node in range(len(self.tags))]
 
 
 def _scaled(values: list[float]) -> list[float]:
@@ -142,29 +153,31 @@ class MainTextModel:
 
     def marginals(self, page: PageTree) -> list[float]:
         """Probability of each block element to be main text, by messages up and down the tree."""
-        n = len(page.tags)
-        # What a node and everything below it say about the node's kind.
-        below = [[1.0, 0.0, 0.0]]
-        evidence: dict[tuple[str, ...], list[float]] = {}
-        for node in range(1, n):
-            features = page.features(node)
-            if features not in evidence:
-                logs = [sum(column) for column in zip([0.0] * len(KINDS), *(
-                    self.features[f] for f in features if f in self.features))]
-                evidence[features] = _scaled([math.exp(max(x - max(logs), -50.0)) for x in logs])
-            below.append(evidence[features])
-        upward = [[1.0] * len(KINDS)] * n
-        for node in range(n - 1, 0, -1):
+        twins = page.twins()
+        nodes = [node for node in range(1, len(twins)) if twins[node] == node]
+        count = Counter(twins)
+        sums = [[0.0] * len(KINDS) for _ in twins]
+        for node in range(1, len(twins)):
+            own = sums[twins[node]]
+            for feature in page.features(node):
+                for kind, log in enumerate(self.features.get(feature, ())):
+                    own[kind] += log
+        # What a node and everything below it say about the node's kind; twins speak with one voice.
+        below = [[float(kind == FRAME) for kind in KINDS]] + [[]] * (len(twins) - 1)
+        for node in nodes:
+            below[node] = _scaled([math.exp(max((x - max(sums[node])) / count[node], -50.0)) for x in sums[node]])
+        upward = [[1.0] * len(KINDS)] * len(twins)
+        for node in reversed(nodes):
             upward[node] = [sum(c * b for c, b in zip(row, below[node])) for row in self.children]
             parent = page.parents[node]
             below[parent] = _scaled([b * u for b, u in zip(below[parent], upward[node])])
         # The parent's belief without this node's own message is what the rest of the page says.
-        belief = [below[0]]
-        for node in range(1, n):
+        belief = [below[0]] + [[]] * (len(twins) - 1)
+        for node in nodes:
             rest = [b / u for b, u in zip(belief[page.parents[node]], upward[node])]
-            belief.append(_scaled([own * sum(r * row[k] for r, row in zip(rest, self.children))
-                                   for k, own in enumerate(below[node])]))
-        return [kinds[MAIN] for kinds in belief]
+            belief[node] = _scaled([own * sum(r * row[k] for r, row in zip(rest, self.children))
+                                    for k, own in enumerate(below[node])])
+        return [belief[twin][MAIN] + belief[twin][MAIN_INSIDE] for twin in twins]
 
 
 def _kinds(page: PageTree) -> list[int]:
@@ -174,7 +187,8 @@ def _kinds(page: PageTree) -> list[int]:
     for node in range(len(kinds) - 1, 0, -1):
         if kinds[node] != OTHER and not page.marked[page.parents[node]]:
             kinds[page.parents[node]] = FRAME
-    return kinds
+    inside = {MAIN: MAIN_INSIDE, OTHER: OTHER_INSIDE}
+    return [inside[kind] if kind in inside and kinds[page.parents[node]] == kind else kind for node, kind in enumerate(kinds)]
 
 
 def train_model(pages: list[str]) -> MainTextModel:
@@ -184,7 +198,9 @@ def train_model(pages: list[str]) -> MainTextModel:
     for html in pages:
         page = PageTree(html)
         kinds = _kinds(page)
-        for node in range(1, len(kinds)):
+        for node, twin in enumerate(page.twins()):
+            if not node or twin != node:
+                continue
             seen[kinds[node]].update([*page.features(node), None])
             pairs[kinds[page.parents[node]]][kinds[node]] += 1
     features = set().union(*seen) - {None}
