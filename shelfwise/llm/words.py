@@ -52,7 +52,7 @@ def _power_tables() -> list[np.ndarray]:
     return _TABLES
 
 
-def pieces(texts: pa.Array, most_bytes: int = 1 << 22) -> Iterator[pa.Array]:
+def pieces(texts: pa.Array, most_bytes: int = 1 << 20) -> Iterator[pa.Array]:
     """The texts in slices of about ``most_bytes``, at least one text each, to keep working memory small."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     piece = (np.cumsum(sizes) - sizes) // most_bytes
