@@ -178,6 +178,11 @@ def _item_leaks(words: np.ndarray, pairs: np.ndarray, diagonals: np.ndarray, ind
 
 def leaks_in(text: str | Column, index: SeedIndex) -> Column:
     """The passages of a text that copy an item: ``item_id``, ``score``, ``start`` and ``end`` in code points."""
+    short: dict[bytes, list[int]] = {}
+    for item, own in enumerate(index.item_words):
+        if 0 < len(own) < LEAST_WORDS:
+            short.setdefault(own.tobytes(), []).append(item)
+
     @F.arrow_udf(LEAKS)
     def find(texts: pa.Array) -> pa.Array:
         out = []
@@ -190,6 +195,12 @@ def leaks_in(text: str | Column, index: SeedIndex) -> Column:
             inside = hits + SEED_WORDS <= first[owners + 1]
             hits, owners = hits[inside], owners[inside]
             found: list[list[dict]] = [[] for _ in range(len(piece))]
+
+            def leak(owner: int, item: int, start: int, end: int, score: int) -> dict:
+                places = starts[first[owner] + start], ends[first[owner] + end - 1]
+                start, end = (int(np.count_nonzero((data[bounds[owner]:p] & 0xC0) != 0x80)) for p in places)
+                return {"item_id": index.item_ids[item], "score": score / len(index.item_words[item]), "start": start, "end": end}
+
             for owner, own in zip(*_grouped(owners, hits)):
                 words, pairs = hashes[first[owner]:first[owner + 1]], runs[first[owner]:first[owner + 1] - 1]
                 n = np.searchsorted(index.seeds, runs[own], side="right") - low[own]
@@ -198,10 +209,10 @@ def leaks_in(text: str | Column, index: SeedIndex) -> Column:
                 order = np.lexsort((diagonals, index.items[rows]))
                 for item, own_diagonals in zip(*_grouped(index.items[rows][order], diagonals[order])):
                     for start, end, score in _item_leaks(words, pairs, own_diagonals, index, item):
-                        places = starts[first[owner] + start], ends[first[owner] + end - 1]
-                        start, end = (int(np.count_nonzero((data[bounds[owner]:p] & 0xC0) != 0x80)) for p in places)
-                        found[owner].append({"item_id": index.item_ids[item], "score": score / len(index.item_words[item]),
-                                             "start": start, "end": end})
+                        found[owner].append(leak(owner, item, start, end, score))
+            for owner in np.flatnonzero(np.diff(first) < LEAST_WORDS) if short else ():
+                words = hashes[first[owner]:first[owner + 1]]
+                found[owner].extend(leak(owner, item, 0, len(words), len(words)) for item in short.get(words.tobytes(), ()))
             out.extend(found)
         return pa.array(out, pa.list_(pa.struct([("item_id", pa.int64()), ("score", pa.float64()),
                                                  ("start", pa.int64()), ("end", pa.int64())])))
@@ -217,9 +228,9 @@ def leaks_from(documents: DataFrame, benchmark: DataFrame, min_score: float = MI
 
     The items travel to every task.  They are taken in blocks of at most about
     ``BLOCK_BYTES`` of text, with one pass over the documents for each, so a
-    benchmark of any size fits.  Items of fewer than ``LEAST_WORDS`` words say
-    too little to prove a leak and are left out, as are NULL texts; a NULL
-    document has no leaks.
+    benchmark of any size fits.  An item of fewer than ``LEAST_WORDS`` words
+    says too little to prove a leak inside other text; it is found where a document is
+    nothing but these words.  NULL items are left out; a NULL document has no leaks.
     """
     items = benchmark.select("item_id", "text").where("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0

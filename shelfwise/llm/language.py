@@ -21,7 +21,7 @@ _NO_LETTERS = re.compile(r"[\W\d_]+")
 _CHUNK_BYTES = 1024
 # In labelled texts at least half, mostly over 95 %, of all runs of three bytes occur in the dictionaries; in random
 # letters about a quarter do.  One labelled text in 300 has a smaller lead than this: those that repeat one word.
-MIN_FAMILIAR, MIN_LEAD = 0.6, 0.003
+MIN_FAMILIAR, MIN_LEAD, SHORT_BYTES = 0.6, 0.003, 50
 
 
 def _letters(text: str) -> bytes:
@@ -103,37 +103,40 @@ def _byte_triples(data: bytes) -> np.ndarray:
     return codes[:-2] << 16 | codes[1:-1] << 8 | codes[2:]
 
 
-def familiar_share(text: str | Column, dictionaries: dict[str, bytes]) -> Column:
-    """The share of a text's runs of three bytes that any dictionary holds; 0 for a text without a letter.
+def is_clear(text: str | Column, dictionaries: dict[str, bytes], min_lead: float = MIN_LEAD,
+             min_familiar: float = MIN_FAMILIAR) -> Column:
+    """Whether the language of a text column is beyond doubt; never NULL.
 
-    Unlike the lead, it also says something about texts of a few words.
+    It isn't for texts that are NULL or hold no letter, those of which less than
+    ``min_familiar`` is known from the dictionaries, such as random letters or an
+    unknown script, and those with a narrow lead over the runner-up.  The lead asked
+    for is ``min_lead`` for each byte past the first ``SHORT_BYTES``: texts
+    of a few words are too short to show one.
     """
-    @F.pandas_udf("double")
-    def share(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("boolean")
+    def judge(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        compressors = _compressors(dictionaries)
         known = np.zeros(1 << 24, bool)
         for content in dictionaries.values():
             known[_byte_triples(content)] = True
+
+        def clear(text: str | None) -> bool:
+            data = _letters(text) if text else b""
+            if not data or known[_byte_triples(data)].mean() < min_familiar:
+                return False
+            lang, _, lead = classify(text, compressors)
+            return lang != UNDETERMINED and lead * len(data) >= min_lead * (len(data) - SHORT_BYTES)
+
         for texts in batches:
-            letters = [_letters(t) if t else b"" for t in texts]
-            yield pd.Series([float(known[_byte_triples(b)].mean()) if b else 0.0 for b in letters], dtype="float64")
+            yield pd.Series([clear(text) for text in texts], dtype="bool")
 
-    return share(text)
+    return judge(text)
 
 
 def accepted_languages(documents: DataFrame, dictionaries: dict[str, bytes], min_lead: float = MIN_LEAD,
-                       short_chars: int = 200, min_familiar: float = MIN_FAMILIAR) -> DataFrame:
-    """The documents whose language is clear.
-
-    Rejected are texts that are NULL or hold no letter, those of which less than
-    ``min_familiar`` is known from the dictionaries, such as random letters or an
-    unknown script, and those whose lead over the runner-up is not above ``min_lead``.
-    Texts of up to ``short_chars`` characters are too short to show a lead; for them
-    the first two rules decide.  Columns stay.
-    """
-    found = documents.withColumn("_language", language_of("text", dictionaries))
-    clear = (F.col("_language.lead") > min_lead) | (F.length("text") <= short_chars)
-    familiar = familiar_share("text", dictionaries) >= min_familiar
-    return found.where((F.col("_language.lang") != UNDETERMINED) & clear & familiar).drop("_language")
+                       min_familiar: float = MIN_FAMILIAR) -> DataFrame:
+    """The documents whose language is clear, as ``is_clear`` says, with all their columns."""
+    return documents.where(is_clear("text", dictionaries, min_lead, min_familiar))
 
 
 def document_languages(spark, sf_dir: str) -> DataFrame:
