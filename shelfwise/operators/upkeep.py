@@ -15,6 +15,8 @@ from shelfwise.operators.merge import STORED, rating_history
 from shelfwise.schemas import FACT_KEY
 
 STARS = (1, 2, 3, 4, 5)
+# A change in any of these starts a new version of a book's catalogue entry.
+VERSIONED = ("source_book_id", "title", "authors", "original_publication_year", "language_code")
 
 
 def withdrawn_ratings(fact: DataFrame, staged: DataFrame, delivery: int) -> DataFrame:
@@ -117,3 +119,19 @@ def raters_of_ranges(summaries: DataFrame, deliveries: list[int]) -> DataFrame:
     runs = carried_forward(sums, deliveries, ["first_delivery", "book_id"], "last_delivery")
     return runs.select("first_delivery", "last_delivery", "book_id", "raters", quantile(1).alias("lower_quartile"),
                        quantile(2).alias("median_rating"), quantile(3).alias("upper_quartile"))
+
+
+def book_versions(books: DataFrame, staged: DataFrame) -> DataFrame:
+    """Every version of each book's entry: ``book_id, version, from_delivery, to_delivery`` and the ``VERSIONED`` columns.
+
+    ``books`` are the entries before the accepted, ``staged`` deliveries; their
+    ``from_delivery`` is NULL, as is ``to_delivery`` of the version that still holds.  NULL is a value.
+    """
+    entries = books.select(F.lit(STORED).alias("_since"), "book_id", *VERSIONED).unionByName(
+        staged.select(F.col("delivery").cast("long").alias("_since"), "book_id", *VERSIONED))
+    by_book = Window.partitionBy("book_id").orderBy("_since")
+    entry = F.struct(*VERSIONED)
+    starts = entries.withColumn("_before", F.lag(entry).over(by_book)).where(F.col("_before").isNull() | ~F.col("_before").eqNullSafe(entry))
+    since = F.when(F.col("_since") > STORED, F.col("_since")).cast("int")
+    return starts.select("book_id", F.row_number().over(by_book).alias("version"), since.alias("from_delivery"),
+                         F.lead("_since").over(by_book).cast("int").alias("to_delivery"), *VERSIONED)

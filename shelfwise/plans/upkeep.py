@@ -1,4 +1,4 @@
-"""Named jobs that keep loaded tables right: withdrawn deliveries, running totals and delivery summaries."""
+"""Named jobs that keep loaded tables right: withdrawn deliveries, running totals, delivery summaries and book history."""
 
 from __future__ import annotations
 
@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.sql_text import bayes3_sql, dec_sql, half_up_sql
 from shelfwise.operators import merge, upkeep
-from shelfwise.operators.cleaning import stage_rating_lines
+from shelfwise.operators.cleaning import stage_catalog_lines, stage_rating_lines
+from shelfwise.plans.deliveries import staged_catalog_select
+from shelfwise.plans.loads import first_rejected_delivery
 from shelfwise.session import new_work_dir
 from shelfwise.sources.parts import PartedFact
-from shelfwise.sources.tables import fact_ratings, rating_deliveries
+from shelfwise.sources.tables import book_deliveries, dim_books, fact_ratings, rating_deliveries
 
 log = logging.getLogger(__name__)
 
@@ -114,3 +116,32 @@ SELECT a.delivery AS first_delivery, b.delivery AS last_delivery, book_id, COUNT
        CAST(quantile_disc(rating, 0.75) AS INTEGER) AS upper_quartile
 FROM n a JOIN n b ON a.delivery <= b.delivery JOIN v ON v.delivery BETWEEN a.delivery AND b.delivery GROUP BY ALL
 """
+
+
+def keep_book_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every book's catalogue entry, written as a table.
+
+    The first delivery with a NULL or repeated ``book_id`` is logged; it and later ones don't count.
+    """
+    lines = book_deliveries(spark, tables_dir)
+    rejected = first_rejected_delivery(lines)
+    if rejected is not None:
+        log.warning("catalogue delivery %s rejected: NULL or repeated book_id", rejected)
+        lines = lines.where(F.col("delivery") < rejected)
+    history = upkeep.book_versions(dim_books(spark, tables_dir), stage_catalog_lines(lines))
+    return _written(history, f"{new_work_dir(spark, 'history')}/book_history")
+
+
+_VERSIONED = "source_book_id, title, authors, original_publication_year, language_code"
+
+KEEP_BOOK_HISTORY_SQL = f"""
+WITH bad AS (SELECT MIN(delivery) AS d FROM (SELECT delivery, book_id FROM book_deliveries
+             GROUP BY delivery, book_id HAVING book_id IS NULL OR COUNT(*) > 1)),
+e AS (SELECT -2147483649 AS d, book_id, {_VERSIONED} FROM dim_books UNION ALL
+      SELECT delivery, book_id, {_VERSIONED} FROM ({staged_catalog_select()}) WHERE delivery < COALESCE((SELECT d FROM bad), 2147483648)),
+h AS (SELECT *, lag(row({_VERSIONED})) OVER w AS before, row_number() OVER w AS place FROM e WINDOW w AS (PARTITION BY book_id ORDER BY d)),
+v AS (SELECT * FROM h WHERE place = 1 OR before IS DISTINCT FROM row({_VERSIONED}))
+SELECT book_id, CAST(row_number() OVER w AS INTEGER) AS version, CAST(CASE WHEN d > -2147483649 THEN d END AS INTEGER) AS from_delivery,
+       CAST(lead(d) OVER w AS INTEGER) AS to_delivery, {_VERSIONED}
+FROM v WINDOW w AS (PARTITION BY book_id ORDER BY d)
+"""

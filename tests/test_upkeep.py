@@ -15,6 +15,7 @@ from tests.oracle import compare, duck
 CASES = [
     (upkeep.withdraw_rating_delivery, upkeep.WITHDRAW_RATING_DELIVERY_SQL),
     (upkeep.maintain_book_totals, upkeep.MAINTAIN_BOOK_TOTALS_SQL),
+    (upkeep.keep_book_history, upkeep.KEEP_BOOK_HISTORY_SQL),
     (upkeep.readers_over_delivery_ranges, upkeep.READERS_OVER_DELIVERY_RANGES_SQL),
 ]
 LINES = "delivery int, user_id long, book_id long, rating int"
@@ -71,3 +72,13 @@ def test_totals_carry_over_a_delivery_without_valid_lines(spark):
     totals = operators.carried_totals(operators.book_totals(fact), changes, [-5, 3, 9])
     assert {tuple(r[c] for c in ("delivery", "book_id", "ratings", "stars")) for r in totals.collect()} == {
         (-5, 1, 1, 1), (-5, 2, 1, 5), (3, 1, 1, 1), (3, 2, 1, 5), (9, 1, 2, 6), (9, 2, 1, 5), (9, 7, 1, 2)}
+
+
+def test_versions_of_a_book(spark):
+    columns = "delivery int, book_id long, source_book_id long, title string, authors string, original_publication_year long, language_code string"
+    rows = [(None, 1, 5, "A", None, 1990, "eng"), (1, 1, 5, "A", None, 1990, "eng"), (2, 1, None, "A", None, 1990, "eng"),
+            (4, 1, 5, "A", None, 1990, "eng"), (2, 2, 7, None, None, None, None), (3, 2, 7, None, None, None, None)]
+    frame = spark.createDataFrame(rows, columns)
+    found = operators.book_versions(frame.where("delivery is null"), frame.where("delivery is not null")).collect()
+    assert sorted((tuple(r)[:5] for r in found), key=lambda r: r[:2]) == [
+        (1, 1, None, 2, 5), (1, 2, 2, 4, None), (1, 3, 4, None, 5), (2, 1, 2, None, 7)]
