@@ -196,6 +196,20 @@ def _qualifying(met: DataFrame, key: str) -> DataFrame:
     return bounds.where("28 * shared >= least(12 * other_least - 9 * most, 12 * least - 9 * other_most) + 7").select(key, "other")
 
 
+def _smaller_first(meeting: DataFrame, grouped: DataFrame) -> DataFrame:
+    """The pairs ``group, other`` turned so that ``group`` has no more rows in ``grouped`` than ``other``.
+
+    Its members are the ones to ask, so the many members of a large group aren't each
+    compared with every small group around it.
+    """
+    rows = grouped.groupBy("group").count()
+    sized = (meeting.join(rows.withColumnRenamed("count", "own"), "group")
+             .join(rows.select(F.col("group").alias("other"), F.col("count").alias("others")), "other"))
+    turned = F.col("own") > F.col("others")
+    return sized.select(F.when(turned, F.col("other")).otherwise(F.col("group")).alias("group"),
+                        F.when(turned, F.col("group")).otherwise(F.col("other")).alias("other"))
+
+
 def similar_documents(documents: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every document (``doc_id``, ``text``).
 
@@ -233,9 +247,10 @@ def similar_documents(documents: DataFrame) -> DataFrame:
         .withColumn("group", F.coalesce("root", "set_key")).drop("root"), folder)
     matrix = grouped.groupBy("token", "group").agg(F.min("n").alias("least"), F.max("n").alias("most"))
     other = matrix.select("token", F.col("group").alias("other"), F.col("least").alias("other_least"), F.col("most").alias("other_most"))
-    meeting = _saved(_qualifying(matrix.join(other, "token").where("group < other"), "group"), folder)
+    meeting = _smaller_first(_qualifying(matrix.join(other, "token").where("group < other"), "group"), grouped)
+    meeting = _saved(meeting, folder)
 
-    # Of two groups that meet, each member of one is a query that opens the other only if their union allows a link.
+    # Of two groups that meet, each member of the smaller is a query that opens the other only if its union allows a link.
     queries = grouped.select("token", "group", F.col("set_key").alias("a"), "n")
     asked = queries.join(meeting, "group").withColumn("least", F.col("n")).withColumn("most", F.col("n"))
     opened = _saved(_qualifying(asked.join(other, ["token", "other"]), "a"), folder)
