@@ -171,15 +171,13 @@ def _prefix(n: Column) -> Column:
     return n - F.ceil(3 * n / 4) + 1
 
 
-def _hopeful(met: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` whose sets, of sizes ``n`` and ``m``, can link; ``met`` has a row for each leading token they share.
+def _can_link(shared: Column) -> Column:
+    """Whether sets of sizes ``n`` and ``m`` with so many leading tokens in common can link.
 
     Past the leading part of one of the two, they can share no more than what is left of it.
     """
     n, m = F.col("n"), F.col("m")
-    most = F.col("count") + F.greatest(n - _prefix(n), m - _prefix(m))
-    alike = met.where((4 * n >= 3 * m) & (4 * m >= 3 * n))
-    return alike.groupBy("a", "b", "n", "m").count().where(most >= F.ceil(3 * (n + m) / 7)).select("a", "b")
+    return shared + F.greatest(n - _prefix(n), m - _prefix(m)) >= F.ceil(3 * (n + m) / 7)
 
 
 def _qualifying(met: DataFrame, key: str) -> DataFrame:
@@ -196,6 +194,25 @@ def _qualifying(met: DataFrame, key: str) -> DataFrame:
     return bounds.where("28 * shared >= least(12 * other_least - 9 * most, 12 * least - 9 * other_most) + 7").select(key, "other")
 
 
+def _seeds(asked: DataFrame, matrix: DataFrame) -> DataFrame:
+    """``a, n, other, token``: the tokens by which query ``a`` looks up members of the groups that may hold a link.
+
+    ``asked`` has a row for each leading token of a query and each group ``other`` it
+    faces.  If the two share k leading tokens and a link takes r of them, any member that
+    links has one of the k - r + 1 that the fewest members have, so the others needn't be
+    looked up.  This spares a query the tokens that all members of a large group have.
+    """
+    faced = matrix.select("token", F.col("group").alias("other"), "least", "most", "members")
+    shared = asked.join(faced, ["token", "other"]).where("4 * n >= 3 * least and 4 * most >= 3 * n")
+    group = Window.partitionBy("a", "other")
+    ranked = (shared.withColumn("shared", F.count(F.lit(1)).over(group))
+              .withColumn("least", F.min("least").over(group)).withColumn("most", F.max("most").over(group))
+              .withColumn("place", F.row_number().over(group.orderBy("members", "token"))))
+    # Sets of n and m <= n shingles need 3 m / 7 - 9 n / 28 + 1 / 4, as between groups.
+    needed = F.expr("ceil((greatest(0, least(12 * least - 9 * n, 12 * n - 9 * most)) + 7) / 28)")
+    return ranked.where(F.col("place") <= F.col("shared") - needed + 1).select("a", "n", "other", "token")
+
+
 def _smaller_first(meeting: DataFrame, grouped: DataFrame) -> DataFrame:
     """The pairs ``group, other`` turned so that ``group`` has no more rows in ``grouped`` than ``other``.
 
@@ -236,7 +253,8 @@ def similar_documents(documents: DataFrame) -> DataFrame:
               .groupBy("set_key").agg(F.max_by("leader", F.struct("count", "leader")).alias("b")))
     met = (tokens.join(chosen, "set_key").select("token", F.col("set_key").alias("a"), "n", "b")
            .join(tokens.select("token", F.col("set_key").alias("b"), F.col("n").alias("m")), ["token", "b"]))
-    closest = _hopeful(met)
+    closest = (met.where("4 * n >= 3 * m and 4 * m >= 3 * n").groupBy("a", "b", "n", "m").count()
+               .where(_can_link(F.col("count"))).select("a", "b"))
     closest = _saved(closest, folder)
     near = _saved(similar_pairs(closest, _sets_of(documents, owners, closest, folder)), folder)
     groups = connected_components(near)
@@ -245,18 +263,22 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     grouped = _saved(tokens.distinct().join(
         groups.withColumnRenamed("id", "set_key"), "set_key", "left")
         .withColumn("group", F.coalesce("root", "set_key")).drop("root"), folder)
-    matrix = grouped.groupBy("token", "group").agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    matrix = grouped.groupBy("token", "group").agg(
+        F.min("n").alias("least"), F.max("n").alias("most"), F.count(F.lit(1)).alias("members"))
     other = matrix.select("token", F.col("group").alias("other"), F.col("least").alias("other_least"), F.col("most").alias("other_most"))
     meeting = _smaller_first(_qualifying(matrix.join(other, "token").where("group < other"), "group"), grouped)
     meeting = _saved(meeting, folder)
 
     # Of two groups that meet, each member of the smaller is a query that opens the other only if its union allows a link.
     queries = grouped.select("token", "group", F.col("set_key").alias("a"), "n")
-    asked = queries.join(meeting, "group").withColumn("least", F.col("n")).withColumn("most", F.col("n"))
-    opened = _saved(_qualifying(asked.join(other, ["token", "other"]), "a"), folder)
+    opened = _saved(_seeds(queries.join(meeting, "group").drop("group"), matrix), folder)
     members = grouped.select("token", F.col("group").alias("other"), F.col("set_key").alias("b"), F.col("n").alias("m"))
-    met = queries.drop("group").join(opened, "a").join(members, ["token", "other"])
-    pairs = _saved(_hopeful(met), folder)
+    candidates = (opened.join(members, ["token", "other"]).where("4 * n >= 3 * m and 4 * m >= 3 * n")
+                  .select("a", "b", "n", "m").distinct())
+    leading = grouped.groupBy("set_key").agg(F.collect_list("token").alias("leading"))
+    compared = (candidates.join(leading.select(F.col("set_key").alias("a"), F.col("leading").alias("first")), "a")
+                .join(leading.select(F.col("set_key").alias("b"), F.col("leading").alias("second")), "b"))
+    pairs = _saved(compared.where(_can_link(F.size(F.array_intersect("first", "second")))).select("a", "b"), folder)
     links = near.unionByName(similar_pairs(pairs, _sets_of(documents, owners, pairs, folder)))
 
     roots = connected_components(links).withColumnRenamed("id", "set_key")
