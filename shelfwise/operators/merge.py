@@ -4,8 +4,7 @@ Ratings: within one delivery the highest rating of a pair wins; across
 deliveries the later delivery wins, even when lower.  Applying a sequence of
 deliveries to a fact is therefore one aggregation: for each pair keep the
 entry with the largest (delivery, rating), where the stored fact comes before
-every delivery.  That needs a single shuffle by pair, with map-side partial
-aggregation that collapses repeated lines and hot pairs before they move.
+every delivery.  That needs a single shuffle by pair.
 
 Books: only ``source_book_id`` of a known book changes (a NULL overwrites);
 new books are inserted whole; nothing is deleted.
@@ -22,6 +21,23 @@ from shelfwise.schemas import DIM_BOOK_COLUMNS, FACT_KEY
 STORED = -(1 << 31) - 1
 
 
+# More rows than this are dealt by pair before they are aggregated, about so many to a task.
+ROWS_A_TASK = 2_000_000
+
+
+def dealt_by_pair(rows: DataFrame, parts: int | None = None) -> DataFrame:
+    """``rows`` with equal pairs of user and book in one partition, of which there are more the more rows there are.
+
+    Nearly all pairs differ, so aggregating them where they are read would save no
+    shuffle, but hold all pairs of a file in memory.  Few rows stay where they are.
+    ``parts`` sets the number of partitions, such as the buckets of a table to write.
+    """
+    n = rows.count()
+    if n <= ROWS_A_TASK:
+        return rows
+    return rows.repartition(parts or max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), n // ROWS_A_TASK), *FACT_KEY)
+
+
 def dedupe_max(df: DataFrame, keys=FACT_KEY, value: str = "rating") -> DataFrame:
     """One row per key with the highest ``value``."""
     return df.groupBy(*keys).agg(F.max(value).alias(value))
@@ -51,14 +67,14 @@ def _unpack_rating(code):
 
 
 def apply_rating_deliveries(fact: DataFrame, staged: DataFrame, value: str = "rating",
-                            track: list[int] | None = None) -> DataFrame:
+                            track: list[int] | None = None, parts: int | None = None) -> DataFrame:
     """The fact after applying staged deliveries in ascending order.
 
     ``staged`` holds valid lines with ``delivery, user_id, book_id, rating``;
     any delivery number will do.  Equal to deduplicating each delivery
     to its highest rating per pair and upserting the deliveries one by one.
     The (delivery, rating) pair is packed into one long so that the merge is
-    a plain ``max`` hash aggregation with map-side partial aggregation.
+    a plain ``max`` hash aggregation.  ``parts`` is passed to ``dealt_by_pair``.
 
     With ``track``, extra columns describe each pair's history for reports:
     ``_stored`` tells whether the pair was in the fact, ``_first`` is the
@@ -68,7 +84,8 @@ def apply_rating_deliveries(fact: DataFrame, staged: DataFrame, value: str = "ra
     entries = (fact.select(F.lit(STORED).alias("_delivery"), *FACT_KEY, F.col(value).alias("_value"))
                .unionByName(staged.select(F.col("delivery").alias("_delivery"), *FACT_KEY,
                                           F.col(value).alias("_value"))))
-    aggs = [F.max(_pack(F.col("_delivery"), F.col("_value"))).alias("_code")]
+    entries = dealt_by_pair(entries.select(*FACT_KEY, "_delivery", _pack(F.col("_delivery"), F.col("_value")).alias("_code")), parts)
+    aggs = [F.max("_code").alias("_code")]
     if track:
         aggs.append(F.max(F.col("_delivery") == STORED).alias("_stored"))
         aggs.append(F.min("_delivery").alias("_first"))
@@ -81,7 +98,7 @@ def apply_rating_deliveries(fact: DataFrame, staged: DataFrame, value: str = "ra
 
 
 def merge_rating_deliveries(fact: DataFrame, staged: DataFrame, track: list[int] | None = None,
-                            value: str = "rating") -> DataFrame:
+                            value: str = "rating", parts: int | None = None) -> DataFrame:
     """The fact after applying staged deliveries, as a join of the fact with the deliveries' pairs.
 
     Gives the same rows as ``apply_rating_deliveries``, but only the staged
@@ -93,7 +110,7 @@ def merge_rating_deliveries(fact: DataFrame, staged: DataFrame, track: list[int]
     """
     aggs = [F.max(_pack(F.col("delivery"), F.col(value))).alias("_code"), F.min("delivery").alias("_first")]
     aggs += [F.max(F.col("delivery") == d).alias(f"_in_{d}") for d in (track or [])]
-    pairs = staged.groupBy(*FACT_KEY).agg(*aggs)
+    pairs = dealt_by_pair(staged, parts).groupBy(*FACT_KEY).agg(*aggs)
     stored = fact.select(*FACT_KEY, F.col(value).alias("_stored_value"), F.lit(True).alias("_stored"))
     joined = stored.join(pairs, list(FACT_KEY), "full_outer")
     rating = F.when(F.col("_code").isNotNull(), _unpack_rating(F.col("_code"))).otherwise(F.col("_stored_value"))
