@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.exact import half_up_div, scaled_to_decimal
 from shelfwise.operators.cleaning import rating_load_counts, stage_rating_lines
-from shelfwise.operators.merge import STORED, rating_history
+from shelfwise.operators.merge import STORED, dealt_by_pair, rating_history
 from shelfwise.schemas import FACT_KEY
 
 
@@ -31,11 +31,11 @@ def ratings_load_report(fact: DataFrame, lines: DataFrame) -> DataFrame:
     Deliveries apply in ascending order to ``fact``.
     """
     counts = rating_load_counts(lines)
-    staged = stage_rating_lines(lines)
+    staged = dealt_by_pair(stage_rating_lines(lines))
     pairs = staged.groupBy("delivery", *FACT_KEY).agg(F.lit(1).alias("_one"))
     entries = (fact.select(F.lit(STORED).alias("delivery"), *FACT_KEY)
                .unionByName(pairs.select("delivery", *FACT_KEY)))
-    first_seen = entries.groupBy(*FACT_KEY).agg(F.min("delivery").alias("delivery"))
+    first_seen = dealt_by_pair(entries).groupBy(*FACT_KEY).agg(F.min("delivery").alias("delivery"))
     new_pairs = first_seen.groupBy("delivery").agg(F.count(F.lit(1)).alias("_new"))
     merged = pairs.groupBy("delivery").agg(F.count(F.lit(1)).alias("pairs_merged"))
     per_delivery = (counts.join(merged, "delivery", "left")
