@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.operators.merge import dealt_by_pair
 from shelfwise.schemas import FACT_KEY
 
 
@@ -61,7 +62,7 @@ def constraint_violations(df: DataFrame, not_null=(), checks: dict[str, Column]
 def fact_violations(df: DataFrame) -> DataFrame:
     """The rating fact's rules: three NOT NULLs, rating 1..5 and a unique (user_id, book_id)."""
     return constraint_violations(
-        df,
+        dealt_by_pair(df),
         not_null=("user_id", "book_id", "rating"),
         checks={"rating_between_1_and_5": F.col("rating").between(1, 5)},
         unique=FACT_KEY,
