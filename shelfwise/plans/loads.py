@@ -24,7 +24,7 @@ from shelfwise.sources.warehouse import PUBLISHED_TABLES, Warehouse
 
 log = logging.getLogger(__name__)
 
-ROWS_A_BUCKET = 50_000_000
+ROWS_A_BUCKET = 1_000_000
 
 
 def new_warehouse(spark: SparkSession, tables_dir: str, purpose: str) -> Warehouse:

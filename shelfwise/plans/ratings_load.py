@@ -88,7 +88,7 @@ def load_ratings(warehouse: Warehouse, lines: DataFrame, hook: StepHook | None =
         # A bucketed fact stays in its buckets and only the staged lines are shuffled.
         merge = merge_rating_deliveries if warehouse.is_bucketed("fact_rating") else apply_rating_deliveries
         warehouse.publish(
-            "fact_rating", merge(warehouse.current("fact_rating"), staged), chunk, key=FACT_KEY, not_null=RATING_COLUMNS,
+            "fact_rating", merge(warehouse.current("fact_rating"), staged, parts=warehouse.buckets.get("fact_rating")), chunk, key=FACT_KEY, not_null=RATING_COLUMNS,
             checks={"rating_between_1_and_5": F.col("rating").between(RATING_MIN, RATING_MAX)})
         if hook:
             for delivery in chunk:
