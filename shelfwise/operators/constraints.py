@@ -59,10 +59,13 @@ def constraint_violations(df: DataFrame, not_null=(), checks: dict[str, Column]
     return totals.select(F.inline(entries))
 
 
-def fact_violations(df: DataFrame) -> DataFrame:
-    """The rating fact's rules: three NOT NULLs, rating 1..5 and a unique (user_id, book_id)."""
+def fact_violations(df: DataFrame, dealt: bool = False) -> DataFrame:
+    """The rating fact's rules: three NOT NULLs, rating 1..5 and a unique (user_id, book_id).
+
+    ``dealt`` says that ``df`` is bucketed by pair, so that it is checked where it lies.
+    """
     return constraint_violations(
-        dealt_by_pair(df),
+        df if dealt else dealt_by_pair(df),
         not_null=("user_id", "book_id", "rating"),
         checks={"rating_between_1_and_5": F.col("rating").between(1, 5)},
         unique=FACT_KEY,

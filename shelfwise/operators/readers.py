@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.operators.merge import dedupe_max
+from shelfwise.operators.merge import dealt_by_pair, dedupe_max
+
+# More pairs of books than this, one for each reader of both, are counted in more tasks.
+PAIRS_A_TASK = 2_000_000
 
 
 def similar_books(fact: DataFrame, books: DataFrame, k: int = 10) -> DataFrame:
@@ -13,14 +16,19 @@ def similar_books(fact: DataFrame, books: DataFrame, k: int = 10) -> DataFrame:
 
     ``similarity`` is the number of common readers divided by the readers of either
     book; ties go to the smaller id.  Pairs are formed per reader, so no reader
-    gives more of them than the catalogue has pairs, and are counted before they move.
+    gives more of them than the catalogue has pairs, and are dealt out by pair before
+    they are counted, so that a task holds no more of them the more ratings there are.
     """
     ids = books.select(F.col("source_book_id").alias("book_id")).distinct()
-    read = fact.join(ids, "book_id", "left_semi").select("user_id", "book_id").distinct()
+    read = dealt_by_pair(fact.join(ids, "book_id", "left_semi").select("user_id", "book_id")).distinct()
     readers = read.groupBy("book_id").agg(F.count(F.lit(1)).alias("readers"))
     one = read.select("user_id", F.col("book_id").alias("a"))
     other = read.select("user_id", F.col("book_id").alias("b"))
-    common = one.join(other, "user_id").where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("common_readers"))
+    pairs = one.join(other, "user_id").where("a < b").select("a", "b")
+    n = read.groupBy("user_id").count().agg(F.sum(F.expr("count * (count - 1) div 2"))).first()[0] or 0
+    if n > PAIRS_A_TASK:
+        pairs = pairs.repartition(max(int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions")), n // PAIRS_A_TASK), "a", "b")
+    common = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("common_readers"))
     scored = (common.join(readers.toDF("a", "readers_a"), "a").join(readers.toDF("b", "readers_b"), "b")
               .withColumn("similarity", F.col("common_readers") / (F.expr("readers_a + readers_b - common_readers"))))
     sides = F.array(F.struct(F.col("a").alias("source_book_id"), F.col("b").alias("similar_source_book_id")),

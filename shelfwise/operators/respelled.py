@@ -3,10 +3,16 @@
 Comparing every two books does not scale, so only those are compared that agree in one
 of several small samples of their character sequences (MinHash with banding).  The more
 two labels have in common, the surer they meet; the similarity itself is then exact.
+Most labels that meet differ too much all the same.  A bitmap of their sequences shows
+this where they meet, so what moves between tasks grows with the labels, not their pairs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +20,11 @@ from shelfwise.functions.text import first_author
 from shelfwise.session import new_work_dir
 
 GRAM = 3
-# Labels with a similarity of s meet in some band with a chance of 1 - (1 - s^4)^20: 0.996 at 0.7, 0.03 at 0.2.
-BANDS, BAND_HASHES = 20, 4
+# Labels with a similarity of s meet in some band with a chance of 1 - (1 - s^6)^45: 0.996 at 0.7, 0.003 at 0.2.
+BANDS, BAND_HASHES = 45, 6
+# A label's bitmap has so many words of 64 bits.
+WORDS = 4
+_BITMAP = [f"bitmap_{w}" for w in range(WORDS)]
 
 
 def _plain(text: Column) -> Column:
@@ -35,19 +44,66 @@ def book_labels(books: DataFrame) -> DataFrame:
         "book_id", F.concat("_title", F.lit(" "), "_author").alias("label"))
 
 
+def _sequences(label: Column) -> Column:
+    """The different character sequences of a label."""
+    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(label) - GRAM + 1), lambda i: F.substring(label, i, GRAM)))
+
+
+def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each label with a bitmap of its sequences and a hash for every band, made of their smallest hashes."""
+    factors = np.random.default_rng(1).integers(0, 1 << 63, (BANDS, BAND_HASHES, 2), np.uint64)
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        lists = batch.column(1)
+        starts = lists.offsets.to_numpy()[:-1] - lists.offsets[0].as_py()
+        hashes = lists.flatten().to_numpy().view(np.uint64)
+        bits = np.uint64(1) << (hashes & np.uint64(63))
+        word = (hashes >> np.uint64(6)) % np.uint64(WORDS)
+        bitmap = [np.bitwise_xor.reduceat(np.where(word == w, bits, np.uint64(0)), starts).view(np.int64) for w in range(WORDS)]
+        bands = np.zeros((batch.num_rows, BANDS), np.uint64)
+        for band in range(BANDS):
+            for times, plus in factors[band]:
+                mixed = (hashes ^ plus) * (times | np.uint64(1))
+                mixed ^= mixed >> np.uint64(32)
+                smallest = np.minimum.reduceat(mixed * np.uint64(0x9E3779B97F4A7C15), starts)
+                bands[:, band] = (bands[:, band] ^ smallest) * np.uint64(0xD6E8FEB86659FD93) + np.uint64(band)
+        offsets = pa.array(np.arange(0, bands.size + 1, BANDS, dtype=np.int32))
+        yield pa.RecordBatch.from_arrays([batch.column(0), lists.value_lengths(), *map(pa.array, bitmap), pa.ListArray.from_arrays(offsets, pa.array(bands.view(np.int64).ravel()))],
+                                         ["label", "size", *_BITMAP, "bands"])
+
+
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of labels with their exact similarity."""
+    for batch in batches:
+        found = []
+        for pair in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            one, other = ({label[i:i + GRAM] for i in range(len(label) - GRAM + 1)} for label in pair)
+            found.append(len(one & other) / len(one | other))
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.float64())], ["label", "other", "similarity"])
+
+
+def met_labels(labels: DataFrame, least: float) -> DataFrame:
+    """``label, other`` of labels that meet in a band and whose sizes and bitmaps allow a similarity of ``least``.
+
+    A sequence flips one bit of its label's bitmap, so two bitmaps differ in no more
+    bits than the labels have sequences that the other one lacks.
+    """
+    hashes = F.transform(_sequences(F.col("label")), lambda g: F.xxhash64(g))
+    words = "".join(f"{name} long, " for name in _BITMAP)
+    met = labels.select("label", hashes.alias("hashes")).mapInArrow(_sampled, f"label string, size int, {words}bands array<long>").select(
+        F.explode("bands").alias("band"), "label", "size", *_BITMAP)
+    one, other = met.alias("one"), met.alias("other")
+    differ = sum((F.bit_count(F.col(f"one.{w}").bitwiseXOR(F.col(f"other.{w}"))) for w in _BITMAP), F.lit(0))
+    # With n and m sequences, at least s of them common to both, (1 - s) / (1 + s) * (n + m) may differ.
+    may = differ * (1 + least) <= (F.col("one.size") + F.col("other.size")) * (1 - least) + 1e-6
+    return one.join(other, (F.col("one.band") == F.col("other.band")) & (F.col("one.label") < F.col("other.label")) & may).select(
+        F.col("one.label").alias("label"), F.col("other.label").alias("other")).distinct()
+
+
 def similar_labels(labels: DataFrame, least: float) -> DataFrame:
     """``label, other, similarity`` of different labels (``label``, distinct) that share at least ``least`` of their sequences."""
-    grams = labels.select("label", F.array_distinct(F.transform(
-        F.sequence(F.lit(1), F.length("label") - GRAM + 1), lambda i: F.substring("label", i, GRAM))).alias("grams"))
-    hashed = grams.select("label", F.explode("grams").alias("gram"))
-    smallest = hashed.groupBy("label").agg(*(F.min(F.xxhash64(F.lit(i), "gram")).alias(f"_{i}") for i in range(BANDS * BAND_HASHES)))
-    bands = F.array(*(F.xxhash64(F.lit(b), *(f"_{b * BAND_HASHES + i}" for i in range(BAND_HASHES))) for b in range(BANDS)))
-    met = smallest.select("label", F.explode(bands).alias("band"))
-    pairs = met.join(met.withColumnRenamed("label", "other"), "band").where("label < other").select("label", "other").distinct()
-    both = pairs.join(grams, "label").join(grams.select(F.col("label").alias("other"), F.col("grams").alias("other_grams")), "other")
-    common = F.size(F.array_intersect("grams", "other_grams"))
-    return both.select("label", "other", (common / (F.size("grams") + F.size("other_grams") - common)).alias("similarity")).where(
-        F.col("similarity") >= least)
+    return met_labels(labels, least).mapInArrow(_compared, "label string, other string, similarity double").where(F.col("similarity") >= least)
 
 
 def respelled_books(books: DataFrame, least: float = 0.7) -> DataFrame:

@@ -27,14 +27,15 @@ log = logging.getLogger(__name__)
 ROWS_A_BUCKET = 1_000_000
 
 
-def new_warehouse(spark: SparkSession, tables_dir: str, purpose: str) -> Warehouse:
+def new_warehouse(spark: SparkSession, tables_dir: str, purpose: str, lines: DataFrame | None = None) -> Warehouse:
     """A warehouse in a new shared folder, seeded with the stored dimension and fact.
 
     The fact is bucketed on (user_id, book_id), so every load after the first merges
-    without shuffling it: about ``ROWS_A_BUCKET`` ratings in each, and no fewer buckets
-    than shuffle partitions, as Spark would otherwise move them.
+    without shuffling it: about ``ROWS_A_BUCKET`` ratings in each, those in ``lines`` that
+    will be loaded included, and no fewer buckets than shuffle partitions, as Spark
+    would otherwise move them.
     """
-    rows = spark.read.parquet(table_path(tables_dir, "fact_ratings")).count()
+    rows = spark.read.parquet(table_path(tables_dir, "fact_ratings")).count() + (lines.count() if lines is not None else 0)
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), rows // ROWS_A_BUCKET)
     return Warehouse(spark, new_work_dir(spark, purpose), namespace=f"dwh_{uuid.uuid4().hex[:10]}",
                      seeds={"books": table_path(tables_dir, "dim_books"),
@@ -62,8 +63,9 @@ def load_ratings_full(spark: SparkSession, tables_dir: str) -> DataFrame:
     All pending deliveries are merged into one new fact, so it is rewritten once;
     each is still counted and recorded on its own.
     """
-    warehouse = new_warehouse(spark, tables_dir, "ratings-load")
-    load = load_ratings(warehouse, rating_deliveries(spark, tables_dir), deliveries_per_commit=None)
+    lines = rating_deliveries(spark, tables_dir)
+    warehouse = new_warehouse(spark, tables_dir, "ratings-load", lines)
+    load = load_ratings(warehouse, lines, deliveries_per_commit=None)
     _log_report(load.report)
     return load.fact
 

@@ -18,7 +18,7 @@ from shelfwise.sources.tables import book_deliveries, dim_books, fact_ratings, r
 
 log = logging.getLogger(__name__)
 
-ROWS_A_PART = 5_000_000
+ROWS_A_PART = 1_000_000
 FAULTY_DELIVERY = 2
 
 
@@ -34,9 +34,11 @@ def _written(frame: DataFrame, path: str) -> DataFrame:
 
 def loaded_fact(spark: SparkSession, tables_dir: str, folder: str) -> PartedFact:
     """The fact after all deliveries, published in parts of about ``ROWS_A_PART`` ratings, 64 at least."""
-    fact = fact_ratings(spark, tables_dir)
-    table = PartedFact(spark, folder, parts=max(64, fact.count() // ROWS_A_PART))
-    table.replace(merge.apply_rating_deliveries(fact, stage_rating_lines(rating_deliveries(spark, tables_dir))))
+    fact, staged = fact_ratings(spark, tables_dir), stage_rating_lines(rating_deliveries(spark, tables_dir))
+    # No fewer parts than shuffle partitions, as Spark would otherwise move ratings to check or change them.
+    parts = max(64, int(spark.conf.get("spark.sql.shuffle.partitions")), (fact.count() + staged.count()) // ROWS_A_PART)
+    table = PartedFact(spark, folder, parts)
+    table.replace(merge.apply_rating_deliveries(fact, staged, parts=parts))
     return table
 
 

@@ -1,6 +1,7 @@
 """The rating fact as a catalog table in parts, of which a change rewrites only some.
 
-A part holds the ratings whose user and book hash to its number.  A new version of
+A part holds the ratings whose user and book hash to its number, which is also their
+bucket, so that checks and changes read a part in place and don't move its ratings.  A new version of
 the table is an ordinary partitioned table whose partitions are the unchanged folders
 of the version before and new folders for the changed parts.  Readers use a view, which
 is switched to the new version in one step after its new parts have passed the checks,
@@ -31,7 +32,7 @@ class PartedFact:
 
     def part(self) -> Column:
         """The number of the part that a rating belongs to."""
-        return F.pmod(F.xxhash64(*FACT_KEY), F.lit(self.parts)).cast("int")
+        return F.pmod(F.hash(*(F.col(c).cast("long") for c in FACT_KEY)), F.lit(self.parts)).cast("int")
 
     def folders(self) -> dict[int, str]:
         """Where each part of the current version lies; parts without ratings have no folder."""
@@ -45,7 +46,7 @@ class PartedFact:
         return self.spark.table(self.view).select(*FACT_RATINGS.fieldNames())
 
     def replace(self, fact: DataFrame) -> None:
-        """Publish ``fact`` as a whole new version."""
+        """Publish ``fact`` as a whole new version; dealing it by pair into ``parts`` before saves moving it here."""
         self._publish({}, self._write(fact))
 
     def change(self, changes: DataFrame) -> list[int]:
@@ -57,27 +58,27 @@ class PartedFact:
         touched = sorted(r["part"] for r in changes.select("part").distinct().collect())
         if not touched:
             return []
-        old = self.spark.table(self.view).where(F.col("part").isin(touched))
-        kept = old.join(changes.select("part", *FACT_KEY), ["part", *FACT_KEY], "left_anti")
-        written = self._write(kept.select(*FACT_RATINGS.fieldNames()).unionByName(
-            changes.where("rating is not null").select(*FACT_RATINGS.fieldNames())))
+        old = self.spark.table(self.view).where(F.col("part").isin(touched)).select(*FACT_RATINGS.fieldNames())
+        dealt = changes.select(*FACT_RATINGS.fieldNames()).repartition(self.parts, *FACT_KEY)
+        kept = old.join(dealt.select(*FACT_KEY), list(FACT_KEY), "left_anti")
+        written = self._write(kept.unionByName(dealt.where("rating is not null")))
         self._publish({part: folder for part, folder in self.folders().items() if part not in touched}, written)
         return touched
 
     def _write(self, fact: DataFrame) -> dict[int, str]:
         """Write the parts of ``fact`` to a new folder, check them and say where each lies."""
-        path = f"{self.root}/parts-{uuid.uuid4().hex[:12]}"
+        name = f"parts_{uuid.uuid4().hex[:12]}"
         (fact.select(*(F.col(f.name).cast(f.dataType) for f in FACT_RATINGS)).withColumn("part", self.part())
-         .repartition("part").write.partitionBy("part").parquet(path))
-        written = self.spark.read.schema(f"{FACT_RATINGS.simpleString()[7:-1]}, part:int".replace(":", " ")).parquet(path)
+         .write.partitionBy("part").bucketBy(self.parts, *FACT_KEY).option("path", f"{self.root}/{name}").saveAsTable(f"{self.namespace}.{name}"))
+        written = self.spark.table(f"{self.namespace}.{name}")
         # Equal pairs are in one part, so checking the new parts checks the whole table.
-        enforce(fact_violations(written), "fact_rating")
+        enforce(fact_violations(written, dealt=True), "fact_rating")
         return {int(re.search(r"part=(\d+)/", file)[1]): posixpath.dirname(file) for file in written.inputFiles()}
 
     def _publish(self, kept: dict[int, str], written: dict[int, str]) -> None:
         name = f"{self.namespace}.fact_{uuid.uuid4().hex[:12]}"
         self.spark.sql(f"CREATE TABLE {name} (user_id BIGINT, book_id BIGINT, rating SMALLINT, part INT) USING parquet "
-                       f"PARTITIONED BY (part) LOCATION '{self.root}/{name}'")
+                       f"PARTITIONED BY (part) CLUSTERED BY ({', '.join(FACT_KEY)}) INTO {self.parts} BUCKETS LOCATION '{self.root}/{name}'")
         places = " ".join(f"PARTITION (part={part}) LOCATION '{folder}'" for part, folder in sorted((kept | written).items()))
         if places:
             self.spark.sql(f"ALTER TABLE {name} ADD {places}")

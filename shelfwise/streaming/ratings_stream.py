@@ -35,7 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.functions.exact import half_up_div, scaled_to_decimal
 from shelfwise.operators.cleaning import NULL_REASON, RANGE_REASON, drop_reason, is_valid_rating_line
-from shelfwise.operators.merge import STORED, _pack, _unpack_rating
+from shelfwise.operators.merge import STORED, _pack, _unpack_rating, dealt_by_pair
 from shelfwise.schemas import FACT_KEY, RATING_DELIVERIES
 from shelfwise.sources.files import create_new_file, exists
 
@@ -154,7 +154,7 @@ def read_book_rating_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def pair_codes(lines: DataFrame) -> DataFrame:
     """Valid lines reduced to the largest packed (delivery, rating) code per pair."""
-    valid = lines.where(is_valid_rating_line())
+    valid = dealt_by_pair(lines.where(is_valid_rating_line()))
     return valid.groupBy(*FACT_KEY).agg(F.max(_pack(F.col("delivery"), F.col("rating"))).alias("code"))
 
 

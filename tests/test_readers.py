@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
+from shelfwise.operators import readers as operators
 from shelfwise.operators.authors import book_authors
 from shelfwise.operators.constraints import ConstraintViolation
 from shelfwise.operators.readers import move_ratings, renumbered_ids
@@ -28,6 +30,16 @@ def test_job_matches_sql(spark, request, tables, job, sql):
     compare(job(spark, folder), duck(folder), sql)
 
 
+def test_pairs_of_books_are_dealt_to_more_tasks_the_more_there_are(spark, sf001, monkeypatch):
+    fact, books = fact_ratings(spark, sf001), dim_books(spark, sf001)
+    plain = sorted(map(tuple, operators.similar_books(fact, books).collect()))
+    monkeypatch.setattr(operators, "PAIRS_A_TASK", 500)
+    dealt = operators.similar_books(fact, books)
+    assert sorted(map(tuple, dealt.collect())) == plain
+    found = re.findall(r"hashpartitioning\(a#\d+L?, b#\d+L?, (\d+)\), REPARTITION_BY_NUM", dealt._jdf.queryExecution().toString())
+    assert found and int(found[0]) > 20
+
+
 def test_authors_with_roles_and_white_space(spark):
     text = " Ann \t Reed  ( Chief  Translator ), ,(Editor),Bo (Jr) (),ANN REED,Li)"
     books = spark.createDataFrame([(1, text), (2, None), (3, " ")], "book_id long, authors string")

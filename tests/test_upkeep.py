@@ -49,6 +49,16 @@ def test_a_small_change_rewrites_only_its_parts(spark, table):
     assert table.change(changes.limit(0)) == [] and table.folders() == after
 
 
+def test_parts_are_checked_and_changed_where_they_lie(spark, table):
+    old = spark.table(table.view)
+    counted = old.groupBy("user_id", "book_id").count()
+    assert "Exchange hashpartitioning" not in counted._jdf.queryExecution().executedPlan().toString()
+    table.change(spark.createDataFrame([(3, 4, 5)], FACT_RATINGS))
+    counted = spark.table(table.view).groupBy("user_id", "book_id").count()
+    assert "Exchange hashpartitioning" not in counted._jdf.queryExecution().executedPlan().toString()
+    assert counted.count() == 400
+
+
 def test_a_change_that_breaks_a_rule_is_not_published(spark, table):
     before = table.folders()
     for bad in ([(3, 4, 9)], [(None, 4, 3)], [(500, 1, 2), (500, 1, 3)]):

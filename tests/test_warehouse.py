@@ -53,3 +53,10 @@ def test_staging_starts_empty(spark, work_dir):
     assert wh.stage("ratings_stg", rows).count() == 2
     assert wh.stage("ratings_stg", rows.limit(0)).count() == 0
     assert spark.table("dwh_staging.ratings_stg").count() == 0
+
+
+def test_buckets_grow_with_the_lines_to_load(spark, sf001, monkeypatch):
+    fact, lines = fact_ratings(spark, sf001), rating_deliveries(spark, sf001)
+    monkeypatch.setattr(loads, "ROWS_A_BUCKET", 5000)
+    warehouse = loads.new_warehouse(spark, sf001, "buckets", lines)
+    assert warehouse.buckets["fact_rating"] == (fact.count() + lines.count()) // 5000
