@@ -67,7 +67,8 @@ def _unpack_rating(code):
 
 
 def apply_rating_deliveries(fact: DataFrame, staged: DataFrame, value: str = "rating",
-                            track: list[int] | None = None, parts: int | None = None) -> DataFrame:
+                            track: list[int] | None = None, parts: int | None = None,
+                            without: int | None = None) -> DataFrame:
     """The fact after applying staged deliveries in ascending order.
 
     ``staged`` holds valid lines with ``delivery, user_id, book_id, rating``;
@@ -80,6 +81,9 @@ def apply_rating_deliveries(fact: DataFrame, staged: DataFrame, value: str = "ra
     ``_stored`` tells whether the pair was in the fact, ``_first`` is the
     first delivery holding the pair (``STORED`` for the stored fact) and ``_in_<d>``
     tells whether delivery ``d`` touched it.
+
+    With ``without``, ``restored_rating`` is what the pair would have had without that
+    delivery, NULL for a pair that no other delivery nor the fact holds.
     """
     entries = (fact.select(F.lit(STORED).alias("_delivery"), *FACT_KEY, F.col(value).alias("_value"))
                .unionByName(staged.select(F.col("delivery").alias("_delivery"), *FACT_KEY,
@@ -90,8 +94,12 @@ def apply_rating_deliveries(fact: DataFrame, staged: DataFrame, value: str = "ra
         aggs.append(F.max(F.col("_delivery") == STORED).alias("_stored"))
         aggs.append(F.min("_delivery").alias("_first"))
         aggs += [F.max(F.col("_delivery") == d).alias(f"_in_{d}") for d in track]
+    if without is not None:
+        aggs.append(F.max(F.when(F.col("_delivery") != without, F.col("_code"))).alias("_rest"))
     latest = entries.groupBy(*FACT_KEY).agg(*aggs)
     out = [*FACT_KEY, _unpack_rating(F.col("_code")).alias(value)]
+    if without is not None:
+        out.append(_unpack_rating(F.col("_rest")).alias("restored_rating"))
     if track:
         out += ["_stored", "_first"] + [f"_in_{d}" for d in track]
     return latest.select(*out)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.exact import bayesian_thousandths, half_up_div, scaled_to_decimal
-from shelfwise.operators.merge import STORED, _pack, _unpack_rating, dealt_by_pair, rating_history
+from shelfwise.operators.merge import STORED, apply_rating_deliveries, rating_history
 from shelfwise.schemas import FACT_KEY
 
 STARS = (1, 2, 3, 4, 5)
@@ -19,18 +19,16 @@ STARS = (1, 2, 3, 4, 5)
 VERSIONED = ("source_book_id", "title", "authors", "original_publication_year", "language_code")
 
 
-def withdrawn_ratings(fact: DataFrame, staged: DataFrame, delivery: int) -> DataFrame:
+def withdrawn_ratings(fact: DataFrame, staged: DataFrame, delivery: int, loaded: DataFrame | None = None) -> DataFrame:
     """What taking ``delivery`` back changes: ``user_id, book_id, withdrawn_rating, restored_rating``.
 
     ``fact`` is the fact before any of the staged deliveries.  ``restored_rating`` is NULL
-    for a pair that only the withdrawn delivery brought.  Stored and delivered ratings are
-    dealt by pair once; a delivery's highest rating of a pair counts.
+    for a pair that only the withdrawn delivery brought.  ``loaded`` may hold the fact after
+    all deliveries, stored with each ``restored_rating``; then no rating is moved again.
     """
-    entries = fact.select(*FACT_KEY, _pack(F.lit(STORED), F.col("rating")).alias("_code"), F.lit(True).alias("_stays")).unionByName(
-        staged.select(*FACT_KEY, _pack(F.col("delivery"), F.col("rating")).alias("_code"), (F.col("delivery") != delivery).alias("_stays")))
-    latest = dealt_by_pair(entries).groupBy(*FACT_KEY).agg(
-        F.max("_code").alias("_all"), F.max(F.when(F.col("_stays"), F.col("_code"))).alias("_rest"))
-    return latest.select(*FACT_KEY, _unpack_rating(F.col("_all")).alias("withdrawn_rating"), _unpack_rating(F.col("_rest")).alias("restored_rating")).where(
+    if loaded is None:
+        loaded = apply_rating_deliveries(fact, staged, without=delivery)
+    return loaded.select(*FACT_KEY, F.col("rating").alias("withdrawn_rating"), "restored_rating").where(
         ~F.col("withdrawn_rating").eqNullSafe(F.col("restored_rating")))
 
 

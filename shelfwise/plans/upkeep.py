@@ -32,14 +32,17 @@ def _written(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def loaded_fact(spark: SparkSession, tables_dir: str, folder: str) -> PartedFact:
-    """The fact after all deliveries, published in parts of about ``ROWS_A_PART`` ratings, 64 at least."""
+def loaded_fact(spark: SparkSession, tables_dir: str, folder: str) -> tuple[PartedFact, DataFrame]:
+    """The fact after all deliveries, published in parts of about ``ROWS_A_PART`` ratings, 64 at least.
+
+    Beside it what was written, which also tells each rating without the faulty delivery.
+    """
     fact, staged = fact_ratings(spark, tables_dir), stage_rating_lines(rating_deliveries(spark, tables_dir))
     # No fewer parts than shuffle partitions, as Spark would otherwise move ratings to check or change them.
     parts = max(64, int(spark.conf.get("spark.sql.shuffle.partitions")), (fact.count() + staged.count()) // ROWS_A_PART)
     table = PartedFact(spark, folder, parts)
-    table.replace(merge.apply_rating_deliveries(fact, staged, parts=parts))
-    return table
+    loaded = table.replace(merge.apply_rating_deliveries(fact, staged, parts=parts, without=FAULTY_DELIVERY), "restored_rating")
+    return table, loaded
 
 
 def withdraw_rating_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,9 +52,9 @@ def withdraw_rating_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     none of these ratings stay as they are.
     """
     folder = new_work_dir(spark, "withdrawal")
-    table = loaded_fact(spark, tables_dir, folder)
+    table, loaded = loaded_fact(spark, tables_dir, folder)
     changes = _written(upkeep.withdrawn_ratings(
-        fact_ratings(spark, tables_dir), stage_rating_lines(rating_deliveries(spark, tables_dir)), FAULTY_DELIVERY), f"{folder}/changes")
+        fact_ratings(spark, tables_dir), stage_rating_lines(rating_deliveries(spark, tables_dir)), FAULTY_DELIVERY, loaded), f"{folder}/changes")
     parts = table.change(changes.select(*merge.FACT_KEY, F.col("restored_rating").alias("rating")))
     log.info("withdrew delivery %s from %s of %s parts of %s", FAULTY_DELIVERY, len(parts), table.parts, table.view)
     return changes

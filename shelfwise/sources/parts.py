@@ -21,6 +21,11 @@ from shelfwise.operators.constraints import enforce, fact_violations
 from shelfwise.schemas import FACT_KEY, FACT_RATINGS
 
 
+def _folders(written: DataFrame) -> dict[int, str]:
+    """Where each part that was written lies."""
+    return {int(re.search(r"part=(\d+)/", file)[1]): posixpath.dirname(file) for file in written.inputFiles()}
+
+
 class PartedFact:
     """The fact in ``root``, readable as the view ``<namespace>.fact_rating``."""
 
@@ -45,9 +50,14 @@ class PartedFact:
         """The current version."""
         return self.spark.table(self.view).select(*FACT_RATINGS.fieldNames())
 
-    def replace(self, fact: DataFrame) -> None:
-        """Publish ``fact`` as a whole new version; dealing it by pair into ``parts`` before saves moving it here."""
-        self._publish({}, self._write(fact))
+    def replace(self, fact: DataFrame, *further: str) -> DataFrame:
+        """Publish ``fact`` as a whole new version; dealing it by pair into ``parts`` before saves moving it here.
+
+        Returns what was written, with the ``further`` columns, which readers of the view don't see.
+        """
+        written = self._write(fact, *further)
+        self._publish({}, _folders(written))
+        return written
 
     def change(self, changes: DataFrame) -> list[int]:
         """Store the ratings in ``changes``, remove those that are NULL there, and return the parts rewritten.
@@ -61,19 +71,19 @@ class PartedFact:
         old = self.spark.table(self.view).where(F.col("part").isin(touched)).select(*FACT_RATINGS.fieldNames())
         dealt = changes.select(*FACT_RATINGS.fieldNames()).repartition(self.parts, *FACT_KEY)
         kept = old.join(dealt.select(*FACT_KEY), list(FACT_KEY), "left_anti")
-        written = self._write(kept.unionByName(dealt.where("rating is not null")))
+        written = _folders(self._write(kept.unionByName(dealt.where("rating is not null"))))
         self._publish({part: folder for part, folder in self.folders().items() if part not in touched}, written)
         return touched
 
-    def _write(self, fact: DataFrame) -> dict[int, str]:
-        """Write the parts of ``fact`` to a new folder, check them and say where each lies."""
+    def _write(self, fact: DataFrame, *further: str) -> DataFrame:
+        """Write the parts of ``fact`` to a new folder, check them and return them."""
         name = f"parts_{uuid.uuid4().hex[:12]}"
-        (fact.select(*(F.col(f.name).cast(f.dataType) for f in FACT_RATINGS)).withColumn("part", self.part())
+        (fact.select(*(F.col(f.name).cast(f.dataType) for f in FACT_RATINGS), *further).withColumn("part", self.part())
          .write.partitionBy("part").bucketBy(self.parts, *FACT_KEY).option("path", f"{self.root}/{name}").saveAsTable(f"{self.namespace}.{name}"))
         written = self.spark.table(f"{self.namespace}.{name}")
         # Equal pairs are in one part, so checking the new parts checks the whole table.
         enforce(fact_violations(written, dealt=True), "fact_rating")
-        return {int(re.search(r"part=(\d+)/", file)[1]): posixpath.dirname(file) for file in written.inputFiles()}
+        return written
 
     def _publish(self, kept: dict[int, str], written: dict[int, str]) -> None:
         name = f"{self.namespace}.fact_{uuid.uuid4().hex[:12]}"

@@ -75,6 +75,17 @@ def test_withdrawing_again_changes_nothing(spark):
     assert operators.withdrawn_ratings(fact, staged.where("delivery <> 2"), 2).isEmpty()
 
 
+def test_a_stored_fact_tells_the_withdrawal_without_moving_ratings(spark, work_dir):
+    fact = spark.createDataFrame([(1, 1, 3), (2, 1, 4)], FACT_RATINGS)
+    staged = spark.createDataFrame([(1, 1, 1, 2), (2, 1, 1, 5), (2, 2, 1, 1), (3, 2, 1, 4), (2, 3, 1, 1)], LINES)
+    table = PartedFact(spark, work_dir, parts=8)
+    loaded = table.replace(merge.apply_rating_deliveries(fact, staged, without=2), "restored_rating")
+    found = operators.withdrawn_ratings(fact, staged, 2, loaded)
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 5, 2), (3, 1, 1, None)]
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert table.read().columns == FACT_RATINGS.fieldNames() and table.read().count() == 3
+
+
 def test_totals_carry_over_a_delivery_without_valid_lines(spark):
     fact = spark.createDataFrame([(1, 1, 3), (1, 2, 5)], FACT_RATINGS)
     staged = spark.createDataFrame([(-5, 1, 1, 1), (9, 2, 1, 5), (9, 2, 7, 2)], LINES)
