@@ -17,25 +17,31 @@ def similar_books(fact: DataFrame, books: DataFrame, k: int = 10) -> DataFrame:
     ``similarity`` is the number of common readers divided by the readers of either
     book; ties go to the smaller id.  Pairs are formed per reader, so no reader
     gives more of them than the catalogue has pairs, and are dealt out by pair before
-    they are counted, so that a task holds no more of them the more ratings there are.
+    they are counted and by book before they are ranked, so that a task holds no more of
+    them the more ratings there are.
     """
     ids = books.select(F.col("source_book_id").alias("book_id")).distinct()
     read = dealt_by_pair(fact.join(ids, "book_id", "left_semi").select("user_id", "book_id")).distinct()
     readers = read.groupBy("book_id").agg(F.count(F.lit(1)).alias("readers"))
-    one = read.select("user_id", F.col("book_id").alias("a"))
-    other = read.select("user_id", F.col("book_id").alias("b"))
-    pairs = one.join(other, "user_id").where("a < b").select("a", "b")
-    n = read.groupBy("user_id").count().agg(F.sum(F.expr("count * (count - 1) div 2"))).first()[0] or 0
+    ratings, n = (v or 0 for v in read.groupBy("user_id").count().agg(F.sum("count"), F.sum(F.expr("count * (count - 1) div 2"))).first())
+    least = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Pairs carry their books' readers along, as joining these to the pairs would move and sort all pairs again.
+    counted = read.join(readers, "book_id")
+    if ratings > PAIRS_A_TASK:
+        counted = counted.repartition(max(least, ratings // PAIRS_A_TASK), "user_id")
+    one, other = (counted.select("user_id", F.col("book_id").alias(x), F.col("readers").alias(f"readers_{x}")) for x in "ab")
+    pairs = one.join(other, "user_id").where("a < b").drop("user_id")
     if n > PAIRS_A_TASK:
-        pairs = pairs.repartition(max(int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions")), n // PAIRS_A_TASK), "a", "b")
-    common = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("common_readers"))
-    scored = (common.join(readers.toDF("a", "readers_a"), "a").join(readers.toDF("b", "readers_b"), "b")
-              .withColumn("similarity", F.col("common_readers") / (F.expr("readers_a + readers_b - common_readers"))))
+        pairs = pairs.repartition(max(least, n // PAIRS_A_TASK), "a", "b")
+    common = pairs.groupBy("a", "b", "readers_a", "readers_b").agg(F.count(F.lit(1)).alias("common_readers")).withColumn(
+        "either", F.expr("readers_a + readers_b - common_readers"))
     sides = F.array(F.struct(F.col("a").alias("source_book_id"), F.col("b").alias("similar_source_book_id")),
                     F.struct(F.col("b").alias("source_book_id"), F.col("a").alias("similar_source_book_id")))
-    both = scored.select("common_readers", "similarity", F.inline(sides))
+    both = common.select("common_readers", "either", F.inline(sides))
+    if n > PAIRS_A_TASK:
+        both = both.repartition(max(least, 2 * n // PAIRS_A_TASK), "source_book_id")
     order = Window.partitionBy("source_book_id").orderBy(F.desc("similarity"), "similar_source_book_id")
-    return both.withColumn("similar_rank", F.row_number().over(order)).where(F.col("similar_rank") <= k).select(
+    return both.withColumn("similarity", F.col("common_readers") / F.col("either")).withColumn("similar_rank", F.row_number().over(order)).where(F.col("similar_rank") <= k).select(
         "source_book_id", "similar_rank", "similar_source_book_id", "common_readers", "similarity")
 
 

@@ -38,6 +38,8 @@ def test_pairs_of_books_are_dealt_to_more_tasks_the_more_there_are(spark, sf001,
     assert sorted(map(tuple, dealt.collect())) == plain
     found = re.findall(r"hashpartitioning\(a#\d+L?, b#\d+L?, (\d+)\), REPARTITION_BY_NUM", dealt._jdf.queryExecution().toString())
     assert found and int(found[0]) > 20
+    ranked = re.findall(r"hashpartitioning\(source_book_id#\d+L?, (\d+)\), REPARTITION_BY_NUM", dealt._jdf.queryExecution().toString())
+    assert ranked and int(ranked[0]) > 20
 
 
 def test_authors_with_roles_and_white_space(spark):
