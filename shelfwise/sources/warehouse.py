@@ -80,9 +80,12 @@ class Warehouse:
         return sorted(r["delivery"] for r in applied.select("delivery").distinct().collect())
 
     def stage(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` to a new staging table, make it the current one and return it."""
+        """Write ``rows`` to a new staging table, make it the current one and return it.
+
+        The table has no partitions, for which Spark would sort each file's lines in memory.
+        """
         table = self._new_table(name)
-        rows.select(*STAGING_TABLES[name].fieldNames()).write.option("path", self._path(table)).partitionBy("delivery").saveAsTable(table)
+        rows.select(*STAGING_TABLES[name].fieldNames()).write.option("path", self._path(table)).saveAsTable(table)
         self._switch(name, table)
         return self.current(name).select(*rows.columns)
 

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators.constraints import ConstraintViolation
+from shelfwise.plans import loads
 from shelfwise.schemas import FACT_RATINGS
-from shelfwise.sources.tables import read_table, table_path
+from shelfwise.sources.tables import fact_ratings, rating_deliveries, read_table, table_path
 from shelfwise.sources.warehouse import STAGED_RATINGS, Warehouse
 from tests.conftest import data_root
 
@@ -55,6 +56,14 @@ def test_staging_starts_empty(spark, work_dir):
     assert spark.table("dwh_staging.ratings_stg").count() == 0
 
 
+def test_staged_lines_are_not_sorted_for_partitions(spark, work_dir):
+    wh = Warehouse(spark, work_dir, namespace="dwh_staging_plain")
+    wh.create()
+    staged = wh.stage("ratings_stg", spark.createDataFrame([(1, 1, 2, 3), (2, 2, 2, 5)], STAGED_RATINGS))
+    assert not any("delivery=" in path for path in staged.inputFiles())
+    assert sorted(map(tuple, staged.collect())) == [(1, 1, 2, 3), (2, 2, 2, 5)]
+
+
 def test_buckets_grow_with_the_lines_to_load(spark, sf001, monkeypatch):
     fact, lines = fact_ratings(spark, sf001), rating_deliveries(spark, sf001)
     monkeypatch.setattr(loads, "ROWS_A_BUCKET", 5000)
