@@ -84,3 +84,19 @@ def test_labels_that_differ_are_dropped_where_they_meet(spark):
     rows.append((rows[0][0] + "s",))
     met = respelled.met_labels(spark.createDataFrame(rows, "label string"), 0.9).collect()
     assert [tuple(r) for r in met] == [(rows[0][0], rows[-1][0])]
+
+
+def test_pairs_are_finished_where_they_meet(spark):
+    labels = spark.createDataFrame([("the long winter ann reed", [1]), ("the long winters ann reed", [2])], "label string, books array<long>")
+    found = respelled.similar_labels(labels, 0.7)
+    assert [tuple(r) for r in found.collect()] == [
+        ("the long winter ann reed", "the long winters ann reed", [1], [2], 0.8)]
+    after_the_join = found._jdf.queryExecution().sparkPlan().toString().split("Join")[0]
+    assert "Aggregate" not in after_the_join and "Exchange" not in after_the_join
+
+
+def test_every_copy_of_a_label_is_paired(spark, monkeypatch):
+    monkeypatch.setattr(respelled, "BOOKS", 2)
+    rows = [(i, "The Long Winter" if i < 5 else "The Long Winters", "Ann Reed") for i in range(8)]
+    found = respelled.respelled_books(spark.createDataFrame(rows, "book_id long, title string, authors string")).collect()
+    assert sorted((r["book_id"], r["other_book_id"]) for r in found) == [(a, b) for a in range(8) for b in range(a + 1, 8)]
