@@ -87,6 +87,7 @@ def test_labels_that_differ_are_dropped_where_they_meet(spark):
 
 
 def test_pairs_are_finished_where_they_meet(spark):
+    # Labels made up for this test.
     labels = spark.createDataFrame([("the long winter ann reed", [1]), ("the long winters ann reed", [2])], "label string, books array<long>")
     found = respelled.similar_labels(labels, 0.7)
     assert [tuple(r) for r in found.collect()] == [
@@ -97,6 +98,7 @@ def test_pairs_are_finished_where_they_meet(spark):
 
 def test_every_copy_of_a_label_is_paired(spark, monkeypatch):
     monkeypatch.setattr(respelled, "BOOKS", 2)
+    # Books made up for this test.
     rows = [(i, "The Long Winter" if i < 5 else "The Long Winters", "Ann Reed") for i in range(8)]
     found = respelled.respelled_books(spark.createDataFrame(rows, "book_id long, title string, authors string")).collect()
     assert sorted((r["book_id"], r["other_book_id"]) for r in found) == [(a, b) for a in range(8) for b in range(a + 1, 8)]
